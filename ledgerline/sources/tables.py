@@ -1,22 +1,25 @@
 """Keyed tables: relational-style upsert targets on Parquet, and JDBC upserts.
 
 Parquet has no upsert, and overwriting a folder while reading it is unsafe. A
-``KeyedTable`` therefore keeps immutable versions::
-
-    <root>/data-<n>-<id>/     Parquet files of version n
-    <root>/_commits/<n>       text naming the folder of version n
-
-A merge reads the current version, combines it with the incoming rows in one
-distributed aggregation, writes the result to a new folder and then creates the
-next commit file. A crash before the commit leaves the old version current; a
-replayed batch merges the same rows again with the same outcome, because every
-merge is "last by order wins" or "absolute value replaced by key".
-
-Rows may carry order columns (for example arrival time, partition, offset).
-The row with the greatest order wins, so batches that arrive out of order
-still leave each key at its last version. Rows without order values (such as
-the rows a table starts with) lose to any ordered row, and among incoming rows
-of equal order the later batch wins.
+``KeyedTable`` therefore keeps immutable, committed folders::
+
+    <root>/base-<n>-<id>/     a full copy of the table
+    <root>/delta-<n>-<id>/    rows upserted at commit n
+    <root>/_commits/<n>       "base <folder>" or "delta <folder>"
+
+An upsert writes only its own rows as a delta and then creates the next
+commit file (create-only, so two writers cannot both take a number). Reading
+folds the deltas after the latest base into it in one distributed
+aggregation: per key, the row with the greatest order wins, and among equal
+orders the later commit. Every ``compact_every`` deltas the folded table is
+written as a new base, so reads stay cheap and an upsert costs O(batch), not
+O(table). A crash before a commit leaves an unreferenced folder that readers
+ignore; a replayed batch upserts the same rows again with the same outcome.
+
+Rows may carry order columns (for example arrival time, partition, offset),
+so batches that arrive out of order still leave each key at its last version.
+Rows without order values (such as the rows a table starts with) lose to any
+ordered row.
 
 For databases, ``upsert_statement`` builds the PostgreSQL (``ON CONFLICT``) or
 MySQL (``ON DUPLICATE KEY UPDATE``) statement and ``upsert_jdbc`` runs it per
@@ -25,10 +28,12 @@ partition with a DB-API connection factory, in chunks with retries.
 
 from __future__ import annotations
 
+import sys
 import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,11 +41,15 @@ from pyspark.sql import types as T
 from ledgerline.operators.latest import keep_last
 from ledgerline.sources import fs
 
-_SEQ = "_merge_seq"
+_SEQ = "_commit_seq"
+
+# The partition writer runs in Python workers; ship it by value so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class KeyedTable:
-    """A Parquet table kept one row per key by versioned upserts."""
+    """A Parquet table kept one row per key by committed upserts."""
 
     def __init__(
         self,
@@ -49,44 +58,61 @@ class KeyedTable:
         schema: T.StructType,
         keys: Sequence[str],
         order: Sequence[str] = (),
+        compact_every: int = 16,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.order = list(order)
+        self.compact_every = compact_every
 
-    # -- versions -----------------------------------------------------------
-    def _commits(self) -> list[int]:
+    # -- commits ------------------------------------------------------------
+    def _commits(self) -> list[tuple[int, str, str]]:
         names = fs.list_names(self.spark, f"{self.root}/_commits")
-        return sorted(int(n) for n in names if n.isdigit())
+        out = []
+        for n in sorted(int(x) for x in names if x.isdigit()):
+            kind, folder = fs.read_text(self.spark, f"{self.root}/_commits/{n}").split()
+            out.append((n, kind, folder))
+        return out
 
     def current_version(self) -> int | None:
         commits = self._commits()
-        return commits[-1] if commits else None
-
-    def _folder(self, version: int) -> str:
-        text = fs.read_text(self.spark, f"{self.root}/_commits/{version}")
-        return f"{self.root}/{text.strip()}"
+        return commits[-1][0] if commits else None
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        """The current version, in schema column order."""
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"keyed table {self.root} has no committed version")
-        return self.spark.read.schema(self.schema).parquet(self._folder(version))
-
-    def _write_version(self, df: DataFrame, version: int) -> None:
-        name = f"data-{version}-{uuid.uuid4().hex[:8]}"
+    def _commit(self, df: DataFrame, kind: str, version: int) -> None:
+        folder = f"{kind}-{version}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.root}/{name}"
+            f"{self.root}/{folder}"
         )
-        if not fs.write_text_new(self.spark, f"{self.root}/_commits/{version}", name):
+        if not fs.write_text_new(self.spark, f"{self.root}/_commits/{version}", f"{kind} {folder}"):
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
 
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
+
+    # -- reads --------------------------------------------------------------
+    def read(self) -> DataFrame:
+        """The table as of the latest commit, one row per key."""
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"keyed table {self.root} has no committed version")
+        last_base = max(i for i, (_, kind, _f) in enumerate(commits) if kind == "base")
+        base_n, _, base_folder = commits[last_base]
+        deltas = commits[last_base + 1:]
+        base = self._load(base_folder)
+        if not deltas:
+            return base
+        parts = [base.withColumn(_SEQ, F.lit(base_n))]
+        parts += [self._load(folder).withColumn(_SEQ, F.lit(n)) for n, _, folder in deltas]
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        return keep_last(merged, self.keys, [*self.order, _SEQ]).drop(_SEQ)
+
     # -- writes -------------------------------------------------------------
     def create(self, initial: DataFrame | None = None) -> bool:
         """Create the table once (empty or from ``initial``); False if it exists."""
@@ -97,30 +123,69 @@ class KeyedTable:
         rows = _conform(initial, self.schema)
         if self.keys:
             rows = keep_last(rows, self.keys, self.order or self.keys)
-        self._write_version(rows, 0)
+        self._commit(rows, "base", 0)
         return True
 
     def upsert(self, incoming: DataFrame) -> int:
-        """Merge ``incoming`` by key and commit a new version; returns it."""
-        version = self.current_version()
-        if version is None:
-            self.create()
-            version = 0
-        base = self.read().withColumn(_SEQ, F.lit(0))
-        new = _conform(incoming, self.schema).withColumn(_SEQ, F.lit(1))
-        merged = keep_last(base.unionByName(new), self.keys, [*self.order, _SEQ]).drop(_SEQ)
-        self._write_version(merged, version + 1)
-        return version + 1
-
-    def append(self, incoming: DataFrame) -> int:
-        """Add rows without keys (insert-only collections)."""
-        version = self.current_version()
-        if version is None:
+        """Commit ``incoming`` as a delta (last row per key by order) and
+        compact when enough deltas have piled up; returns the new version."""
+        commits = self._commits()
+        if not commits:
             self.create()
-            version = 0
-        rows = self.read().unionByName(_conform(incoming, self.schema))
-        self._write_version(rows, version + 1)
-        return version + 1
+            commits = self._commits()
+        version = commits[-1][0] + 1
+        rows = _conform(incoming, self.schema)
+        if self.order:
+            rows = keep_last(rows, self.keys, self.order)
+        self._commit(rows, "delta", version)
+        since_base = len(commits) - max(i for i, c in enumerate(commits) if c[1] == "base")
+        if since_base >= self.compact_every:
+            self.compact()
+        return version
+
+    def compact(self) -> int:
+        """Write the folded table as a new base."""
+        folded = self.read()
+        version = self.current_version() + 1
+        self._commit(folded, "base", version)
+        return version
+
+
+class BatchLog:
+    """An append-only Parquet table written at most once per batch id.
+
+    Streaming ``foreachBatch`` sinks are at least once: a batch can be
+    delivered again after a restart. ``write`` skips a batch id that is
+    already committed, so every batch's rows land exactly once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _committed(self) -> dict[int, str]:
+        names = fs.list_names(self.spark, f"{self.root}/_commits")
+        return {
+            int(n): fs.read_text(self.spark, f"{self.root}/_commits/{n}").strip()
+            for n in names
+            if n.isdigit()
+        }
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Append ``df`` as batch ``batch_id`` unless it was committed already."""
+        if fs.exists(self.spark, f"{self.root}/_commits/{batch_id}"):
+            return False
+        folder = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        _conform(df, self.schema).write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return fs.write_text_new(self.spark, f"{self.root}/_commits/{batch_id}", folder)
+
+    def read(self) -> DataFrame:
+        """All committed batches."""
+        folders = [f"{self.root}/{f}" for _, f in sorted(self._committed().items())]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import MESSAGE_SCHEMA, TOPIC
+from ledgerline.sources import fs
 
 _KAFKA_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -74,6 +75,11 @@ def read_topic_stream(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.is_file(spark, path):
+        # A stream source watches a folder: watch the file's folder for it.
+        folder, _, name = path.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
     return reader.parquet(path).where(F.col("topic") == topic).select(*_KAFKA_COLUMNS)
 
 

@@ -1,0 +1,735 @@
+"""Structured Streaming jobs over the transaction topic.
+
+Every job reads the topic from the earliest offset, decodes it with the strict
+rules (rejected records are set aside, never fatal) and writes through
+``foreachBatch`` sinks that tolerate a replayed batch:
+
+* keyed tables take upserts ordered by arrival (a replay rewrites the same
+  rows, and a late batch cannot overwrite a later version);
+* totals come from Spark's streaming aggregation in ``update`` mode, which
+  emits only changed keys with their absolute values, so writing them again is
+  harmless; state and offsets live in the query checkpoint;
+* append-only outputs go to a ``BatchLog`` that skips batch ids already
+  committed.
+
+No watermark is set: the totals accept records however late they arrive.
+The streaming aggregations' state is bounded by the keys (categories, dates,
+months), not by the number of sales.
+
+Each ``*_job`` function starts a query and returns it; the functions named
+like the outputs run the job over what is on the topic now (``availableNow``)
+and return the resulting table.
+"""
+
+from __future__ import annotations
+
+import logging
+import sys
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ledgerline.functions.decode import accepted_rows, decode_messages, rejected_rows
+from ledgerline.functions.encode import document_fields, to_relational
+from ledgerline.operators import totals
+from ledgerline.operators.breakdowns import terms_breakdown
+from ledgerline.plans.common import stored_transactions, table_path
+from ledgerline.plans.documents import INDEX_SCHEMA, index_documents
+from ledgerline.schemas import (
+    ARRIVAL_ORDER,
+    DECODED_OUTPUT,
+    DOCUMENT_COLUMNS,
+    DOCUMENT_SCHEMA,
+    QUARANTINE_SCHEMA,
+    RELATIONAL_COLUMNS,
+    RELATIONAL_SCHEMA,
+    SALES_PER_CATEGORY_SCHEMA,
+    SALES_PER_DAY_SCHEMA,
+    SALES_PER_MONTH_SCHEMA,
+    TABLE_KEYS,
+    TOPIC,
+    TRANSACTION_SCHEMA,
+)
+from ledgerline.session import prepare_session, work_folder
+from ledgerline.sources.tables import (
+    BatchLog,
+    KeyedTable,
+    create_table_statement,
+    upsert_statement,
+)
+from ledgerline.sources.topic import read_topic_stream
+
+log = logging.getLogger(__name__)
+
+# Functions of this module that run in Python workers (the stateful running
+# total) travel by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Hidden columns that keep the arrival order of the row a keyed table holds.
+ORDER_FIELDS = [
+    T.StructField("_arrival_ts", T.TimestampType()),
+    T.StructField("_partition", T.IntegerType()),
+    T.StructField("_offset", T.LongType()),
+]
+ORDER_COLUMNS = [f.name for f in ORDER_FIELDS]
+
+DECODED_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+        *[TRANSACTION_SCHEMA[f] for f in DECODED_OUTPUT[3:]],
+    ]
+)
+CATEGORY_TOTALS_SCHEMA = T.StructType(
+    [T.StructField("category", T.StringType()), T.StructField("total_sales", T.DoubleType())]
+)
+RUNNING_SALES_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("transactionId", T.StringType()),
+        T.StructField("productCategory", T.StringType()),
+        T.StructField("running_total", T.DoubleType()),
+    ]
+)
+CATEGORY_COUNTS_SCHEMA = T.StructType(
+    [T.StructField("productCategory", T.StringType()), T.StructField("doc_count", T.LongType())]
+)
+
+# How often the dashboard numbers refresh.
+DASHBOARD_REFRESH = "20 seconds"
+
+
+def _with_order(df: DataFrame) -> DataFrame:
+    return df.withColumn("_arrival_ts", F.col("arrival_ts")).withColumn(
+        "_partition", F.col("partition")
+    ).withColumn("_offset", F.col("offset"))
+
+
+def _null_order(df: DataFrame) -> DataFrame:
+    return (
+        df.withColumn("_arrival_ts", F.lit(None).cast("timestamp"))
+        .withColumn("_partition", F.lit(None).cast("int"))
+        .withColumn("_offset", F.lit(None).cast("long"))
+    )
+
+
+# -- sources ----------------------------------------------------------------
+
+def decoded_stream(
+    spark: SparkSession,
+    source: str | None = None,
+    servers: str | None = None,
+    topic: str = TOPIC,
+    max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """The topic as a stream of decoded records with a rejection reason."""
+    prepare_session(spark)
+    messages = read_topic_stream(
+        spark,
+        path=source,
+        topic=topic,
+        servers=servers,
+        max_files_per_trigger=max_files_per_trigger,
+        max_offsets_per_trigger=max_offsets_per_trigger,
+    )
+    return decode_messages(messages)
+
+
+def _topic_source(data_dir: str) -> str:
+    return table_path(data_dir, "txn_messages")
+
+
+def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+# -- console ----------------------------------------------------------------
+
+def console_stream(spark: SparkSession, source: str, num_rows: int = 20,
+                   checkpoint: str | None = None) -> None:
+    """Print accepted records to the console as they arrive, at most
+    ``num_rows`` per micro-batch."""
+    stream = accepted_rows(decoded_stream(spark, source))
+    writer = stream.writeStream.format("console").option("numRows", str(num_rows)).option(
+        "truncate", "true"
+    )
+    _finish(_run(writer, checkpoint or work_folder(spark, "console") + "/checkpoint"))
+
+
+# -- totals -----------------------------------------------------------------
+
+def _totals_job(
+    spark: SparkSession,
+    source: str,
+    target: KeyedTable,
+    aggregate: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Streaming aggregation in update mode; each batch's changed keys are
+    upserted with their absolute totals."""
+    target.create()
+    changed = aggregate(accepted_rows(decoded_stream(spark, source)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target.upsert(batch)
+
+    writer = changed.writeStream.outputMode("update").foreachBatch(write)
+    return _run(writer, checkpoint, available_now)
+
+
+def _stream_totals(spark, data_dir, name, schema, keys, aggregate) -> DataFrame:
+    root = work_folder(spark, name)
+    table = KeyedTable(spark, f"{root}/table", schema, keys)
+    _finish(_totals_job(spark, _topic_source(data_dir), table, aggregate, f"{root}/checkpoint"))
+    return table.read()
+
+
+def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-category totals kept up to date over the stream."""
+    return _stream_totals(
+        spark, data_dir, "stream-category-totals", CATEGORY_TOTALS_SCHEMA, ["category"],
+        totals.category_totals,
+    )
+
+
+def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per event date kept up to date over the stream, late records included."""
+    return _stream_totals(
+        spark, data_dir, "stream-daily-totals", SALES_PER_DAY_SCHEMA, ["transaction_date"],
+        totals.sales_per_day,
+    )
+
+
+def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per event year and month kept up to date over the stream."""
+    return _stream_totals(
+        spark, data_dir, "stream-monthly-totals", SALES_PER_MONTH_SCHEMA, ["year", "month"],
+        totals.sales_per_month,
+    )
+
+
+# -- cumulative per-category table ------------------------------------------
+
+DAILY_SCHEMA = SALES_PER_CATEGORY_SCHEMA
+
+
+class SalesTables:
+    """The three totals tables plus the daily (date, category) sums they are
+    derived from, all keyed Parquet tables under one root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.daily = KeyedTable(spark, f"{root}/daily_category_sales", DAILY_SCHEMA,
+                                ["transaction_date", "category"])
+        self.per_category = KeyedTable(spark, f"{root}/sales_per_category",
+                                       SALES_PER_CATEGORY_SCHEMA, TABLE_KEYS["sales_per_category"])
+        self.per_day = KeyedTable(spark, f"{root}/sales_per_day", SALES_PER_DAY_SCHEMA,
+                                  TABLE_KEYS["sales_per_day"])
+        self.per_month = KeyedTable(spark, f"{root}/sales_per_month", SALES_PER_MONTH_SCHEMA,
+                                    TABLE_KEYS["sales_per_month"])
+
+    def create(self) -> None:
+        for t in (self.daily, self.per_category, self.per_day, self.per_month):
+            t.create()
+
+    def apply(self, changed: DataFrame, with_day_and_month: bool = True) -> None:
+        """Store changed daily sums, then rewrite the totals they affect:
+        each affected category's cumulative rows from its earliest changed
+        date on, and the affected dates and months."""
+        changed = changed.persist()
+        try:
+            self.daily.upsert(changed)
+            daily = self.daily.read()
+            first = changed.groupBy("category").agg(F.min("transaction_date").alias("_from"))
+            affected = daily.join(first, "category").where(F.col("transaction_date") >= F.col("_from"))
+            history = daily.join(first, "category").select("transaction_date", "category", "total_sales")
+            cumulative = totals.cumulate_by_category(history).join(
+                affected.select("transaction_date", "category"), ["transaction_date", "category"]
+            )
+            self.per_category.upsert(cumulative)
+            if with_day_and_month:
+                dates = changed.select("transaction_date").distinct()
+                self.per_day.upsert(
+                    daily.join(dates, "transaction_date").groupBy("transaction_date")
+                    .agg(F.sum("total_sales").alias("total_sales"))
+                )
+                months = changed.select(
+                    F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")
+                ).distinct()
+                self.per_month.upsert(
+                    daily.withColumn("year", F.year("transaction_date"))
+                    .withColumn("month", F.month("transaction_date"))
+                    .join(months, ["year", "month"])
+                    .groupBy("year", "month").agg(F.sum("total_sales").alias("total_sales"))
+                )
+        finally:
+            changed.unpersist()
+
+
+def daily_sums_job(
+    spark: SparkSession,
+    kept: DataFrame,
+    tables: SalesTables,
+    checkpoint: str,
+    with_day_and_month: bool = True,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stateful (date, category) sums in update mode, applied to the totals
+    tables after each batch. State holds one row per (date, category)."""
+    tables.create()
+    changed = totals.daily_category_sales(kept)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.apply(batch, with_day_and_month)
+
+    writer = changed.writeStream.outputMode("update").foreachBatch(write)
+    return _run(writer, checkpoint, available_now)
+
+
+def stream_sales_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative sales_per_category table maintained over the stream."""
+    root = work_folder(spark, "stream-sales-per-category")
+    tables = SalesTables(spark, f"{root}/tables")
+    kept = accepted_rows(decoded_stream(spark, _topic_source(data_dir)))
+    _finish(daily_sums_job(spark, kept, tables, f"{root}/checkpoint", with_day_and_month=False))
+    return tables.per_category.read()
+
+
+# -- running totals with state ------------------------------------------------
+
+def _running_totals_state(key, batches, state):
+    """Per category: sort this batch's records by arrival and continue the
+    running total kept in state."""
+    total = state.get[0] if state.exists else 0.0
+    frames = list(batches)
+    pdf = pd.concat(frames) if len(frames) > 1 else frames[0]
+    pdf = pdf.sort_values(["arrival_ts", "partition", "offset"], kind="mergesort")
+    running = pdf["totalCost"].astype("float64").cumsum() + total
+    state.update((float(running.iloc[-1]),))
+    yield pd.DataFrame(
+        {
+            "partition": pdf["partition"].astype("int32"),
+            "offset": pdf["offset"].astype("int64"),
+            "transactionId": pdf["transactionId"],
+            "productCategory": pdf["productCategory"],
+            "running_total": running.astype("float64"),
+        }
+    )
+
+
+def running_sales_job(spark: SparkSession, source: str, output: BatchLog, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Emit each category's running total after every record (state: one
+    double per category). Records are ordered by arrival within a batch;
+    batches are expected to follow arrival order, as a topic's offsets do."""
+    rows = accepted_rows(decoded_stream(spark, source)).where(
+        F.col("productCategory").isNotNull()
+    ).select("partition", "offset", "arrival_ts", "transactionId", "productCategory", "totalCost")
+    emitted = rows.groupBy("productCategory").applyInPandasWithState(
+        _running_totals_state,
+        RUNNING_SALES_SCHEMA,
+        T.StructType([T.StructField("total", T.DoubleType())]),
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    writer = emitted.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: output.write(batch, batch_id)
+    )
+    return _run(writer, checkpoint, available_now)
+
+
+def stream_running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intermediate per-category running total over the stream."""
+    root = work_folder(spark, "stream-running-sales")
+    out = BatchLog(spark, f"{root}/rows", RUNNING_SALES_SCHEMA)
+    _finish(running_sales_job(spark, _topic_source(data_dir), out, f"{root}/checkpoint"))
+    return out.read()
+
+
+# -- keyed tables over the stream ---------------------------------------------
+
+def latest_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Decoded records keyed by transactionId, last arrival winning."""
+    return KeyedTable(spark, root, DECODED_SCHEMA, ["transactionId"], ARRIVAL_ORDER)
+
+
+def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the stream by transactionId; returns the keyed table."""
+    root = work_folder(spark, "stream-latest")
+    table = latest_table(spark, f"{root}/table")
+    table.create()
+    stream = accepted_rows(decoded_stream(spark, _topic_source(data_dir)))
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(batch))
+    _finish(_run(writer, f"{root}/checkpoint"))
+    return table.read().select(*DECODED_OUTPUT)
+
+
+INDEX_TABLE_SCHEMA = T.StructType([*INDEX_SCHEMA.fields, *ORDER_FIELDS])
+TRANSACTIONS_TABLE_SCHEMA = T.StructType([*RELATIONAL_SCHEMA.fields, *ORDER_FIELDS])
+
+
+def index_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> KeyedTable:
+    """A search index keyed by ``_id``; a later-arrived document replaces an
+    earlier one whole. Documents it starts with carry no arrival order."""
+    table = KeyedTable(spark, root, INDEX_TABLE_SCHEMA, ["_id"], ORDER_COLUMNS)
+    if initial is not None:
+        table.create(_null_order(initial))
+    return table
+
+
+def index_batch(table: KeyedTable, accepted: DataFrame) -> None:
+    """Write accepted records to the index keyed by transaction id."""
+    docs = document_fields(_with_order(accepted), keep=ORDER_COLUMNS)
+    table.upsert(docs)
+
+
+def read_index(table: KeyedTable) -> DataFrame:
+    return table.read().select(*[f.name for f in INDEX_SCHEMA.fields])
+
+
+def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stream into a copy of the search index; returns the index."""
+    root = work_folder(spark, "stream-index")
+    table = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
+    stream = accepted_rows(decoded_stream(spark, _topic_source(data_dir)))
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: index_batch(table, batch))
+    _finish(_run(writer, f"{root}/checkpoint"))
+    return read_index(table)
+
+
+# -- quarantine ---------------------------------------------------------------
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the stream into accepted rows and a quarantine of rejected raw
+    records, each batch written once; returns the quarantine."""
+    root = work_folder(spark, "stream-quarantine")
+    good = BatchLog(spark, f"{root}/accepted", DECODED_SCHEMA)
+    bad = BatchLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    stream = decoded_stream(spark, _topic_source(data_dir))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            good.write(accepted_rows(batch), batch_id)
+            bad.write(rejected_rows(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    _finish(_run(stream.writeStream.foreachBatch(write), f"{root}/checkpoint"))
+    return bad.read()
+
+
+# -- the relational job ---------------------------------------------------------
+
+class RelationalTarget:
+    """Where the relational job writes: the four tables, the index and the
+    quarantine, as keyed Parquet tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, dialect: str = "postgres"):
+        self.spark = spark
+        self.dialect = dialect
+        self.transactions = KeyedTable(
+            spark, f"{root}/transactions", TRANSACTIONS_TABLE_SCHEMA, TABLE_KEYS["transactions"],
+            ORDER_COLUMNS,
+        )
+        self.sales = SalesTables(spark, f"{root}/totals")
+        self.quarantine = BatchLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+
+    def ensure_tables(self, initial_rows: DataFrame | None = None) -> list[str]:
+        """Create the four tables once, before any write; returns the DDL a
+        database target would run (timestamps keep milliseconds)."""
+        if initial_rows is not None:
+            self.transactions.create(_null_order(initial_rows))
+        else:
+            self.transactions.create()
+        self.sales.create()
+        ddl = [
+            create_table_statement(name, schema, TABLE_KEYS[name], self.dialect)
+            for name, schema in [
+                ("transactions", RELATIONAL_SCHEMA),
+                ("sales_per_category", SALES_PER_CATEGORY_SCHEMA),
+                ("sales_per_day", SALES_PER_DAY_SCHEMA),
+                ("sales_per_month", SALES_PER_MONTH_SCHEMA),
+            ]
+        ]
+        for statement in ddl:
+            log.info("table: %s", statement)
+        log.info(
+            "upsert: %s",
+            upsert_statement("transactions", RELATIONAL_COLUMNS, TABLE_KEYS["transactions"], self.dialect),
+        )
+        return ddl
+
+    def read_transactions(self) -> DataFrame:
+        return self.transactions.read().select(*RELATIONAL_COLUMNS)
+
+
+def relational_job(
+    spark: SparkSession,
+    source: str | None,
+    target: RelationalTarget,
+    index: KeyedTable,
+    checkpoint: str,
+    servers: str | None = None,
+    topic: str = TOPIC,
+    console_rows: int = 20,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """The relational job as two queries over one topic.
+
+    The first is stateless: per batch it quarantines rejected and
+    null-category records, prints accepted records, upserts transactions and
+    indexes documents. The second keeps (date, category) sums in state and
+    rewrites the affected totals rows. Each has its own checkpoint.
+    """
+    def kept_and_set_aside(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        no_category = decoded.where(F.col("reason").isNull() & F.col("productCategory").isNull())
+        set_aside = rejected_rows(decoded).unionByName(
+            no_category.select("partition", "offset", "key", "value", F.lit("missing productCategory").alias("reason"))
+        )
+        kept = accepted_rows(decoded).where(F.col("productCategory").isNotNull())
+        return kept, set_aside
+
+    def write_rows(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            kept, set_aside = kept_and_set_aside(batch)
+            target.quarantine.write(set_aside, batch_id)
+            if console_rows:
+                kept.show(console_rows, truncate=True)
+            kept = kept.persist()
+            try:
+                target.transactions.upsert(
+                    to_relational(_with_order(kept), keep=ORDER_COLUMNS)
+                )
+                index_batch(index, kept)
+            finally:
+                kept.unpersist()
+        finally:
+            batch.unpersist()
+
+    stream = decoded_stream(spark, source, servers, topic, max_files_per_trigger=max_files_per_trigger)
+    rows_query = _run(stream.writeStream.foreachBatch(write_rows), f"{checkpoint}/rows", available_now)
+
+    totals_stream = decoded_stream(spark, source, servers, topic, max_files_per_trigger=max_files_per_trigger)
+    kept, _ = kept_and_set_aside(totals_stream)
+    totals_query = daily_sums_job(spark, kept, target.sales, f"{checkpoint}/totals",
+                                  available_now=available_now)
+    return rows_query, totals_query
+
+
+def run_relational(spark: SparkSession, data_dir: str, root: str, dialect: str = "postgres",
+                   source: str | None = None, max_files_per_trigger: int | None = None) -> RelationalTarget:
+    """Create the targets once (transactions from the stored table, the index
+    from the search index) and run the relational job to the end of the topic."""
+    target = RelationalTarget(spark, f"{root}/target", dialect)
+    target.ensure_tables(stored_transactions(spark, data_dir))
+    index = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
+    queries = relational_job(
+        spark, source or _topic_source(data_dir), target, index, f"{root}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger,
+    )
+    for q in queries:
+        _finish(q)
+    target.index = index
+    return target
+
+
+def sql_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relational job against a PostgreSQL-style target; returns the
+    transactions table after all input."""
+    return run_relational(spark, data_dir, work_folder(spark, "sql-sales-stream")).read_transactions()
+
+
+def mysql_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relational job against a MySQL-style target (``ON DUPLICATE KEY
+    UPDATE`` upserts, ``DATETIME(3)`` timestamps)."""
+    return run_relational(
+        spark, data_dir, work_folder(spark, "mysql-sales-stream"), dialect="mysql"
+    ).read_transactions()
+
+
+# -- the document job ---------------------------------------------------------------
+
+COLLECTION_SCHEMA = DOCUMENT_SCHEMA
+
+
+def document_job(
+    spark: SparkSession,
+    source: str | None,
+    collection: BatchLog,
+    index: KeyedTable,
+    checkpoint: str,
+    servers: str | None = None,
+    console_rows: int = 20,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append every accepted record to the collection (each batch once) and
+    index it by id; no totals."""
+    stream = decoded_stream(spark, source, servers)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        accepted = accepted_rows(batch).persist()
+        try:
+            if console_rows:
+                accepted.show(console_rows, truncate=True)
+            collection.write(document_fields(accepted).select(*DOCUMENT_COLUMNS), batch_id)
+            index_batch(index, accepted)
+        finally:
+            accepted.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def document_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the document job; returns the documents appended to the collection."""
+    root = work_folder(spark, "document-sales-stream")
+    collection = BatchLog(spark, f"{root}/collection", COLLECTION_SCHEMA)
+    index = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
+    _finish(document_job(spark, _topic_source(data_dir), collection, index, f"{root}/checkpoint"))
+    return collection.read()
+
+
+# -- live dashboard -------------------------------------------------------------------
+
+def live_dashboard_job(
+    spark: SparkSession,
+    source: str | None,
+    index: KeyedTable,
+    counts: KeyedTable,
+    checkpoint: str,
+    every: str = DASHBOARD_REFRESH,
+    servers: str | None = None,
+) -> StreamingQuery:
+    """Each cycle: write the cycle's accepted records to the index (last
+    arrival wins), then count documents per category over the whole index."""
+    stream = accepted_rows(decoded_stream(spark, source, servers))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        index_batch(index, batch)
+        fresh = terms_breakdown(read_index(index), "productCategory")
+        previous = counts.read().select("productCategory").join(fresh, "productCategory", "left_anti")
+        # Categories that vanished from the index drop to zero.
+        counts.upsert(fresh.unionByName(previous.withColumn("doc_count", F.lit(0).cast("long"))))
+
+    writer = stream.writeStream.foreachBatch(write).trigger(processingTime=every)
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+def live_dashboard_refresh(spark: SparkSession, data_dir: str, every: str = DASHBOARD_REFRESH) -> DataFrame:
+    """Refresh the category counts every ``every`` while the topic streams in;
+    stops once everything on the topic is processed and returns the counts."""
+    root = work_folder(spark, "live-dashboard")
+    index = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
+    counts = KeyedTable(spark, f"{root}/counts", CATEGORY_COUNTS_SCHEMA, ["productCategory"])
+    counts.create()
+    query = live_dashboard_job(spark, _topic_source(data_dir), index, counts, f"{root}/checkpoint", every)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception():
+        raise query.exception()
+    return counts.read().where(F.col("doc_count") > 0)
+
+
+# -- buffered writes with retries -------------------------------------------------------
+
+class FlushFailed(RuntimeError):
+    """A flush failed after all its retries."""
+
+
+def retrying(write: Callable[[DataFrame, int], None], retries: int = 3) -> Callable[[DataFrame, int], None]:
+    """Wrap a batch writer so a failed flush is retried up to ``retries``
+    times; the last failure propagates and fails the query."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        for attempt in range(retries + 1):
+            try:
+                write(batch, batch_id)
+                return
+            except Exception as exc:
+                log.warning("flush of batch %s failed (attempt %d): %s", batch_id, attempt + 1, exc)
+                if attempt == retries:
+                    raise FlushFailed(f"batch {batch_id} failed after {retries} retries") from exc
+    return run
+
+
+def buffered_upsert_job(
+    spark: SparkSession,
+    source: str | None,
+    table: KeyedTable,
+    checkpoint: str,
+    max_rows: int = 1000,
+    interval: str = "200 milliseconds",
+    retries: int = 3,
+    servers: str | None = None,
+    before_flush: Callable[[int], None] | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Upsert accepted records into ``table`` in flushes of at most
+    ``max_rows`` rows (one per micro-batch: ``maxOffsetsPerTrigger`` on Kafka,
+    one file of at most that many rows per trigger on the file stand-in) or
+    every ``interval``, each flush retried up to ``retries`` times."""
+    stream = accepted_rows(decoded_stream(
+        spark, source, servers,
+        max_files_per_trigger=None if servers else 1,
+        max_offsets_per_trigger=max_rows if servers else None,
+    ))
+
+    def flush(batch: DataFrame, batch_id: int) -> None:
+        if before_flush is not None:
+            before_flush(batch_id)
+        table.upsert(to_relational(_with_order(batch), keep=ORDER_COLUMNS))
+
+    writer = stream.writeStream.foreachBatch(retrying(flush, retries)).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def transactions_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> KeyedTable:
+    """The relational transactions table with the arrival order of each row."""
+    table = KeyedTable(spark, root, TRANSACTIONS_TABLE_SCHEMA, TABLE_KEYS["transactions"], ORDER_COLUMNS)
+    if initial is not None:
+        table.create(_null_order(initial))
+    return table
+
+
+def retrying_table_writes(spark: SparkSession, data_dir: str, source: str | None = None,
+                          before_flush: Callable[[int], None] | None = None) -> DataFrame:
+    """Buffered, retried upserts of the stream into a copy of the stored
+    table; returns the table once the topic is drained."""
+    root = work_folder(spark, "retrying-writes")
+    table = transactions_table(spark, f"{root}/table", stored_transactions(spark, data_dir))
+    query = buffered_upsert_job(
+        spark, source or _topic_source(data_dir), table, f"{root}/checkpoint",
+        before_flush=before_flush,
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception():
+        raise query.exception()
+    return table.read().select(*RELATIONAL_COLUMNS)
+

@@ -176,18 +176,21 @@ def console_stream(spark: SparkSession, source: str, num_rows: int = 20,
 
 # -- totals -----------------------------------------------------------------
 
-def _totals_job(
+def totals_job(
     spark: SparkSession,
     source: str,
     target: KeyedTable,
     aggregate: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Streaming aggregation in update mode; each batch's changed keys are
     upserted with their absolute totals."""
     target.create()
-    changed = aggregate(accepted_rows(decoded_stream(spark, source)))
+    changed = aggregate(accepted_rows(
+        decoded_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    ))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target.upsert(batch)
@@ -199,7 +202,7 @@ def _totals_job(
 def _stream_totals(spark, data_dir, name, schema, keys, aggregate) -> DataFrame:
     root = work_folder(spark, name)
     table = KeyedTable(spark, f"{root}/table", schema, keys)
-    _finish(_totals_job(spark, _topic_source(data_dir), table, aggregate, f"{root}/checkpoint"))
+    _finish(totals_job(spark, _topic_source(data_dir), table, aggregate, f"{root}/checkpoint"))
     return table.read()
 
 
@@ -336,11 +339,12 @@ def _running_totals_state(key, batches, state):
 
 
 def running_sales_job(spark: SparkSession, source: str, output: BatchLog, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit each category's running total after every record (state: one
     double per category). Records are ordered by arrival within a batch;
     batches are expected to follow arrival order, as a topic's offsets do."""
-    rows = accepted_rows(decoded_stream(spark, source)).where(
+    rows = accepted_rows(decoded_stream(spark, source, max_files_per_trigger=max_files_per_trigger)).where(
         F.col("productCategory").isNotNull()
     ).select("partition", "offset", "arrival_ts", "transactionId", "productCategory", "totalCost")
     emitted = rows.groupBy("productCategory").applyInPandasWithState(

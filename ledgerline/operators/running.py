@@ -12,7 +12,9 @@ is cut into fixed time buckets and the total is assembled from two parts:
    (key, bucket), so a hot key spreads over as many tasks as it has buckets.
 
 The join of rows to their bucket offsets and the inner window share one hash
-partitioning on (key, bucket), so the raw rows are shuffled once.
+partitioning on (key, bucket), so the raw rows are shuffled once. The input is
+read twice (once for the bucket sums), so feed it from a stored or
+checkpointed table rather than from an expensive computation.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ def running_sales(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
         "partition", "offset", "arrival_ts", "transactionId", "productCategory", "totalCost"
     )
     return running_total(
-        rows, ["productCategory"], "totalCost", bucket_seconds=bucket_seconds
+        stable(rows), ["productCategory"], "totalCost", bucket_seconds=bucket_seconds
     ).select("partition", "offset", "transactionId", "productCategory", "running_total")
 
 
@@ -91,5 +93,18 @@ def running_sales_by_customer(
         "partition", "offset", "arrival_ts", "customerId", "totalCost"
     )
     return running_total(
-        rows, ["customerId"], "totalCost", bucket_seconds=bucket_seconds
+        stable(rows), ["customerId"], "totalCost", bucket_seconds=bucket_seconds
     ).select("partition", "offset", "customerId", "running_total")
+
+
+def stable(rows: DataFrame) -> DataFrame:
+    """``rows`` cut from its lineage by a reliable checkpoint in the session's
+    shared checkpoint folder, so the two passes of ``running_total`` read the
+    narrow stored rows instead of recomputing them (a streaming or already
+    stored input is returned as it is)."""
+    if rows.isStreaming:
+        return rows
+    from ledgerline.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.decode import ACCEPTED_TRANSACTIONS_SQL
 from ledgerline.functions.encode import document_fields, encode_messages, from_relational, to_relational
 from ledgerline.operators import totals
-from ledgerline.operators.latest import latest_transactions
+from ledgerline.operators.latest import keep_last, latest_transactions
 from ledgerline.plans.common import accepted, stored_transactions
-from ledgerline.schemas import RELATIONAL_COLUMNS, RELATIONAL_SCHEMA, TABLE_KEYS
+from ledgerline.schemas import ARRIVAL_ORDER, RELATIONAL_COLUMNS, RELATIONAL_SCHEMA, TABLE_KEYS
 from ledgerline.session import work_folder
 from ledgerline.sources.documents import DOCUMENT_OUTPUT
 from ledgerline.sources.tables import KeyedTable
@@ -111,12 +111,21 @@ def time_slice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows overlaid by the last-arrived accepted version of each id,
-    computed without writing: anti-join plus union, one shuffle per side on
-    ``transaction_id``."""
-    latest = to_relational(latest_transactions(accepted(spark, data_dir)))
-    stored = stored_transactions(spark, data_dir)
-    kept = stored.join(latest.select("transaction_id"), "transaction_id", "left_anti")
-    return latest.unionByName(kept).select(*RELATIONAL_COLUMNS)
+    computed without writing.
+
+    Stored rows (no arrival order) and accepted records (ordered by arrival)
+    go through one "last by order per id" aggregation: the topic is decoded
+    once and both inputs are shuffled once, by ``transaction_id``.
+    """
+    arriving = to_relational(accepted(spark, data_dir), keep=["arrival_ts", "partition", "offset"])
+    stored = stored_transactions(spark, data_dir).select(
+        F.lit(None).cast("timestamp").alias("arrival_ts"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        *RELATIONAL_COLUMNS,
+    )
+    merged = keep_last(stored.unionByName(arriving), ["transaction_id"], ARRIVAL_ORDER)
+    return merged.select(*RELATIONAL_COLUMNS)
 
 
 def merge_transactions_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

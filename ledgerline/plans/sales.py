@@ -180,3 +180,48 @@ def running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running spend after every record, in arrival order."""
     return running.running_sales_by_customer(accepted(spark, data_dir))
+
+
+# Records arriving more than this long after their event time count as late.
+LATE_AFTER_SECONDS = 86_400
+
+CURRENCY_BREAKDOWN_SQL = (
+    "SELECT \"productCategory\" AS category, currency, count(*) AS records, "
+    f"sum(\"totalCost\") AS total_sales FROM {_WITH_CATEGORY} GROUP BY 1, 2"
+)
+LATE_ARRIVALS_SQL = (
+    "SELECT CAST(arrival_ts AS DATE) AS arrival_date, count(*) AS late_records, "
+    "sum(\"totalCost\") AS late_sales, "
+    "max(epoch_ms(arrival_ts) - epoch_ms(\"transactionDate\")) // 1000 AS max_delay_seconds "
+    f"FROM {_WITH_CATEGORY} WHERE \"transactionDate\" IS NOT NULL "
+    f"AND epoch_ms(arrival_ts) - epoch_ms(\"transactionDate\") > {LATE_AFTER_SECONDS * 1000} GROUP BY 1"
+)
+
+
+def currency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and sales per category and currency, so totals that add USD
+    and GBP together can be read apart."""
+    return (
+        accepted(spark, data_dir)
+        .where(F.col("productCategory").isNotNull())
+        .groupBy(F.col("productCategory").alias("category"), "currency")
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("totalCost").alias("total_sales"))
+    )
+
+
+def late_arrivals(spark: SparkSession, data_dir: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per arrival date: records (with a category) that arrived more than
+    ``late_after_seconds`` after their event time, their sales, and the
+    longest delay in whole seconds. These are the records that change totals
+    of dates already reported."""
+    delay_ms = F.unix_millis("arrival_ts") - F.unix_millis("transactionDate")
+    late = accepted(spark, data_dir).where(
+        F.col("productCategory").isNotNull()
+        & F.col("transactionDate").isNotNull()
+        & (delay_ms > late_after_seconds * 1000)
+    )
+    return late.groupBy(F.to_date("arrival_ts").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("late_records"),
+        F.sum("totalCost").alias("late_sales"),
+        F.floor(F.max(delay_ms) / 1000).alias("max_delay_seconds"),
+    )

@@ -34,6 +34,11 @@ def build_session(
         builder = builder.master(master)
     conf = dict(SESSION_SETTINGS)
     conf["spark.ui.enabled"] = "false"
+    # Streaming state in RocksDB: off the JVM heap, spilled to local disk and
+    # checkpointed incrementally, so large keyed state does not need heap.
+    conf["spark.sql.streaming.stateStore.providerClass"] = (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
     conf["spark.sql.execution.arrow.pyspark.enabled"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -194,6 +194,32 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 # -- JDBC ------------------------------------------------------------------
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Every row of a database table. With a numeric ``partition_column`` and
+    its bounds the read is split into ``num_partitions`` parallel range
+    queries; filters and column selections are pushed into the queries."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
+        )
+    return reader.load()
+
+
 _SQL_TYPES = {
     "string": "VARCHAR(255)",
     "double": "DOUBLE PRECISION",

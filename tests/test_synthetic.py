@@ -1,0 +1,36 @@
+"""The synthetic transaction generator: reproducible, in range, and decodable."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from ledgerline.functions.decode import accepted_rows, decode_messages
+from ledgerline.functions.encode import encode_messages
+from ledgerline.sources.synthetic import PRODUCT_CATEGORIES, synthetic_transactions
+
+
+def test_generated_rows(spark):
+    df = synthetic_transactions(spark, 2000, seed=3, partitions=4)
+    rows = df.collect()
+    assert len(rows) == 2000
+    assert len({r["transactionId"] for r in rows}) == 2000
+    assert {r["productCategory"] for r in rows} == set(PRODUCT_CATEGORIES)
+    assert all(10.0 <= r["productPrice"] <= 1000.0 and 1 <= r["productQuantity"] <= 10 for r in rows)
+    assert all(r["totalCost"] == r["productPrice"] * r["productQuantity"] for r in rows)
+    again = synthetic_transactions(spark, 2000, seed=3, partitions=2).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
+
+
+def test_generated_messages_decode(spark):
+    tx = synthetic_transactions(spark, 500, seed=1)
+    messages = encode_messages(tx).select(
+        "key", "value", "topic", F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.lit(dt.datetime(2024, 1, 1)).alias("timestamp"),
+    )
+    decoded = decode_messages(messages)
+    assert decoded.where("reason is not null").count() == 0
+    back = accepted_rows(decoded).select(*tx.columns)
+    assert back.exceptAll(tx.withColumn("transactionDate", F.date_trunc("millisecond", "transactionDate"))).count() == 0

@@ -7,8 +7,8 @@ input partition; the hot keys of this data (six categories, a few hundred
 days) never concentrate raw rows in one task.
 
 Time handling: ``time_col`` picks the clock. ``transactionDate`` (event time)
-gives the intended tables; ``arrival_ts`` (the record timestamp) reproduces the
-processing-time clock of the original streaming job in a replayable way. All
+gives the intended tables; ``arrival_ts`` (the record timestamp) is a
+replayable processing-time clock: when each sale reached the topic. All
 calendar arithmetic is UTC (set ``spark.sql.session.timeZone=UTC``).
 """
 
@@ -102,8 +102,9 @@ def sales_per_month(tx: DataFrame, time_col: str = EVENT_TIME) -> DataFrame:
 
 
 def sales_per_day_as_written(tx: DataFrame, time_col: str = ARRIVAL_TIME) -> DataFrame:
-    """The day total as the original job kept it: keyed by millisecond, so each
-    date is left holding only the sales of its latest millisecond.
+    """The day total as a table keyed by millisecond keeps it when each write
+    replaces the day's row: each date ends holding only the sales of its
+    latest millisecond.
 
     Two aggregations: sum per millisecond (partial-aggregated), then per date
     the sum at the greatest millisecond (``max_by`` over the per-millisecond
@@ -121,9 +122,9 @@ def sales_per_day_as_written(tx: DataFrame, time_col: str = ARRIVAL_TIME) -> Dat
 
 
 def sales_per_month_as_written(tx: DataFrame, time_col: str = ARRIVAL_TIME) -> DataFrame:
-    """The month total as the original job kept it: keyed by month number
-    alone, so the same month of different years adds up; the year shown is
-    that of the earliest record of the month number.
+    """The month total keyed by month number alone, as a table without the
+    year in its key accumulates it: the same month of different years adds
+    up, and the year shown is that of the earliest record of the month number.
     """
     t = F.col(time_col)
     return (

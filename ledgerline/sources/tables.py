@@ -72,10 +72,19 @@ class KeyedTable:
         names = fs.list_names(self.spark, f"{self.root}/_commits")
         out = []
         for n in sorted(int(x) for x in names if x.isdigit()):
-            kind, folder = fs.read_text(self.spark, f"{self.root}/_commits/{n}").split()
+            kind, folder, *_tag = fs.read_text(self.spark, f"{self.root}/_commits/{n}").split()
             out.append((n, kind, folder))
         return out
 
+    def has_tag(self, tag: str) -> bool:
+        """Whether some commit was made with ``tag`` (for example a batch id)."""
+        names = fs.list_names(self.spark, f"{self.root}/_commits")
+        return any(
+            fs.read_text(self.spark, f"{self.root}/_commits/{n}").split()[2:] == [tag]
+            for n in names
+            if n.isdigit()
+        )
+
     def current_version(self) -> int | None:
         commits = self._commits()
         return commits[-1][0] if commits else None
@@ -83,12 +92,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def _commit(self, df: DataFrame, kind: str, version: int) -> None:
+    def _commit(self, df: DataFrame, kind: str, version: int, tag: str | None = None) -> None:
         folder = f"{kind}-{version}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
             f"{self.root}/{folder}"
         )
-        if not fs.write_text_new(self.spark, f"{self.root}/_commits/{version}", f"{kind} {folder}"):
+        text = f"{kind} {folder}" + (f" {tag}" if tag else "")
+        if not fs.write_text_new(self.spark, f"{self.root}/_commits/{version}", text):
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
 
     def _load(self, folder: str) -> DataFrame:
@@ -126,9 +136,10 @@ class KeyedTable:
         self._commit(rows, "base", 0)
         return True
 
-    def upsert(self, incoming: DataFrame) -> int:
-        """Commit ``incoming`` as a delta (last row per key by order) and
-        compact when enough deltas have piled up; returns the new version."""
+    def upsert(self, incoming: DataFrame, tag: str | None = None) -> int:
+        """Commit ``incoming`` as a delta (last row per key by order), with an
+        optional ``tag`` recorded in the same atomic commit, and compact when
+        enough deltas have piled up; returns the new version."""
         commits = self._commits()
         if not commits:
             self.create()
@@ -137,7 +148,7 @@ class KeyedTable:
         rows = _conform(incoming, self.schema)
         if self.order:
             rows = keep_last(rows, self.keys, self.order)
-        self._commit(rows, "delta", version)
+        self._commit(rows, "delta", version, tag)
         since_base = len(commits) - max(i for i, c in enumerate(commits) if c[1] == "base")
         if since_base >= self.compact_every:
             self.compact()

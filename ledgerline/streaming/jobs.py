@@ -253,13 +253,38 @@ class SalesTables:
         for t in (self.daily, self.per_category, self.per_day, self.per_month):
             t.create()
 
-    def apply(self, changed: DataFrame, with_day_and_month: bool = True) -> None:
-        """Store changed daily sums, then rewrite the totals they affect:
-        each affected category's cumulative rows from its earliest changed
-        date on, and the affected dates and months."""
+    def add_batch(self, kept: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's records to the daily sums, exactly once, then
+        rewrite the totals they affect.
+
+        The new absolute daily sums are committed together with the batch id,
+        so a replayed batch finds its id and is not added again; the derived
+        totals are rewritten either way (absolute values, harmless to repeat).
+        """
+        sums = totals.daily_category_sales(kept).persist()
+        try:
+            tag = f"batch-{batch_id}"
+            keys = ["transaction_date", "category"]
+            if not self.daily.has_tag(tag):
+                stored = self.daily.read().join(sums.select(*keys), keys).withColumnRenamed(
+                    "total_sales", "_stored"
+                )
+                added = sums.join(stored, keys, "left").select(
+                    *keys, (F.col("total_sales") + F.coalesce(F.col("_stored"), F.lit(0.0))).alias("total_sales")
+                )
+                self.daily.upsert(added, tag=tag)
+            self.apply(sums, store_daily=False)
+        finally:
+            sums.unpersist()
+
+    def apply(self, changed: DataFrame, with_day_and_month: bool = True, store_daily: bool = True) -> None:
+        """Store changed absolute daily sums, then rewrite the totals they
+        affect: each affected category's cumulative rows from its earliest
+        changed date on, and the affected dates and months."""
         changed = changed.persist()
         try:
-            self.daily.upsert(changed)
+            if store_daily:
+                self.daily.upsert(changed)
             daily = self.daily.read()
             first = changed.groupBy("category").agg(F.min("transaction_date").alias("_from"))
             affected = daily.join(first, "category").where(F.col("transaction_date") >= F.col("_from"))
@@ -497,48 +522,41 @@ def relational_job(
     console_rows: int = 20,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """The relational job as two queries over one topic.
-
-    The first is stateless: per batch it quarantines rejected and
-    null-category records, prints accepted records, upserts transactions and
-    indexes documents. The second keeps (date, category) sums in state and
-    rewrites the affected totals rows. Each has its own checkpoint.
+) -> tuple[StreamingQuery, ...]:
+    """The relational job as one query over the topic, so each record is read
+    and decoded once.
+
+    Per micro-batch it quarantines rejected and null-category records (once
+    per batch id), prints accepted records, upserts transactions and indexes
+    documents (ordered by arrival, harmless to repeat), and adds the batch to
+    the daily sums (once per batch id) before rewriting the affected totals.
+    The daily sums table, days x categories, is the job's only state.
     """
-    def kept_and_set_aside(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-        no_category = decoded.where(F.col("reason").isNull() & F.col("productCategory").isNull())
-        set_aside = rejected_rows(decoded).unionByName(
-            no_category.select("partition", "offset", "key", "value", F.lit("missing productCategory").alias("reason"))
-        )
-        kept = accepted_rows(decoded).where(F.col("productCategory").isNotNull())
-        return kept, set_aside
-
-    def write_rows(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            kept, set_aside = kept_and_set_aside(batch)
+            no_category = batch.where(F.col("reason").isNull() & F.col("productCategory").isNull())
+            set_aside = rejected_rows(batch).unionByName(
+                no_category.select(
+                    "partition", "offset", "key", "value", F.lit("missing productCategory").alias("reason")
+                )
+            )
             target.quarantine.write(set_aside, batch_id)
-            if console_rows:
-                kept.show(console_rows, truncate=True)
-            kept = kept.persist()
+            kept = accepted_rows(batch).where(F.col("productCategory").isNotNull()).persist()
             try:
-                target.transactions.upsert(
-                    to_relational(_with_order(kept), keep=ORDER_COLUMNS)
-                )
+                if console_rows:
+                    kept.show(console_rows, truncate=True)
+                target.transactions.upsert(to_relational(_with_order(kept), keep=ORDER_COLUMNS))
                 index_batch(index, kept)
+                target.sales.add_batch(kept, batch_id)
             finally:
                 kept.unpersist()
         finally:
             batch.unpersist()
 
+    target.sales.create()
     stream = decoded_stream(spark, source, servers, topic, max_files_per_trigger=max_files_per_trigger)
-    rows_query = _run(stream.writeStream.foreachBatch(write_rows), f"{checkpoint}/rows", available_now)
-
-    totals_stream = decoded_stream(spark, source, servers, topic, max_files_per_trigger=max_files_per_trigger)
-    kept, _ = kept_and_set_aside(totals_stream)
-    totals_query = daily_sums_job(spark, kept, target.sales, f"{checkpoint}/totals",
-                                  available_now=available_now)
-    return rows_query, totals_query
+    return (_run(stream.writeStream.foreachBatch(write), f"{checkpoint}/rows", available_now),)
 
 
 def run_relational(spark: SparkSession, data_dir: str, root: str, dialect: str = "postgres",

@@ -68,3 +68,15 @@ def test_relational_job_equals_batch(spark, small, topic, scratch):
     # Running it again over the same checkpoint changes nothing.
     again = jobs.run_relational(spark, small, scratch, source=topic, max_files_per_trigger=1)
     assert not diff(_rows(again.read_transactions()), _rows(got))
+
+
+def test_daily_sums_add_each_batch_once(spark, small, scratch):
+    tables = jobs.SalesTables(spark, scratch + "/totals")
+    tables.create()
+    kept = accepted(spark, small).where(F.col("productCategory").isNotNull())
+    first, second = kept.randomSplit([0.5, 0.5], seed=1)
+    tables.add_batch(first, 0)
+    tables.add_batch(second, 1)
+    tables.add_batch(second, 1)  # delivered again after a restart
+    assert not diff(_rows(tables.per_day.read()), _rows(totals.sales_per_day(kept)))
+    assert not diff(_rows(tables.per_category.read()), _rows(totals.sales_per_category(kept)))

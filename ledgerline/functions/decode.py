@@ -105,7 +105,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         return kinds[f].isin("", "n")
 
     def is_number(f: str) -> Column:
-        return kinds[f].rlike("^[-0-9]$")
+        return kinds[f].isin("-", *"0123456789")
 
     # productQuantity: integer, integer text, or a number cut toward zero.
     q = kinds["productQuantity"]

@@ -136,7 +136,7 @@ def _reindex(spark: SparkSession, data_dir: str, pattern: str, name: str, target
     is only read."""
     copy = reindex_dates(index_documents(spark, data_dir), pattern)
     index = KeyedTable(spark, target or work_folder(spark, name), REINDEXED_SCHEMA, ["_id"])
-    index.create(copy)
+    index.create(copy, unique=True)
     return index.read()
 
 
@@ -208,6 +208,6 @@ def index_latest_documents(spark: SparkSession, data_dir: str, target: str | Non
     """Index accepted transactions into a copy of the search index keyed by
     ``_id`` (each id ends at its last-arrived document) and return the index."""
     index = KeyedTable(spark, target or work_folder(spark, "index"), INDEX_SCHEMA, ["_id"])
-    index.create(index_documents(spark, data_dir))
+    index.create(index_documents(spark, data_dir), unique=True)
     index.upsert(latest_documents(spark, data_dir))
     return index.read()

@@ -135,7 +135,7 @@ def merge_transactions_table(spark: SparkSession, data_dir: str, target: str | N
     table = KeyedTable(
         spark, target or work_folder(spark, "transactions"), RELATIONAL_SCHEMA, TABLE_KEYS["transactions"]
     )
-    table.create(stored_transactions(spark, data_dir))
+    table.create(stored_transactions(spark, data_dir), unique=True)
     table.upsert(to_relational(latest_transactions(accepted(spark, data_dir))))
     return table.read()
 
@@ -165,7 +165,7 @@ def rebuild_index_from_table(spark: SparkSession, data_dir: str, target: str | N
 
     docs = document_fields(from_relational(stored_transactions(spark, data_dir)))
     index = KeyedTable(spark, target or work_folder(spark, "index"), INDEX_SCHEMA, ["_id"])
-    index.create(docs.select(*DOCUMENT_OUTPUT))
+    index.create(docs.select(*DOCUMENT_OUTPUT), unique=True)
     return index.read()
 
 

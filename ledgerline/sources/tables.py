@@ -124,14 +124,19 @@ class KeyedTable:
         return keep_last(merged, self.keys, [*self.order, _SEQ]).drop(_SEQ)
 
     # -- writes -------------------------------------------------------------
-    def create(self, initial: DataFrame | None = None) -> bool:
-        """Create the table once (empty or from ``initial``); False if it exists."""
+    def create(self, initial: DataFrame | None = None, unique: bool = False) -> bool:
+        """Create the table once (empty or from ``initial``); False if it exists.
+
+        ``initial`` is reduced to one row per key unless the caller states its
+        keys are ``unique`` already (a primary key), which saves a shuffle of
+        the whole table.
+        """
         if self.exists():
             return False
         if initial is None:
             initial = self.spark.createDataFrame([], self.schema)
         rows = _conform(initial, self.schema)
-        if self.keys:
+        if self.keys and not unique:
             rows = keep_last(rows, self.keys, self.order or self.keys)
         self._commit(rows, "base", 0)
         return True

@@ -420,7 +420,7 @@ def index_table(spark: SparkSession, root: str, initial: DataFrame | None = None
     earlier one whole. Documents it starts with carry no arrival order."""
     table = KeyedTable(spark, root, INDEX_TABLE_SCHEMA, ["_id"], ORDER_COLUMNS)
     if initial is not None:
-        table.create(_null_order(initial))
+        table.create(_null_order(initial), unique=True)
     return table
 
 
@@ -486,7 +486,7 @@ class RelationalTarget:
         """Create the four tables once, before any write; returns the DDL a
         database target would run (timestamps keep milliseconds)."""
         if initial_rows is not None:
-            self.transactions.create(_null_order(initial_rows))
+            self.transactions.create(_null_order(initial_rows), unique=True)
         else:
             self.transactions.create()
         self.sales.create()
@@ -733,7 +733,7 @@ def transactions_table(spark: SparkSession, root: str, initial: DataFrame | None
     """The relational transactions table with the arrival order of each row."""
     table = KeyedTable(spark, root, TRANSACTIONS_TABLE_SCHEMA, TABLE_KEYS["transactions"], ORDER_COLUMNS)
     if initial is not None:
-        table.create(_null_order(initial))
+        table.create(_null_order(initial), unique=True)
     return table
 
 

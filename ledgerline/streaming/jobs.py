@@ -8,7 +8,9 @@ rules (rejected records are set aside, never fatal) and writes through
   rows, and a late batch cannot overwrite a later version);
 * totals come from Spark's streaming aggregation in ``update`` mode, which
   emits only changed keys with their absolute values, so writing them again is
-  harmless; state and offsets live in the query checkpoint;
+  harmless; state and offsets live in the query checkpoint. The relational
+  job instead keeps its daily sums in a table whose additions are committed
+  with their batch id, so it reads the topic once for all of its outputs;
 * append-only outputs go to a ``BatchLog`` that skips batch ids already
   committed.
 

@@ -4,12 +4,71 @@ tables and returns a DataFrame."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, line_dedup, mixture
+from ledgerline.llm import (
+    byte_bpe, exact_dedup, hidden_markov, jaccard_join, language_id, line_dedup, mixture, url_filter, vector_search,
+)
 from ledgerline.plans.common import load
 from ledgerline.session import work_folder
 
+# Whole hosts or parts of them that are always taken or always left out.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def _fold(folds: int):
+    """A document's fold, by its id; one fold is held out of all learning."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return jaccard_join.near_duplicate_groups(load(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a hidden Markov language model
+    that learned from six folds of seven."""
+    documents = load(spark, data_dir, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
+    model = hidden_markov.train(documents.where("not held_out"))
+    return hidden_markov.score(documents, model, keep=("held_out",))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four folds of five."""
+    documents = load(spark, data_dir, "documents")
+    model = language_id.learn_languages(documents.where(_fold(5) != 0))
+    return documents.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), language_id.language_of(model, F.col("text"), spark).alias("found")
+    ).select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to take, by rules and by what their URLs look like."""
+    return url_filter.filter_urls(load(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    vectors = load(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to tokens and decoded again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = byte_bpe.round_trip(spark, F.col("text"), ranks)
+    return load(spark, data_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another one's text, judged against a new index."""

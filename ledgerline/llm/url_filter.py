@@ -120,7 +120,7 @@ def learn_urls(examples: DataFrame) -> UrlModel | None:
 
     One example in five, by the URL's hash, is kept for the calibration: the
     threshold is where the shares of wrongly judged accepted and rejected URLs
-    add up to the least.
+    add up to the least, and of several such points the one nearest to 0.
     """
     spark = examples.sparkSession
     examples = examples.select("url", "accepted").where("url is not null and accepted is not null")
@@ -144,8 +144,8 @@ def learn_urls(examples: DataFrame) -> UrlModel | None:
     if bins.any(axis=1).all():
         below = np.cumsum(bins, axis=1) / bins.sum(axis=1, keepdims=True)
         wrong = below[0] + 1 - below[1]
-        best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
-        model.threshold = float(best[len(best) // 2]) * 20 / CALIBRATION_BINS - 10
+        best = np.flatnonzero(wrong <= wrong.min() + 1e-12) * 20 / CALIBRATION_BINS - 10
+        model.threshold = float(best[np.argmin(np.abs(best))])
     return model
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -95,11 +96,23 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int
         at = to
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words in order, the position of each word's last byte in
-    the column's bytes, and each text's first word (one more than texts)."""
+@dataclass
+class Words:
+    """The words of a string column, in order."""
+
+    hashes: np.ndarray
+    #: Position of the last byte of each word in `data`, and its length in bytes.
+    lasts: np.ndarray
+    sizes: np.ndarray
+    #: Number of the first word of each text (one more than texts).
+    first_of_text: np.ndarray
+    data: np.ndarray
+
+
+def hash_words(texts: pa.Array) -> Words:
+    """Cut and hash the words of all texts."""
     data, offsets = text_bytes(texts)
-    hashes, lasts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    hashes, lasts, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     starts_of_text = offsets[:-1]
     for at, to in word_spans(data, offsets):
         part = data[at:to]
@@ -111,15 +124,15 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         last = word.copy()
         last[:-1] &= ~word[1:] | first[1:]
         first, last = np.flatnonzero(first), np.flatnonzero(last)
-        size = max(BLOCK_BYTES, 1 << int(len(part) - 1).bit_length())
-        up, down = _powers(size)
+        up, down = _powers(max(BLOCK_BYTES, 1 << int(len(part) - 1).bit_length()))
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_BYTE[part] * up[: len(part)], out=total[1:])
         value = (total[last + 1] - total[first]) * down[first]
         hashes.append(mix(value + (last - first).astype(np.uint64)))
         lasts.append(last + at)
-    hashes, lasts = np.concatenate(hashes), np.concatenate(lasts)
-    return hashes, lasts, np.searchsorted(lasts, offsets)
+        sizes.append(last - first + 1)
+    lasts = np.concatenate(lasts)
+    return Words(np.concatenate(hashes), lasts, np.concatenate(sizes), np.searchsorted(lasts, offsets), data)
 
 
 def text_blocks(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:

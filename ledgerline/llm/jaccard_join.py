@@ -7,13 +7,15 @@ of answering every set anew:
 
 * Equal sets are one set.
 * Sets meet in index lists: in a fixed order of shingles, rare ones first, linked
-  sets share a shingle among their first n/5 + 1. Lists are sorted by set size
-  and blocks of sets that are too small or too large for each other are skipped.
-* A set takes over the answer of a very similar one: it is first compared with its
-  neighbour in the lists, and if they are linked it joins that group.
+  sets share a shingle among their first n/5 + 1. The later a shingle stands in a
+  set's order, the smaller a partner must be that could first be met there, so
+  blocks of a list are skipped by position and size.
+* A set takes over the answer of a very similar one: it is first compared with the
+  set that leads most of its lists (the one with the fewest shingles of its own),
+  and if they are linked it joins that group.
 * After that only pairs of sets from different groups are left to compare. The
-  number of shingles that they share in the lists, with their positions there,
-  bounds their similarity and settles most of them without reading the sets.
+  number of list entries that they share bounds their similarity and settles most
+  pairs without reading the sets.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -34,7 +36,9 @@ from ledgerline.llm.words import hash_words, mix, text_blocks
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 4 << 20
 #: Most frequent shingles that get a place of their own at the end of the order.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 18
+#: Shingles that a task gathers before it counts them.
+COUNTED_AT_ONCE = 6_000_000
 BITMAP_WORDS = 1 << 16
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -74,20 +78,33 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set, and this task's most frequent shingles with their counts."""
+    """Each text's set, and in how many different sets this task's most frequent
+    shingles occur."""
     names = ["doc_id", "token", "n"]
     often, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for ids, sets in _blocks(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array([_set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())], names
-        )
-        tokens, n = np.unique(np.concatenate(sets), return_counts=True)
-        repeated = n > 1
-        known = np.isin(tokens, often, assume_unique=True) | repeated
+    seen: set[int] = set()
+    gathered: list[np.ndarray] = []
+
+    def count() -> None:
+        nonlocal often, counts
+        tokens, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *gathered]), return_counts=True)
+        gathered.clear()
+        known = np.isin(tokens, often, assume_unique=True) | (n > 1)
         merged, place = np.unique(np.concatenate([often, tokens[known]]), return_inverse=True)
         total = np.bincount(place, np.concatenate([counts, n[known]]), len(merged)).astype(np.int64)
         top = np.argsort(-total, kind="stable")[:FREQUENT]
         often, counts = merged[top], total[top]
+
+    for ids, sets in _blocks(batches):
+        hashes = [_set_hash(s) for s in sets]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array([len(s) for s in sets], pa.int64())], names)
+        for name, s in zip(hashes, sets):
+            if name not in seen:
+                seen.add(name)
+                gathered.append(s)
+        if sum(map(len, gathered)) > COUNTED_AT_ONCE:
+            count()
+    count()
     yield pa.RecordBatch.from_arrays([pa.nulls(len(often), pa.int64()), pa.array(often.view(np.int64)), pa.array(counts)], names)
 
 
@@ -120,8 +137,9 @@ def _list_entries(frequent: np.ndarray, places: np.ndarray):
                     pa.array(np.concatenate(tokens).view(np.int64)),
                     pa.array(np.repeat(np.array([o for o, _ in owners], np.int64), many)),
                     pa.array(np.repeat(np.array(sizes, np.int32), many)),
+                    pa.array(np.concatenate([np.zeros(0, np.int32), *[np.arange(m, dtype=np.int32) for m in many]])),
                 ],
-                ["token", "name", "n"],
+                ["token", "name", "n", "position"],
             )
 
     return run
@@ -143,11 +161,17 @@ def _enough(shared: Column, n: Column, m: Column) -> Column:
     return shared * 180 >= (n + m) * 80
 
 
-def _may_link(shared: Column, n: Column, m: Column) -> Column:
-    """Whether sets that share so many list entries can be linked: of the set whose
-    entries end first in the order, only shingles without an entry can add more."""
+def _may_link(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs of sets that can be linked by the number of list entries they share: of
+    the set whose entries end first in the order, only shingles without an entry can
+    add to those."""
+    n, m = F.col("n"), F.col("m")
+    shared = F.size(F.array_intersect("entries_a", "entries_b"))
     rest = F.greatest(n - F.floor(n / 5) - 1, m - F.floor(m / 5) - 1)
-    return _enough(shared + rest, n, m)
+    return (
+        pairs.join(entries.toDF("a", "entries_a"), "a").join(entries.toDF("b", "entries_b"), "b")
+        .where(_enough(shared + rest, n, m)).select("a", "b", "n", "m")
+    )
 
 
 def _linked(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -186,51 +210,53 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     frequent, counts = often.column("token").to_numpy().view(np.uint64), often.column("n").to_numpy()
     order = np.argsort(frequent)
-    entries = documents.mapInArrow(_list_entries(frequent[order], counts[order]), "token long, name long, n int")
+    # ``reach``: the largest partner that can first be met at this position.
+    listed = documents.mapInArrow(
+        _list_entries(frequent[order], counts[order]), "token long, name long, n int, position int"
+    ).withColumn("reach", (F.floor((F.col("n") - F.col("position")) * 9 / 4) - F.col("n")).cast("int"))
 
-    in_list = Window.partitionBy("token").orderBy("n", "name")
+    in_list = Window.partitionBy("token").orderBy("position", "name")
     whole = in_list.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entry = F.struct("name", "n", "reach")
     lists = stored(
-        entries.select(
-            "token", "name", "n",
-            F.lag("name").over(in_list).alias("before"), F.lag("n").over(in_list).alias("m"),
+        listed.select(
+            "token", "name", "n", "reach",
+            F.lag("name").over(in_list).alias("before"),
+            F.first(entry).over(in_list).alias("leader"),
             (F.min("name").over(whole) != F.max("name").over(whole)).alias("shared"),
         )
-        .where("shared and (before is null or before <> name)").drop("shared"),
+        .where("shared and (before is null or before <> name)").drop("shared", "before"),
         "index-lists",
     )
-
-    # Each set and the neighbour that it shares most lists with.
-    neighbours = lists.where(F.col("before").isNotNull() & _sizes_fit(F.col("n"), F.col("m"))).groupBy("name", "n", "before", "m").count()
-    closest = neighbours.groupBy("name").agg(F.max_by(F.struct("before", "n", "m", "count"), F.struct("count", "before")).alias("x"))
-    pairs = stored(
-        closest.select(F.col("name").alias("a"), F.col("x.before").alias("b"), "x.n", "x.m", "x.count")
-        .where(_may_link(F.col("count"), F.col("n"), F.col("m"))).drop("count"),
-        "neighbours",
-    )
-    links = stored(_linked(documents, sets, pairs), "neighbour-links")
+    entries = stored(lists.groupBy("name").agg(F.collect_list("token").alias("entries")), "shared-entries")
+
+    # Each set and the leader of most of its lists.
+    led = lists.where("name <> leader.name").where(_sizes_fit(F.col("n"), F.col("leader.n"))).groupBy("name", "n", "leader").count()
+    closest = led.groupBy("name", "n").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    pairs = closest.select(F.col("name").alias("a"), F.col("leader.name").alias("b"), "n", F.col("leader.n").alias("m"))
+    pairs = stored(_may_link(pairs, entries), "sets-and-leaders")
+    links = stored(_linked(documents, sets, pairs), "leader-links")
     groups = stored(components(links), "groups")
 
     # What is left: sets of different groups that meet in a list.
-    grouped = lists.select("token", "name", "n").join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn(
-        "component", F.coalesce("component", "name")
+    grouped = lists.select("token", "name", "n", "reach").join(groups.withColumnRenamed("node", "name"), "name", "left").select(
+        "token", "name", "n", "reach", F.coalesce("component", "name").alias("component")
     )
-    spans = grouped.groupBy("token", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    spans = grouped.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("reach").alias("reach"))
     mixed = spans.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     spans = stored(spans.join(mixed, "token"), "mixed-lists")
     grouped = stored(grouped.join(mixed, "token"), "mixed-entries")
-    left, right = (spans.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("component", "low", "high")]) for s in "ab")
+    left, right = (spans.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("component", "least", "reach")]) for s in "ab")
     meetings = left.join(right, "token").where(
-        "component_a < component_b and high_a * 100 >= low_b * 80 and high_b * 100 >= low_a * 80"
+        "component_a < component_b and least_a <= reach_b and least_b <= reach_a"
     ).select("token", "component_a", "component_b")
     met = (
-        meetings.join(grouped.toDF("token", "a", "n", "component_a"), ["token", "component_a"])
-        .join(grouped.toDF("token", "b", "m", "component_b"), ["token", "component_b"])
-        .where(_sizes_fit(F.col("n"), F.col("m")))
-        .groupBy("a", "b", "n", "m").count()
-        .where(_may_link(F.col("count"), F.col("n"), F.col("m"))).drop("count")
+        meetings.join(grouped.toDF("token", "a", "n", "reach_a", "component_a"), ["token", "component_a"])
+        .join(grouped.toDF("token", "b", "m", "reach_b", "component_b"), ["token", "component_b"])
+        .where("n <= reach_b and m <= reach_a").where(_sizes_fit(F.col("n"), F.col("m")))
+        .select("a", "b", "n", "m").distinct()
     )
-    met = stored(met, "open-pairs")
+    met = stored(_may_link(met, entries), "open-pairs")
     if not met.isEmpty():
         links = stored(_linked(documents, sets, met).union(links), "all-links")
         groups = stored(components(links), "groups")

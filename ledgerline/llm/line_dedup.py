@@ -53,42 +53,49 @@ def _half_keys(line: Column, length: Column) -> Column:
     return F.when(here == shorter, F.array(*keys(here))).otherwise(F.array(*keys(here), *keys(shorter)))
 
 
+def _blocks(lines: DataFrame, full_length: Column, missing: int) -> DataFrame:
+    """Lines cut at a block of about the square root of ``full_length`` characters,
+    once for every block. ``missing`` is 1 where the line is seen as one of
+    ``full_length`` characters that lost one in that block."""
+    width = F.ceil(F.sqrt(full_length)).cast("int")
+    begin, size = F.col("block") * F.col("width"), F.col("width") - missing
+    return (
+        lines.withColumns({"full": full_length, "width": width})
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("full") - 1) / F.col("width")).cast("int"))))
+        .select(
+            "place",
+            F.lit(missing == 1).alias("is_whole"),
+            F.xxhash64(
+                "full", "block",
+                F.xxhash64(F.left("line", begin)),
+                F.xxhash64(F.substring("line", begin + size + 1, F.col("length") + 1)),
+            ).alias("rest"),
+            F.substring("line", begin + 1, size).alias("middle"),
+        )
+    )
+
+
 def _variants(lines: DataFrame) -> DataFrame:
     """Hashed deletion variants of lines (columns ``place``, ``line``, ``length``).
 
-    A variant is hashed as what stands before, in and after a block of about
-    the square root of the line's length, so long lines stay cheap. ``kind``
+    A variant is hashed as a block and the rest of the line, so long lines stay
+    cheap, and only blocks whose rest occurs in another line are varied. ``kind``
     tells how members of a key relate: 'replace' members miss the same
     character and are all one replacement apart; a 'whole' member equals what
     every 'shorter' member is after its deletion.
     """
-
-    def blocks(df: DataFrame, full_length: Column, whole: bool) -> DataFrame:
-        width = F.ceil(F.sqrt(full_length)).cast("int")
-        begin = F.col("block") * F.col("width")
-        size = F.col("width") - 1 if whole else F.col("width")
-        return (
-            df.withColumn("width", width)
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((full_length - 1) / width).cast("int"))))
-            .select(
-                "place", "block", begin.alias("begin"),
-                F.xxhash64(F.left("line", begin)).alias("before"),
-                F.xxhash64(F.substring("line", begin + size + 1, F.col("length") + 1)).alias("after"),
-                F.substring("line", begin + 1, size).alias("middle"),
-            )
-        )
-
-    whole = blocks(lines, F.col("length") + 1, True).select(
-        "place", F.lit("whole").alias("kind"), F.xxhash64("block", "before", "middle", "after").alias("key")
-    )
+    blocks = stored(_blocks(lines, F.col("length") + 1, 1).union(_blocks(lines, F.col("length"), 0)), "line-blocks")
+    shared = blocks.groupBy("rest").agg((F.min("place") != F.max("place")).alias("shared")).where("shared").select("rest")
+    blocks = blocks.join(shared, "rest")
+    whole = blocks.where("is_whole").select("place", F.lit("whole").alias("kind"), F.xxhash64("rest", "middle").alias("key"))
     cut = (
-        blocks(lines, F.col("length"), False)
+        blocks.where("not is_whole and middle <> ''")
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.char_length("middle"))))
         .withColumn("middle", F.concat(F.left("middle", F.col("at") - 1), F.substring("middle", F.col("at") + 1, F.char_length("middle"))))
     )
     keys = F.array(
-        F.struct(F.lit("shorter").alias("kind"), F.xxhash64("block", "before", "middle", "after").alias("key")),
-        F.struct(F.lit("replace").alias("kind"), F.xxhash64("block", "before", "middle", "after", "at").alias("key")),
+        F.struct(F.lit("shorter").alias("kind"), F.xxhash64("rest", "middle").alias("key")),
+        F.struct(F.lit("replace").alias("kind"), F.xxhash64("rest", "middle", "at").alias("key")),
     )
     return whole.union(cut.select("place", F.inline(keys)))
 

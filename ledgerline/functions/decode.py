@@ -64,32 +64,36 @@ def _string(name: str) -> Column:
     return F.col(f"_f_{name}").cast("string")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_raw: bool = True) -> DataFrame:
     """Decode topic records, keeping all of them, with a rejection ``reason``.
 
     Input columns: ``key``, ``value`` (binary), ``partition``, ``offset`` and
     ``timestamp``. Output: ``partition``, ``offset``, ``arrival_ts`` (the record
-    timestamp), ``key``, ``value``, the twelve typed fields and ``reason``
-    (null when the record is accepted). Purely per-row: no shuffle.
+    timestamp), ``key`` and ``value`` if ``keep_raw``, the twelve typed fields and
+    ``reason`` (null when the record is accepted). Purely per-row: no shuffle.
 
     The work is staged so each costly step runs once per record: parse the
     value; slice out each field's variant; render each field once as JSON
     text. The rules then only look at those short texts.
+
+    The value is parsed as the first element of an array whose second is the
+    value's length. Text after the object then breaks the array or moves that
+    second element, while the parser alone would ignore it.
     """
+    raw = ["key", "value"] if keep_raw else []
     parsed = messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival_ts"),
-        "key",
-        "value",
+        *raw,
         F.col("value").cast("string").alias("_text"),
-    ).withColumn("_v", F.expr("try_parse_json(_text)"))
+    ).withColumn("_v", F.expr("try_parse_json(concat('[', _text, ',', length(_text), ']'))"))
 
     sliced = parsed.select(
-        "partition", "offset", "arrival_ts", "key", "value", "_text",
-        F.col("_v").isNull().alias("_malformed"),
-        F.expr("map_keys(try_variant_get(_v, '$', 'map<string,variant>'))").alias("_names"),
-        *[F.expr(f"variant_get(_v, '$.{f}')").alias(f"_f_{f}") for f in MESSAGE_FIELDS],
+        "partition", "offset", "arrival_ts", *raw, "_text",
+        F.expr("not (try_variant_get(_v, '$[1]', 'int') <=> length(_text))").alias("_malformed"),
+        F.expr("map_keys(try_variant_get(_v, '$[0]', 'map<string,variant>'))").alias("_names"),
+        *[F.expr(f"variant_get(_v, '$[0].{f}')").alias(f"_f_{f}") for f in MESSAGE_FIELDS],
     )
     rendered = sliced.select(
         "*", *[F.to_json(F.col(f"_f_{f}")).alias(f"_j_{f}") for f in MESSAGE_FIELDS]
@@ -154,7 +158,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     def text_value(f: str) -> Column:
         k = kinds[f]
-        return F.when(k == '"', _string(f)).when(~absent(f), _json(f))
+        # Parsing drops a number's trailing zeros, which may tell two ids apart.
+        written = F.nullif(F.regexp_extract("_text", rf'"{f}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), F.lit(""))
+        return (
+            F.when(k == '"', _string(f))
+            .when(is_number(f), F.coalesce(written, _json(f)))
+            .when(~absent(f), _json(f))
+        )
 
     with_text = typed.select(
         "*",
@@ -172,10 +182,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     container = F.coalesce(*[F.when(kinds[f].isin("{", "["), F.lit(f)) for f in MESSAGE_FIELDS])
     reason = (
-        F.when(F.col("value").isNull(), F.lit("null value (tombstone)"))
+        F.when(F.col("_text").isNull(), F.lit("null value (tombstone)"))
         .when(F.col("_malformed"), F.lit("malformed JSON"))
         .when(F.col("_names").isNull(), F.lit("not a JSON object"))
-        .when(~F.col("_text").rlike(r"\}\s*$"), F.lit("text after the JSON object"))
         .when(F.size("_unknown") > 0, F.concat(F.lit("unknown field: "), F.array_join("_unknown", ", ")))
         .when(container.isNotNull(), F.concat(F.lit("object or array in field "), container))
         .when(absent("transactionId"), F.lit("missing transactionId"))
@@ -193,8 +202,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "arrival_ts",
-        "key",
-        "value",
+        *raw,
         *MESSAGE_FIELDS,
         reason.alias("reason"),
     )

@@ -25,27 +25,13 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, table_path(data_dir, "txn_messages"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy step at least one input split per core.
-
-    Parquet splits by row group, so a small topic file can arrive as one or
-    two splits and leave most cores idle while its JSON is parsed. Only then
-    are the raw records dealt round-robin over the session's parallelism; a
-    large input already has more splits than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded(spark: SparkSession, data_dir: str, keep_raw: bool = True) -> DataFrame:
     """Every topic record decoded, with its rejection reason."""
-    return decode_messages(spread(messages(spark, data_dir)))
+    return decode_messages(messages(spark, data_dir), keep_raw)
 
 
 def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_rows(decoded(spark, data_dir))
+    return accepted_rows(decoded(spark, data_dir, keep_raw=False))
 
 
 def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

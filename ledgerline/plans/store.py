@@ -4,8 +4,9 @@ messages in, rebuilding totals and publishing rows back to the topic."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.decode import ACCEPTED_TRANSACTIONS_SQL
@@ -109,23 +110,29 @@ def time_slice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_slice(stored_transactions(spark, data_dir), TIME_SLICE_START, TIME_SLICE_END)
 
 
-def merged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+# What the sales totals need of a transaction.
+TOTALS_COLUMNS = ("transaction_id", "product_category", "total_amount", "transaction_date")
+
+
+def merged_transactions(spark: SparkSession, data_dir: str, columns: Sequence[str] = RELATIONAL_COLUMNS) -> DataFrame:
     """Stored rows overlaid by the last-arrived accepted version of each id,
-    computed without writing.
+    computed without writing. Only ``columns`` are read and shuffled.
 
     Stored rows (no arrival order) and accepted records (ordered by arrival)
     go through one "last by order per id" aggregation: the topic is decoded
     once and both inputs are shuffled once, by ``transaction_id``.
     """
-    arriving = to_relational(accepted(spark, data_dir), keep=["arrival_ts", "partition", "offset"])
+    arriving = to_relational(accepted(spark, data_dir), keep=["arrival_ts", "partition", "offset"]).select(
+        "arrival_ts", "partition", "offset", *columns
+    )
     stored = stored_transactions(spark, data_dir).select(
         F.lit(None).cast("timestamp").alias("arrival_ts"),
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"),
-        *RELATIONAL_COLUMNS,
+        *columns,
     )
     merged = keep_last(stored.unionByName(arriving), ["transaction_id"], ARRIVAL_ORDER)
-    return merged.select(*RELATIONAL_COLUMNS)
+    return merged.select(*columns)
 
 
 def merge_transactions_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -141,7 +148,7 @@ def merge_transactions_table(spark: SparkSession, data_dir: str, target: str | N
 
 
 def _merged_for_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.stored_as_transactions(merged_transactions(spark, data_dir))
+    return totals.stored_as_transactions(merged_transactions(spark, data_dir, TOTALS_COLUMNS))
 
 
 def merged_sales_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +186,9 @@ def publish_transactions(spark: SparkSession, data_dir: str, target: str | None
     """
     out = encode_messages(from_relational(stored_transactions(spark, data_dir)))
     if servers:
-        write_topic(out, servers=servers)
+        sent = Observation("published messages")
+        write_topic(out.observe(sent, F.count(F.lit(1)).alias("delivered")), servers=servers)
+        log.info("published %d messages to %s", sent.get["delivered"], servers)
         return out
     target = target or work_folder(spark, "topic")
     write_topic(out, path=target)

@@ -26,22 +26,20 @@ and return the resulting table.
 from __future__ import annotations
 
 import logging
-import sys
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.functions.decode import accepted_rows, decode_messages, rejected_rows
 from ledgerline.functions.encode import document_fields, to_relational
 from ledgerline.operators import totals
 from ledgerline.operators.breakdowns import terms_breakdown
+from ledgerline.operators.running import running_total
 from ledgerline.plans.common import stored_transactions, table_path
+from ledgerline.sources.console import print_records
 from ledgerline.plans.documents import INDEX_SCHEMA, index_documents
 from ledgerline.schemas import (
     ARRIVAL_ORDER,
@@ -69,10 +67,6 @@ from ledgerline.sources.topic import read_topic_stream
 
 log = logging.getLogger(__name__)
 
-# Functions of this module that run in Python workers (the stateful running
-# total) travel by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Hidden columns that keep the arrival order of the row a keyed table holds.
 ORDER_FIELDS = [
     T.StructField("_arrival_ts", T.TimestampType()),
@@ -92,13 +86,14 @@ DECODED_SCHEMA = T.StructType(
 CATEGORY_TOTALS_SCHEMA = T.StructType(
     [T.StructField("category", T.StringType()), T.StructField("total_sales", T.DoubleType())]
 )
-RUNNING_SALES_SCHEMA = T.StructType(
+RUNNING_ROWS_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
+        T.StructField("arrival_ts", T.TimestampType()),
         T.StructField("transactionId", T.StringType()),
         T.StructField("productCategory", T.StringType()),
-        T.StructField("running_total", T.DoubleType()),
+        T.StructField("totalCost", T.DoubleType()),
     ]
 )
 CATEGORY_COUNTS_SCHEMA = T.StructType(
@@ -165,15 +160,13 @@ def _finish(query: StreamingQuery) -> None:
 
 # -- console ----------------------------------------------------------------
 
-def console_stream(spark: SparkSession, source: str, num_rows: int = 20,
-                   checkpoint: str | None = None) -> None:
-    """Print accepted records to the console as they arrive, at most
-    ``num_rows`` per micro-batch."""
+def console_stream(spark: SparkSession, source: str, checkpoint: str | None = None) -> int:
+    """Print every accepted record as it arrives; returns how many."""
+    printed = []
     stream = accepted_rows(decoded_stream(spark, source))
-    writer = stream.writeStream.format("console").option("numRows", str(num_rows)).option(
-        "truncate", "true"
-    )
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: printed.append(print_records(batch)))
     _finish(_run(writer, checkpoint or work_folder(spark, "console") + "/checkpoint"))
+    return sum(printed)
 
 
 # -- totals -----------------------------------------------------------------
@@ -343,56 +336,41 @@ def stream_sales_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.per_category.read()
 
 
-# -- running totals with state ------------------------------------------------
-
-def _running_totals_state(key, batches, state):
-    """Per category: sort this batch's records by arrival and continue the
-    running total kept in state."""
-    total = state.get[0] if state.exists else 0.0
-    frames = list(batches)
-    pdf = pd.concat(frames) if len(frames) > 1 else frames[0]
-    pdf = pdf.sort_values(["arrival_ts", "partition", "offset"], kind="mergesort")
-    running = pdf["totalCost"].astype("float64").cumsum() + total
-    state.update((float(running.iloc[-1]),))
-    yield pd.DataFrame(
-        {
-            "partition": pdf["partition"].astype("int32"),
-            "offset": pdf["offset"].astype("int64"),
-            "transactionId": pdf["transactionId"],
-            "productCategory": pdf["productCategory"],
-            "running_total": running.astype("float64"),
-        }
-    )
-
+# -- running totals -----------------------------------------------------------
 
-def running_sales_job(spark: SparkSession, source: str, output: BatchLog, checkpoint: str,
-                      available_now: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit each category's running total after every record (state: one
-    double per category). Records are ordered by arrival within a batch;
-    batches are expected to follow arrival order, as a topic's offsets do."""
-    rows = accepted_rows(decoded_stream(spark, source, max_files_per_trigger=max_files_per_trigger)).where(
+def running_rows_job(spark: SparkSession, source: str, rows: BatchLog, checkpoint: str,
+                     available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Gather what running totals need of every record, once per batch id."""
+    stream = accepted_rows(decoded_stream(spark, source, max_files_per_trigger=max_files_per_trigger)).where(
         F.col("productCategory").isNotNull()
-    ).select("partition", "offset", "arrival_ts", "transactionId", "productCategory", "totalCost")
-    emitted = rows.groupBy("productCategory").applyInPandasWithState(
-        _running_totals_state,
-        RUNNING_SALES_SCHEMA,
-        T.StructType([T.StructField("total", T.DoubleType())]),
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = emitted.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: output.write(batch, batch_id)
-    )
+    ).select(*RUNNING_ROWS_SCHEMA.names)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: rows.write(batch, batch_id))
     return _run(writer, checkpoint, available_now)
 
 
+def running_totals(rows: BatchLog, closed_before: str | None = None) -> DataFrame:
+    """Each category's running total after every gathered record, in arrival order.
+
+    A record that arrived earlier than others may be delivered in a later batch,
+    and a total once given out cannot be taken back. So totals are computed from
+    all gathered records: at the end of the topic, or, on an endless one, up to a
+    record time that the caller knows to be closed.
+    """
+    gathered = rows.read()
+    if closed_before is not None:
+        gathered = gathered.where(F.col("arrival_ts") < F.to_timestamp(F.lit(closed_before)))
+    return running_total(gathered, ["productCategory"], "totalCost").select(
+        "partition", "offset", "transactionId", "productCategory", "running_total"
+    )
+
+
 def stream_running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intermediate per-category running total over the stream."""
     root = work_folder(spark, "stream-running-sales")
-    out = BatchLog(spark, f"{root}/rows", RUNNING_SALES_SCHEMA)
-    _finish(running_sales_job(spark, _topic_source(data_dir), out, f"{root}/checkpoint"))
-    return out.read()
+    rows = BatchLog(spark, f"{root}/rows", RUNNING_ROWS_SCHEMA)
+    _finish(running_rows_job(spark, _topic_source(data_dir), rows, f"{root}/checkpoint"))
+    return running_totals(rows)
 
 
 # -- keyed tables over the stream ---------------------------------------------
@@ -521,7 +499,7 @@ def relational_job(
     checkpoint: str,
     servers: str | None = None,
     topic: str = TOPIC,
-    console_rows: int = 20,
+    print_accepted: bool = True,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, ...]:
@@ -546,8 +524,8 @@ def relational_job(
             target.quarantine.write(set_aside, batch_id)
             kept = accepted_rows(batch).where(F.col("productCategory").isNotNull()).persist()
             try:
-                if console_rows:
-                    kept.show(console_rows, truncate=True)
+                if print_accepted:
+                    print_records(kept)
                 target.transactions.upsert(to_relational(_with_order(kept), keep=ORDER_COLUMNS))
                 index_batch(index, kept)
                 target.sales.add_batch(kept, batch_id)
@@ -604,7 +582,7 @@ def document_job(
     index: KeyedTable,
     checkpoint: str,
     servers: str | None = None,
-    console_rows: int = 20,
+    print_accepted: bool = True,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append every accepted record to the collection (each batch once) and
@@ -614,8 +592,8 @@ def document_job(
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted = accepted_rows(batch).persist()
         try:
-            if console_rows:
-                accepted.show(console_rows, truncate=True)
+            if print_accepted:
+                print_records(accepted)
             collection.write(document_fields(accepted).select(*DOCUMENT_COLUMNS), batch_id)
             index_batch(index, accepted)
         finally:

@@ -66,6 +66,9 @@ ACCEPTED = [
     (_with(productQuantity=2.7), "productQuantity", 2),
     (_with(productQuantity=None), "productQuantity", 0),
     (_with(customerId=12), "customerId", "12"),
+    (_with(customerId=1).replace('"customerId": 1', '"customerId": 12.50'), "customerId", "12.50"),
+    (_with(customerId=1).replace('"customerId": 1', '"customerId": 1e2'), "customerId", "1e2"),
+    (_with(customerId=True), "customerId", "true"),
     (_with(customerId="øle"), "customerId", "øle"),
     (_with(productCategory="home "), "productCategory", "home "),
 ]
@@ -104,6 +107,11 @@ REJECTED = [
     "null",
     "[" + _with() + "]",
     _with() + " trailing",
+    _with() + _with(),
+    _with() + "," + _with(),
+    _with() + "}",
+    _with() + " junk}",
+    _with() + "]",
     None,
 ]
 

@@ -11,6 +11,7 @@ from compare import diff
 from ledgerline.functions.decode import accepted_rows, decode_messages
 from ledgerline.plans import documents, ingest, store
 from ledgerline.plans.common import accepted
+from ledgerline.sources.documents import find_documents, read_index_documents
 
 
 def test_encoded_documents_parse_back(spark, small):
@@ -64,3 +65,18 @@ def test_approximate_metrics_within_bounds(spark, data_root):
         for q, got in ((0.5, r["p50"]), (0.95, r["p95"])):
             k = next(i for i in range(n) if i + 1 >= q * n)
             assert abs(got - v[k]) <= 0.01 * abs(v[k])
+
+
+def test_only_whole_documents_are_read(spark):
+    # Made-up documents, most of them damaged.
+    good = '{"transactionId": "a", "totalCost": 1.5}'
+    texts = [good, good + " junk", good + good, good + "," + good, good + "}", "[1]", "null", "", None]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "_id string, _source string")
+    got = read_index_documents(rows).collect()
+    assert [(r["_id"], r["transactionId"], r["totalCost"]) for r in got] == [("0", "a", 1.5)]
+
+
+def test_documents_are_parsed_once(spark, small):
+    found = find_documents(documents.read_collection_documents(spark, small), productCategory="home", currency="GBP")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.lower().count("parsejson") == 1

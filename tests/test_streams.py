@@ -19,11 +19,11 @@ from ledgerline.streaming import jobs
 
 @pytest.fixture(scope="module")
 def topic(spark, small, tmp_path_factory):
-    """The small topic staged as several files, written one after another in
-    arrival order, as segments of a topic would be."""
+    """The small topic staged as several files, its records shuffled, so early
+    records come in late batches."""
     folder = str(tmp_path_factory.mktemp("topic"))
     ordered = messages(spark, small).withColumn(
-        "_n", F.row_number().over(Window.orderBy("timestamp", "partition", "offset"))
+        "_n", F.row_number().over(Window.orderBy(F.xxhash64("partition", "offset")))
     )
     total = ordered.count()
     step = 150
@@ -47,10 +47,16 @@ def test_category_totals_stream_equals_batch(spark, small, topic, scratch):
 
 
 def test_running_sales_stream_equals_batch(spark, small, topic, scratch):
-    out = BatchLog(spark, scratch + "/rows", jobs.RUNNING_SALES_SCHEMA)
-    q = jobs.running_sales_job(spark, topic, out, scratch + "/cp", max_files_per_trigger=1)
+    rows = BatchLog(spark, scratch + "/rows", jobs.RUNNING_ROWS_SCHEMA)
+    q = jobs.running_rows_job(spark, topic, rows, scratch + "/cp", max_files_per_trigger=1)
     q.awaitTermination()
-    assert not diff(_rows(out.read()), _rows(running.running_sales(accepted(spark, small))))
+    assert len(q.recentProgress) > 2
+    assert not rows.write(rows.read().limit(10), 1)  # batch 1 delivered again
+    expected = _rows(running.running_sales(accepted(spark, small)))
+    assert not diff(_rows(jobs.running_totals(rows)), expected)
+    closed = jobs.running_totals(rows, closed_before="2024-06-01 00:00:00")
+    assert 0 < closed.count() < len(expected)
+    assert set(_rows(closed.select("partition", "offset"))) < {r[:2] for r in expected}
 
 
 def test_relational_job_equals_batch(spark, small, topic, scratch):

@@ -43,7 +43,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does."""
-    found = []
+    found = [F.lit(None).cast("struct<n:int,rule:string,verdict:string>")]  # gives an empty set of rules a type
     for rule, verdict in rules.items():
         name, slash, rest = rule.partition("/")
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(slash + rest)

@@ -1,20 +1,23 @@
 """Keyed tables: relational-style upsert targets on Parquet, and JDBC upserts.
 
 Parquet has no upsert, and overwriting a folder while reading it is unsafe. A
-``KeyedTable`` therefore keeps immutable, committed folders::
+``KeyedTable`` therefore keeps immutable parts, dealt into buckets by a hash of
+the key, and a file per commit that lists the parts of every bucket::
 
-    <root>/base-<n>-<id>/     a full copy of the table
-    <root>/delta-<n>-<id>/    rows upserted at commit n
-    <root>/_commits/<n>       "base <folder>" or "delta <folder>"
+    <root>/<n>-<id>/_bucket=<b>/    rows that commit n wrote to bucket b
+    <root>/_commits/<n>             the whole table as of commit n
 
-An upsert writes only its own rows as a delta and then creates the next
-commit file (create-only, so two writers cannot both take a number). Reading
-folds the deltas after the latest base into it in one distributed
-aggregation: per key, the row with the greatest order wins, and among equal
-orders the later commit. Every ``compact_every`` deltas the folded table is
-written as a new base, so reads stay cheap and an upsert costs O(batch), not
-O(table). A crash before a commit leaves an unreferenced folder that readers
-ignore; a replayed batch upserts the same rows again with the same outcome.
+An upsert writes only its own rows and then creates the next commit file
+(create-only, so two writers cannot both take a number). A reader opens one
+commit file, however many came before. Buckets with one part are read as they
+are. The parts of the others are folded in one distributed aggregation: per key,
+the row with the greatest order wins, and among equal orders the later commit.
+
+Parts are merged in levels: once a bucket ends in ``fold_at`` parts of one level,
+these become one part of the next. So the parts of a bucket grow with the
+logarithm of its upserts, and no upsert rewrites the whole table. A crash before
+a commit leaves an unreferenced folder that readers ignore; a replayed batch
+upserts the same rows again with the same outcome.
 
 Rows may carry order columns (for example arrival time, partition, offset),
 so batches that arrive out of order still leave each key at its last version.
@@ -28,6 +31,7 @@ partition with a DB-API connection factory, in chunks with retries.
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 import uuid
@@ -41,7 +45,10 @@ from pyspark.sql import types as T
 from ledgerline.operators.latest import keep_last
 from ledgerline.sources import fs
 
-_SEQ = "_commit_seq"
+_COMMIT = "_commit"
+_BUCKET = "_bucket"
+# The level of rows a table starts with: merges of upserts do not reach it.
+_FIRST_ROWS = 99
 
 # The partition writer runs in Python workers; ship it by value so executors
 # need not have the package installed.
@@ -49,7 +56,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class KeyedTable:
-    """A Parquet table kept one row per key by committed upserts."""
+    """A Parquet table kept one row per key by committed upserts.
+
+    ``buckets`` is fixed when the table is created; give large tables enough of
+    them that one bucket suits a few tasks.
+    """
 
     def __init__(
         self,
@@ -58,70 +69,78 @@ class KeyedTable:
         schema: T.StructType,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        compact_every: int = 16,
+        buckets: int = 4,
+        fold_at: int = 8,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.order = list(order)
-        self.compact_every = compact_every
+        self.buckets = buckets
+        self.fold_at = fold_at
+        self._version = -1
 
     # -- commits ------------------------------------------------------------
-    def _commits(self) -> list[tuple[int, str, str]]:
-        names = fs.list_names(self.spark, f"{self.root}/_commits")
-        out = []
-        for n in sorted(int(x) for x in names if x.isdigit()):
-            kind, folder, *_tag = fs.read_text(self.spark, f"{self.root}/_commits/{n}").split()
-            out.append((n, kind, folder))
-        return out
-
-    def has_tag(self, tag: str) -> bool:
-        """Whether some commit was made with ``tag`` (for example a batch id)."""
-        names = fs.list_names(self.spark, f"{self.root}/_commits")
-        return any(
-            fs.read_text(self.spark, f"{self.root}/_commits/{n}").split()[2:] == [tag]
-            for n in names
-            if n.isdigit()
-        )
-
-    def current_version(self) -> int | None:
-        commits = self._commits()
-        return commits[-1][0] if commits else None
+    def _state(self) -> dict | None:
+        """The latest commit, looked for from the last one seen; None without one."""
+        if self._version < 0:
+            names = fs.list_names(self.spark, f"{self.root}/_commits")
+            self._version = max((int(n) for n in names if n.isdigit()), default=-1)
+        while fs.exists(self.spark, f"{self.root}/_commits/{self._version + 1}"):
+            self._version += 1
+        if self._version < 0:
+            return None
+        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{self._version}"))
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether an upsert was committed with this batch id or a later one."""
+        state = self._state()
+        return state is not None and state["last_batch"] >= batch_id
 
     def exists(self) -> bool:
-        return self.current_version() is not None
-
-    def _commit(self, df: DataFrame, kind: str, version: int, tag: str | None = None) -> None:
-        folder = f"{kind}-{version}-{uuid.uuid4().hex[:8]}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.root}/{folder}"
+        return self._state() is not None
+
+    def _write(self, rows: DataFrame, buckets: int) -> dict[str, str]:
+        """Write rows by bucket for the next commit; returns each bucket's new folder."""
+        folder = f"{self._version + 1}-{uuid.uuid4().hex[:8]}"
+        (
+            rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(buckets)))
+            .hint("rebalance", F.col(_BUCKET))
+            .write.partitionBy(_BUCKET).parquet(f"{self.root}/{folder}")
         )
-        text = f"{kind} {folder}" + (f" {tag}" if tag else "")
-        if not fs.write_text_new(self.spark, f"{self.root}/_commits/{version}", text):
-            raise RuntimeError(f"another writer committed version {version} of {self.root}")
+        names = fs.list_names(self.spark, f"{self.root}/{folder}")
+        return {n.partition("=")[2]: f"{folder}/{n}" for n in names if n.startswith(f"{_BUCKET}=")}
 
-    def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
+    def _commit(self, state: dict) -> None:
+        version = self._version + 1
+        if not fs.write_text_new(self.spark, f"{self.root}/_commits/{version}", json.dumps(state)):
+            raise RuntimeError(f"another writer committed version {version} of {self.root}")
+        self._version = version
 
     # -- reads --------------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The table as of the latest commit, one row per key."""
-        commits = self._commits()
-        if not commits:
+    def _scan(self, parts: list[list]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField(_COMMIT, T.LongType())])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for _, folder in parts])
+
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The table as of the latest commit, one row per key. With ``columns``,
+        only these, the keys and the order columns are scanned."""
+        state = self._state()
+        if state is None:
             raise FileNotFoundError(f"keyed table {self.root} has no committed version")
-        last_base = max(i for i, (_, kind, _f) in enumerate(commits) if kind == "base")
-        base_n, _, base_folder = commits[last_base]
-        deltas = commits[last_base + 1:]
-        base = self._load(base_folder)
-        if not deltas:
-            return base
-        parts = [base.withColumn(_SEQ, F.lit(base_n))]
-        parts += [self._load(folder).withColumn(_SEQ, F.lit(n)) for n, _, folder in deltas]
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        return keep_last(merged, self.keys, [*self.order, _SEQ]).drop(_SEQ)
+        columns = list(columns or self.schema.fieldNames())
+        single = [parts[0] for parts in state["parts"].values() if len(parts) == 1]
+        several = [part for parts in state["parts"].values() if len(parts) > 1 for part in parts]
+        found = []
+        if single:
+            found.append(self._scan(single).select(*columns))
+        if several:
+            needed = dict.fromkeys([*self.keys, *columns, *self.order, _COMMIT])
+            found.append(keep_last(self._scan(several).select(*needed), self.keys, [*self.order, _COMMIT]).select(*columns))
+        if not found:
+            return self.spark.createDataFrame([], self.schema).select(*columns)
+        return found[0] if len(found) == 1 else found[0].union(found[1])
 
     # -- writes -------------------------------------------------------------
     def create(self, initial: DataFrame | None = None, unique: bool = False) -> bool:
@@ -133,38 +152,47 @@ class KeyedTable:
         """
         if self.exists():
             return False
-        if initial is None:
-            initial = self.spark.createDataFrame([], self.schema)
-        rows = _conform(initial, self.schema)
-        if self.keys and not unique:
-            rows = keep_last(rows, self.keys, self.order or self.keys)
-        self._commit(rows, "base", 0)
+        made = {}
+        if initial is not None:
+            rows = _conform(initial, self.schema)
+            if not unique:
+                rows = keep_last(rows, self.keys, self.order or self.keys)
+            made = self._write(rows.withColumn(_COMMIT, F.lit(0).cast("long")), self.buckets)
+        parts = {bucket: [[_FIRST_ROWS, folder]] for bucket, folder in made.items()}
+        self._commit({"buckets": self.buckets, "last_batch": -1, "parts": parts})
         return True
 
-    def upsert(self, incoming: DataFrame, tag: str | None = None) -> int:
-        """Commit ``incoming`` as a delta (last row per key by order), with an
-        optional ``tag`` recorded in the same atomic commit, and compact when
-        enough deltas have piled up; returns the new version."""
-        commits = self._commits()
-        if not commits:
-            self.create()
-            commits = self._commits()
-        version = commits[-1][0] + 1
-        rows = _conform(incoming, self.schema)
-        if self.order:
-            rows = keep_last(rows, self.keys, self.order)
-        self._commit(rows, "delta", version, tag)
-        since_base = len(commits) - max(i for i, c in enumerate(commits) if c[1] == "base")
-        if since_base >= self.compact_every:
-            self.compact()
-        return version
-
-    def compact(self) -> int:
-        """Write the folded table as a new base."""
-        folded = self.read()
-        version = self.current_version() + 1
-        self._commit(folded, "base", version)
-        return version
+    def upsert(self, incoming: DataFrame, batch_id: int | None = None) -> None:
+        """Commit the last row per key of ``incoming``. A stream's ``batch_id`` is
+        recorded in the same atomic commit."""
+        self.create()
+        state = self._state()
+        rows = keep_last(_conform(incoming, self.schema), self.keys, self.order or self.keys)
+        made = self._write(rows.withColumn(_COMMIT, F.lit(self._version + 1).cast("long")), state["buckets"])
+        for bucket, folder in made.items():
+            state["parts"].setdefault(bucket, []).append([0, folder])
+        if batch_id is not None:
+            state["last_batch"] = max(state["last_batch"], batch_id)
+        self._commit(state)
+        while self._fold(state):
+            pass
+
+    def _fold(self, state: dict) -> bool:
+        """Merge the last parts of every bucket that ends in enough parts of one
+        level; False if none does."""
+        due = {}
+        for bucket, parts in state["parts"].items():
+            last = parts[-self.fold_at:]
+            if len(last) == self.fold_at and last[0][0] == last[-1][0]:
+                due[bucket] = last
+        if not due:
+            return False
+        rows = self._scan([part for parts in due.values() for part in parts])
+        made = self._write(keep_last(rows, self.keys, [*self.order, _COMMIT]), state["buckets"])
+        for bucket, parts in due.items():
+            state["parts"][bucket][-self.fold_at:] = [[parts[0][0] + 1, made[bucket]]]
+        self._commit(state)
+        return True
 
 
 class BatchLog:
@@ -180,28 +208,21 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _committed(self) -> dict[int, str]:
-        names = fs.list_names(self.spark, f"{self.root}/_commits")
-        return {
-            int(n): fs.read_text(self.spark, f"{self.root}/_commits/{n}").strip()
-            for n in names
-            if n.isdigit()
-        }
-
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Append ``df`` as batch ``batch_id`` unless it was committed already."""
-        if fs.exists(self.spark, f"{self.root}/_commits/{batch_id}"):
+        if fs.exists(self.spark, f"{self.root}/commits/{batch_id}"):
             return False
         folder = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         _conform(df, self.schema).write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        return fs.write_text_new(self.spark, f"{self.root}/_commits/{batch_id}", folder)
+        return fs.write_text_new(self.spark, f"{self.root}/commits/{batch_id}", folder)
 
     def read(self) -> DataFrame:
         """All committed batches."""
-        folders = [f"{self.root}/{f}" for _, f in sorted(self._committed().items())]
-        if not folders:
+        if not fs.exists(self.spark, f"{self.root}/commits"):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        # The commit files, one line each, are read by tasks, not one by one here.
+        names = self.spark.read.text(f"{self.root}/commits").collect()
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{r['value']}" for r in names])
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:

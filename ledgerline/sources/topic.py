@@ -8,6 +8,8 @@ new files as they land, like new offsets on a topic.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,40 +49,44 @@ def read_topic(
     )
 
 
-def read_topic_stream(
-    spark: SparkSession,
-    path: str | None = None,
-    topic: str = TOPIC,
-    servers: str | None = None,
-    starting_offsets: str = "earliest",
-    max_files_per_trigger: int | None = None,
-    max_offsets_per_trigger: int | None = None,
-    group_id_prefix: str | None = None,
-) -> DataFrame:
+@dataclass(frozen=True)
+class TopicStream:
+    """Where a stream reads the topic, and how much of it in one micro-batch.
+
+    ``options`` go to the Kafka source as they are (security, group id prefix).
+    The limits keep the first batch of a long topic as small as later ones.
+    """
+
+    path: str | None = None
+    servers: str | None = None
+    topic: str = TOPIC
+    starting_offsets: str = "earliest"
+    options: dict[str, str] = field(default_factory=dict)
+    files_per_batch: int = 1000
+    records_per_batch: int = 50_000_000
+
+
+def read_topic_stream(spark: SparkSession, source: TopicStream) -> DataFrame:
     """The topic as a streaming DataFrame with Kafka's record columns."""
-    if servers:
+    if source.servers:
         reader = (
             spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
+            .option("kafka.bootstrap.servers", source.servers)
+            .option("subscribe", source.topic)
+            .option("startingOffsets", source.starting_offsets)
+            .option("maxOffsetsPerTrigger", str(source.records_per_batch))
         )
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        if group_id_prefix:
-            reader = reader.option("groupIdPrefix", group_id_prefix)
-        return reader.load().select(*_KAFKA_COLUMNS)
-    if path is None:
+        return reader.options(**source.options).load().select(*_KAFKA_COLUMNS)
+    if source.path is None:
         raise ValueError("read_topic_stream needs a Kafka servers string or a path")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = source.path
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", str(source.files_per_batch))
     if fs.is_file(spark, path):
         # A stream source watches a folder: watch the file's folder for it.
         folder, _, name = path.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)
         path = folder
-    return reader.parquet(path).where(F.col("topic") == topic).select(*_KAFKA_COLUMNS)
+    return reader.parquet(path).where(F.col("topic") == source.topic).select(*_KAFKA_COLUMNS)
 
 
 def write_topic(
@@ -88,6 +94,7 @@ def write_topic(
     path: str | None = None,
     servers: str | None = None,
     topic: str = TOPIC,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Publish ``(key, value)`` messages to the topic.
 
@@ -101,6 +108,7 @@ def write_topic(
             out.write.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", topic)
+            .options(**(options or {}))
             .save()
         )
         return

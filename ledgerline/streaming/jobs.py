@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,6 @@ from ledgerline.schemas import (
     SALES_PER_DAY_SCHEMA,
     SALES_PER_MONTH_SCHEMA,
     TABLE_KEYS,
-    TOPIC,
     TRANSACTION_SCHEMA,
 )
 from ledgerline.session import prepare_session, work_folder
@@ -63,7 +63,7 @@ from ledgerline.sources.tables import (
     create_table_statement,
     upsert_statement,
 )
-from ledgerline.sources.topic import read_topic_stream
+from ledgerline.sources.topic import TopicStream, read_topic_stream
 
 log = logging.getLogger(__name__)
 
@@ -120,29 +120,14 @@ def _null_order(df: DataFrame) -> DataFrame:
 
 # -- sources ----------------------------------------------------------------
 
-def decoded_stream(
-    spark: SparkSession,
-    source: str | None = None,
-    servers: str | None = None,
-    topic: str = TOPIC,
-    max_files_per_trigger: int | None = None,
-    max_offsets_per_trigger: int | None = None,
-) -> DataFrame:
+def decoded_stream(spark: SparkSession, source: TopicStream) -> DataFrame:
     """The topic as a stream of decoded records with a rejection reason."""
     prepare_session(spark)
-    messages = read_topic_stream(
-        spark,
-        path=source,
-        topic=topic,
-        servers=servers,
-        max_files_per_trigger=max_files_per_trigger,
-        max_offsets_per_trigger=max_offsets_per_trigger,
-    )
-    return decode_messages(messages)
+    return decode_messages(read_topic_stream(spark, source))
 
 
-def _topic_source(data_dir: str) -> str:
-    return table_path(data_dir, "txn_messages")
+def _topic_source(data_dir: str) -> TopicStream:
+    return TopicStream(table_path(data_dir, "txn_messages"))
 
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -160,7 +145,7 @@ def _finish(query: StreamingQuery) -> None:
 
 # -- console ----------------------------------------------------------------
 
-def console_stream(spark: SparkSession, source: str, checkpoint: str | None = None) -> int:
+def console_stream(spark: SparkSession, source: TopicStream, checkpoint: str | None = None) -> int:
     """Print every accepted record as it arrives; returns how many."""
     printed = []
     stream = accepted_rows(decoded_stream(spark, source))
@@ -173,19 +158,16 @@ def console_stream(spark: SparkSession, source: str, checkpoint: str | None = No
 
 def totals_job(
     spark: SparkSession,
-    source: str,
+    source: TopicStream,
     target: KeyedTable,
     aggregate: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Streaming aggregation in update mode; each batch's changed keys are
     upserted with their absolute totals."""
     target.create()
-    changed = aggregate(accepted_rows(
-        decoded_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    ))
+    changed = aggregate(accepted_rows(decoded_stream(spark, source)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target.upsert(batch)
@@ -196,7 +178,7 @@ def totals_job(
 
 def _stream_totals(spark, data_dir, name, schema, keys, aggregate) -> DataFrame:
     root = work_folder(spark, name)
-    table = KeyedTable(spark, f"{root}/table", schema, keys)
+    table = KeyedTable(spark, f"{root}/table", schema, keys, buckets=1)
     _finish(totals_job(spark, _topic_source(data_dir), table, aggregate, f"{root}/checkpoint"))
     return table.read()
 
@@ -236,13 +218,13 @@ class SalesTables:
 
     def __init__(self, spark: SparkSession, root: str):
         self.daily = KeyedTable(spark, f"{root}/daily_category_sales", DAILY_SCHEMA,
-                                ["transaction_date", "category"])
+                                ["transaction_date", "category"], buckets=1)
         self.per_category = KeyedTable(spark, f"{root}/sales_per_category",
-                                       SALES_PER_CATEGORY_SCHEMA, TABLE_KEYS["sales_per_category"])
+                                       SALES_PER_CATEGORY_SCHEMA, TABLE_KEYS["sales_per_category"], buckets=1)
         self.per_day = KeyedTable(spark, f"{root}/sales_per_day", SALES_PER_DAY_SCHEMA,
-                                  TABLE_KEYS["sales_per_day"])
+                                  TABLE_KEYS["sales_per_day"], buckets=1)
         self.per_month = KeyedTable(spark, f"{root}/sales_per_month", SALES_PER_MONTH_SCHEMA,
-                                    TABLE_KEYS["sales_per_month"])
+                                    TABLE_KEYS["sales_per_month"], buckets=1)
 
     def create(self) -> None:
         for t in (self.daily, self.per_category, self.per_day, self.per_month):
@@ -258,16 +240,15 @@ class SalesTables:
         """
         sums = totals.daily_category_sales(kept).persist()
         try:
-            tag = f"batch-{batch_id}"
             keys = ["transaction_date", "category"]
-            if not self.daily.has_tag(tag):
+            if not self.daily.has_batch(batch_id):
                 stored = self.daily.read().join(sums.select(*keys), keys).withColumnRenamed(
                     "total_sales", "_stored"
                 )
                 added = sums.join(stored, keys, "left").select(
                     *keys, (F.col("total_sales") + F.coalesce(F.col("_stored"), F.lit(0.0))).alias("total_sales")
                 )
-                self.daily.upsert(added, tag=tag)
+                self.daily.upsert(added, batch_id)
             self.apply(sums, store_daily=False)
         finally:
             sums.unpersist()
@@ -338,11 +319,10 @@ def stream_sales_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- running totals -----------------------------------------------------------
 
-def running_rows_job(spark: SparkSession, source: str, rows: BatchLog, checkpoint: str,
-                     available_now: bool = True,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+def running_rows_job(spark: SparkSession, source: TopicStream, rows: BatchLog, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
     """Gather what running totals need of every record, once per batch id."""
-    stream = accepted_rows(decoded_stream(spark, source, max_files_per_trigger=max_files_per_trigger)).where(
+    stream = accepted_rows(decoded_stream(spark, source)).where(
         F.col("productCategory").isNotNull()
     ).select(*RUNNING_ROWS_SCHEMA.names)
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: rows.write(batch, batch_id))
@@ -411,7 +391,7 @@ def index_batch(table: KeyedTable, accepted: DataFrame) -> None:
 
 
 def read_index(table: KeyedTable) -> DataFrame:
-    return table.read().select(*[f.name for f in INDEX_SCHEMA.fields])
+    return table.read(INDEX_SCHEMA.fieldNames())
 
 
 def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,20 +468,17 @@ class RelationalTarget:
         return ddl
 
     def read_transactions(self) -> DataFrame:
-        return self.transactions.read().select(*RELATIONAL_COLUMNS)
+        return self.transactions.read(RELATIONAL_COLUMNS)
 
 
 def relational_job(
     spark: SparkSession,
-    source: str | None,
+    source: TopicStream,
     target: RelationalTarget,
     index: KeyedTable,
     checkpoint: str,
-    servers: str | None = None,
-    topic: str = TOPIC,
     print_accepted: bool = True,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, ...]:
     """The relational job as one query over the topic, so each record is read
     and decoded once.
@@ -535,12 +512,12 @@ def relational_job(
             batch.unpersist()
 
     target.sales.create()
-    stream = decoded_stream(spark, source, servers, topic, max_files_per_trigger=max_files_per_trigger)
+    stream = decoded_stream(spark, source)
     return (_run(stream.writeStream.foreachBatch(write), f"{checkpoint}/rows", available_now),)
 
 
 def run_relational(spark: SparkSession, data_dir: str, root: str, dialect: str = "postgres",
-                   source: str | None = None, max_files_per_trigger: int | None = None) -> RelationalTarget:
+                   source: TopicStream | None = None) -> RelationalTarget:
     """Create the targets once (transactions from the stored table, the index
     from the search index) and run the relational job to the end of the topic."""
     target = RelationalTarget(spark, f"{root}/target", dialect)
@@ -548,7 +525,6 @@ def run_relational(spark: SparkSession, data_dir: str, root: str, dialect: str =
     index = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
     queries = relational_job(
         spark, source or _topic_source(data_dir), target, index, f"{root}/checkpoint",
-        max_files_per_trigger=max_files_per_trigger,
     )
     for q in queries:
         _finish(q)
@@ -577,17 +553,16 @@ COLLECTION_SCHEMA = DOCUMENT_SCHEMA
 
 def document_job(
     spark: SparkSession,
-    source: str | None,
+    source: TopicStream,
     collection: BatchLog,
     index: KeyedTable,
     checkpoint: str,
-    servers: str | None = None,
     print_accepted: bool = True,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append every accepted record to the collection (each batch once) and
     index it by id; no totals."""
-    stream = decoded_stream(spark, source, servers)
+    stream = decoded_stream(spark, source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted = accepted_rows(batch).persist()
@@ -615,20 +590,19 @@ def document_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_dashboard_job(
     spark: SparkSession,
-    source: str | None,
+    source: TopicStream,
     index: KeyedTable,
     counts: KeyedTable,
     checkpoint: str,
     every: str = DASHBOARD_REFRESH,
-    servers: str | None = None,
 ) -> StreamingQuery:
     """Each cycle: write the cycle's accepted records to the index (last
     arrival wins), then count documents per category over the whole index."""
-    stream = accepted_rows(decoded_stream(spark, source, servers))
+    stream = accepted_rows(decoded_stream(spark, source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         index_batch(index, batch)
-        fresh = terms_breakdown(read_index(index), "productCategory")
+        fresh = terms_breakdown(index.read(["productCategory"]), "productCategory")
         previous = counts.read().select("productCategory").join(fresh, "productCategory", "left_anti")
         # Categories that vanished from the index drop to zero.
         counts.upsert(fresh.unionByName(previous.withColumn("doc_count", F.lit(0).cast("long"))))
@@ -642,7 +616,7 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str, every: str = DASH
     stops once everything on the topic is processed and returns the counts."""
     root = work_folder(spark, "live-dashboard")
     index = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
-    counts = KeyedTable(spark, f"{root}/counts", CATEGORY_COUNTS_SCHEMA, ["productCategory"])
+    counts = KeyedTable(spark, f"{root}/counts", CATEGORY_COUNTS_SCHEMA, ["productCategory"], buckets=1)
     counts.create()
     query = live_dashboard_job(spark, _topic_source(data_dir), index, counts, f"{root}/checkpoint", every)
     try:
@@ -677,13 +651,12 @@ def retrying(write: Callable[[DataFrame, int], None], retries: int = 3) -> Calla
 
 def buffered_upsert_job(
     spark: SparkSession,
-    source: str | None,
+    source: TopicStream,
     table: KeyedTable,
     checkpoint: str,
     max_rows: int = 1000,
     interval: str = "200 milliseconds",
     retries: int = 3,
-    servers: str | None = None,
     before_flush: Callable[[int], None] | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
@@ -691,11 +664,7 @@ def buffered_upsert_job(
     ``max_rows`` rows (one per micro-batch: ``maxOffsetsPerTrigger`` on Kafka,
     one file of at most that many rows per trigger on the file stand-in) or
     every ``interval``, each flush retried up to ``retries`` times."""
-    stream = accepted_rows(decoded_stream(
-        spark, source, servers,
-        max_files_per_trigger=None if servers else 1,
-        max_offsets_per_trigger=max_rows if servers else None,
-    ))
+    stream = accepted_rows(decoded_stream(spark, replace(source, files_per_batch=1, records_per_batch=max_rows)))
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         if before_flush is not None:
@@ -717,7 +686,7 @@ def transactions_table(spark: SparkSession, root: str, initial: DataFrame | None
     return table
 
 
-def retrying_table_writes(spark: SparkSession, data_dir: str, source: str | None = None,
+def retrying_table_writes(spark: SparkSession, data_dir: str, source: TopicStream | None = None,
                           before_flush: Callable[[int], None] | None = None) -> DataFrame:
     """Buffered, retried upserts of the stream into a copy of the stored
     table; returns the table once the topic is drained."""
@@ -733,5 +702,5 @@ def retrying_table_writes(spark: SparkSession, data_dir: str, source: str | None
         query.stop()
     if query.exception():
         raise query.exception()
-    return table.read().select(*RELATIONAL_COLUMNS)
+    return table.read(RELATIONAL_COLUMNS)
 

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from ledgerline.operators import running, totals
-from ledgerline.plans import ingest, sales
+from ledgerline.functions.encode import document_fields
+from ledgerline.operators.breakdowns import terms_breakdown
+from ledgerline.plans import documents, ingest, sales
 from ledgerline.plans.common import accepted, messages
 from ledgerline.sources.tables import BatchLog, KeyedTable
+from ledgerline.sources.topic import TopicStream
 from ledgerline.streaming import jobs
 
 
@@ -31,7 +34,7 @@ def topic(spark, small, tmp_path_factory):
         chunk = ordered.where((F.col("_n") > start) & (F.col("_n") <= start + step)).drop("_n")
         chunk.coalesce(1).write.mode("append").parquet(folder)
     assert len([n for n in os.listdir(folder) if n.endswith(".parquet")]) > 2
-    return folder
+    return TopicStream(folder, files_per_batch=1)
 
 
 def _rows(df):
@@ -40,7 +43,7 @@ def _rows(df):
 
 def test_category_totals_stream_equals_batch(spark, small, topic, scratch):
     table = KeyedTable(spark, scratch + "/t", jobs.CATEGORY_TOTALS_SCHEMA, ["category"])
-    q = jobs.totals_job(spark, topic, table, totals.category_totals, scratch + "/cp", max_files_per_trigger=1)
+    q = jobs.totals_job(spark, topic, table, totals.category_totals, scratch + "/cp")
     q.awaitTermination()
     assert len(q.recentProgress) > 2
     assert not diff(_rows(table.read()), _rows(sales.category_totals(spark, small)))
@@ -48,7 +51,7 @@ def test_category_totals_stream_equals_batch(spark, small, topic, scratch):
 
 def test_running_sales_stream_equals_batch(spark, small, topic, scratch):
     rows = BatchLog(spark, scratch + "/rows", jobs.RUNNING_ROWS_SCHEMA)
-    q = jobs.running_rows_job(spark, topic, rows, scratch + "/cp", max_files_per_trigger=1)
+    q = jobs.running_rows_job(spark, topic, rows, scratch + "/cp")
     q.awaitTermination()
     assert len(q.recentProgress) > 2
     assert not rows.write(rows.read().limit(10), 1)  # batch 1 delivered again
@@ -60,7 +63,7 @@ def test_running_sales_stream_equals_batch(spark, small, topic, scratch):
 
 
 def test_relational_job_equals_batch(spark, small, topic, scratch):
-    target = jobs.run_relational(spark, small, scratch, source=topic, max_files_per_trigger=1)
+    target = jobs.run_relational(spark, small, scratch, source=topic)
     kept = accepted(spark, small).where(F.col("productCategory").isNotNull())
     assert not diff(_rows(target.sales.per_category.read()), _rows(totals.sales_per_category(kept)))
     assert not diff(_rows(target.sales.per_day.read()), _rows(totals.sales_per_day(kept)))
@@ -72,7 +75,7 @@ def test_relational_job_equals_batch(spark, small, topic, scratch):
         latest.select("transactionId")
     ).distinct().count()
     # Running it again over the same checkpoint changes nothing.
-    again = jobs.run_relational(spark, small, scratch, source=topic, max_files_per_trigger=1)
+    again = jobs.run_relational(spark, small, scratch, source=topic)
     assert not diff(_rows(again.read_transactions()), _rows(got))
 
 
@@ -86,3 +89,32 @@ def test_daily_sums_add_each_batch_once(spark, small, scratch):
     tables.add_batch(second, 1)  # delivered again after a restart
     assert not diff(_rows(tables.per_day.read()), _rows(totals.sales_per_day(kept)))
     assert not diff(_rows(tables.per_category.read()), _rows(totals.sales_per_category(kept)))
+
+
+def _collection(spark, data_dir):
+    return document_fields(accepted(spark, data_dir)).select(*jobs.DOCUMENT_COLUMNS)
+
+
+def _dashboard(spark, data_dir):
+    return terms_breakdown(documents.index_latest_documents(spark, data_dir), "productCategory")
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (jobs.stream_daily_totals, sales.sales_per_day),
+        (jobs.stream_monthly_totals, sales.sales_per_month),
+        (jobs.stream_sales_per_category, sales.sales_per_category),
+        (jobs.stream_latest_transactions, ingest.latest_transactions),
+        (jobs.stream_index_documents, documents.index_latest_documents),
+        (jobs.stream_quarantine, ingest.quarantine_ingest),
+        (jobs.document_sales_stream, _collection),
+        (lambda spark, data_dir: jobs.live_dashboard_refresh(spark, data_dir, every="0 seconds"), _dashboard),
+    ],
+    ids=["daily", "monthly", "per-category", "latest", "index", "quarantine", "documents", "dashboard"],
+)
+def test_stream_of_shuffled_files_equals_batch(spark, small, topic, monkeypatch, stream, batch):
+    monkeypatch.setattr(jobs, "_topic_source", lambda data_dir: topic)
+    got, expected = stream(spark, small), batch(spark, small)
+    assert set(got.columns) == set(expected.columns)
+    assert not diff(_rows(got), _rows(expected.select(*got.columns)))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
+from ledgerline.sources import fs
 from ledgerline.sources.tables import (
     BatchLog,
     KeyedTable,
@@ -39,15 +40,14 @@ def _as_dict(df):
 
 
 def test_last_arrival_wins_across_out_of_order_batches(spark, scratch):
-    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"], ["ts", "p", "o"], compact_every=3)
+    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"], ["ts", "p", "o"], fold_at=2)
     table.create(_rows(spark, [("a", 1.0, None, None, None), ("b", 2.0, None, None, None)]))
     table.upsert(_rows(spark, [("a", 10.0, _t(5), 0, 5), ("a", 11.0, _t(6), 0, 6)]))
     # An older version of "a" arrives in a later batch: it must not win.
     table.upsert(_rows(spark, [("a", 9.0, _t(4), 0, 4), ("c", 3.0, _t(1), 1, 1)]))
     assert _as_dict(table.read()) == {"a": 11.0, "b": 2.0, "c": 3.0}
-    # Replaying a batch changes nothing; compaction keeps the same content.
+    # Replaying a batch changes nothing, nor does merging its parts.
     table.upsert(_rows(spark, [("a", 9.0, _t(4), 0, 4), ("c", 3.0, _t(1), 1, 1)]))
-    table.compact()
     assert _as_dict(table.read()) == {"a": 11.0, "b": 2.0, "c": 3.0}
     assert table.read().count() == 3
 
@@ -60,6 +60,34 @@ def test_unordered_upsert_replaces_by_key(spark, scratch):
     assert _as_dict(table.read()) == {"a": 5.0}
 
 
+def test_upsert_leaves_other_buckets_alone(spark, scratch):
+    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"], buckets=8, fold_at=3)
+    table.create(_rows(spark, [(f"k{i}", 0.0, None, None, None) for i in range(100)]))
+    before = table._state()["parts"]
+    for n in range(1, 11):
+        table.upsert(_rows(spark, [("k1", float(n), None, None, None)]), batch_id=n)
+    after = table._state()["parts"]
+    changed = [b for b in before if before[b] != after[b]]
+    assert len(before) == 8 and len(changed) == 1
+    # Ten upserts: one part of nine, one of one, and the first rows, never rewritten.
+    assert [level for level, _ in after[changed[0]]] == [99, 2, 0]
+    assert after[changed[0]][0] == before[changed[0]][0]
+    assert table.has_batch(10) and not table.has_batch(11)
+    expected = {f"k{i}": 10.0 if i == 1 else 0.0 for i in range(100)}
+    assert _as_dict(KeyedTable(spark, scratch + "/t", SCHEMA, ["id"]).read(["id", "v"])) == expected
+
+
+def test_readers_open_one_commit_file(spark, scratch, monkeypatch):
+    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"], buckets=1)
+    for n in range(12):
+        table.upsert(_rows(spark, [("a", float(n), None, None, None)]))
+    opened = []
+    read_text = fs.read_text
+    monkeypatch.setattr(fs, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+    assert _as_dict(KeyedTable(spark, scratch + "/t", SCHEMA, ["id"]).read()) == {"a": 11.0}
+    assert len(opened) == 1
+
+
 def test_create_runs_once(spark, scratch):
     table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"])
     assert table.create(_rows(spark, [("a", 1.0, None, None, None)]))

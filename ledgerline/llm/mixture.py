@@ -180,6 +180,10 @@ def mix(
     best = tried.groupBy("source_key").agg(
         F.min_by(F.struct("phase", (F.col("wanted") - F.col("taken")).alias("gap")), F.struct(F.abs(F.col("taken") - F.col("wanted")), "phase")).alias("cut")
     ).select("source_key", "cut.*")
+    # Tables with a row per source are stored before documents are joined to them:
+    # by its known size Spark then sends the table to every task, or splits a large
+    # source, which it cannot do while the same stage still aggregates by source.
+    best = stored(best.coalesce(1), "source-cuts")
     chosen = F.floor(F.col("phase") * UNIT / PHASES)
     rounded = stored(line.join(best, "source_key").withColumn("copies", copies(chosen)), "rounded-rates")
     # One document more or less closes most of the gap that rounding leaves.
@@ -189,6 +193,7 @@ def mix(
     closing = rounded.where(open_to_change & (left < F.abs(gap))).groupBy("source_key").agg(
         F.min_by("doc_id", F.struct(left, "doc_id")).alias("closing")
     )
+    closing = stored(closing.coalesce(1), "closing-documents")
     final = F.col("copies") + F.when(F.col("doc_id") == F.col("closing"), F.signum(gap).cast("long")).otherwise(0)
     return rounded.join(closing, "source_key", "left").withColumn("copies", final).select(
         "doc_id", "size", "source_size", "target", (size * F.col("copies")).alias("taken"), "copies"

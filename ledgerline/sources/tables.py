@@ -24,8 +24,8 @@ so batches that arrive out of order still leave each key at its last version.
 Rows without order values (such as the rows a table starts with) lose to any
 ordered row.
 
-For databases, ``upsert_statement`` builds the PostgreSQL (``ON CONFLICT``) or
-MySQL (``ON DUPLICATE KEY UPDATE``) statement and ``upsert_jdbc`` runs it per
+A ``DatabaseTable`` takes the same upserts in PostgreSQL (``ON CONFLICT``) or
+MySQL (``ON DUPLICATE KEY UPDATE``): ``upsert_jdbc`` runs the statement per
 partition with a DB-API connection factory, in chunks with retries.
 """
 
@@ -283,18 +283,26 @@ def create_table_statement(
 
 
 def upsert_statement(
-    table: str, columns: Sequence[str], keys: Sequence[str], dialect: str = "postgres"
+    table: str, columns: Sequence[str], keys: Sequence[str], dialect: str = "postgres", version: str | None = None
 ) -> str:
-    """Parameterised insert-or-replace of all non-key columns."""
+    """Parameterised insert-or-replace of all non-key columns. With a ``version``
+    column a stored row gives way only to an equal or greater version; one
+    without a version gives way to any."""
     columns = list(columns)
     marks = ", ".join(["%s"] * len(columns))
     head = f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({marks})"
     others = [c for c in columns if c not in keys]
     if dialect == "mysql":
-        sets = ", ".join(f"{c} = VALUES({c})" for c in others)
+        new = "VALUES({0})"
+        if version:
+            # Assignments run from left to right, so the version changes last.
+            others = [c for c in others if c != version] + [version]
+            new = f"IF({version} IS NULL OR {version} <= VALUES({version}), VALUES({{0}}), {{0}})"
+        sets = ", ".join(f"{c} = {new.format(c)}" for c in others)
         return f"{head} ON DUPLICATE KEY UPDATE {sets}"
     sets = ", ".join(f"{c} = EXCLUDED.{c}" for c in others)
-    return f"{head} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {sets}"
+    newer = f" WHERE {table}.{version} IS NULL OR {table}.{version} <= EXCLUDED.{version}" if version else ""
+    return f"{head} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {sets}{newer}"
 
 
 def write_partition_in_flushes(
@@ -366,6 +374,7 @@ def upsert_jdbc(
     retries: int = 3,
     order: Sequence[str] = (),
     partitions: int | None = None,
+    version: str | None = None,
 ) -> None:
     """Upsert ``df`` into a database table from the executors.
 
@@ -377,7 +386,7 @@ def upsert_jdbc(
     rows = keep_last(df, keys, order) if order else df
     rows = rows.select(*columns)
     rows = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
-    statement = upsert_statement(table, columns, keys, dialect)
+    statement = upsert_statement(table, columns, keys, dialect, version)
 
     def run(it):
         write_partition_in_flushes(
@@ -385,3 +394,65 @@ def upsert_jdbc(
         )
 
     rows.foreachPartition(run)
+
+
+class DatabaseTable:
+    """A database table that takes the upserts of a ``KeyedTable``.
+
+    ``connect`` opens a DB-API connection with ``%s`` parameters; it runs on the
+    executors, and once on the driver to create the table. With ``order`` columns
+    the table holds each row's arrival in a ``version`` column, so a batch that
+    comes late cannot replace a newer row. ``writers`` bounds the connections.
+    """
+
+    def __init__(
+        self,
+        connect: Callable[[], object],
+        name: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        dialect: str = "postgres",
+        order: Sequence[str] = (),
+        writers: int = 8,
+    ):
+        self.connect = connect
+        self.name = name
+        self.schema = schema
+        self.keys = list(keys)
+        self.dialect = dialect
+        self.order = list(order)
+        self.writers = writers
+
+    def create(self, initial: DataFrame | None = None, unique: bool = False) -> None:
+        """Create the table if it is missing, and add the ``initial`` rows."""
+        fields = [f for f in self.schema.fields if f.name not in self.order]
+        if self.order:
+            fields.append(T.StructField("version", T.StringType()))
+        conn = self.connect()
+        try:
+            conn.cursor().execute(create_table_statement(self.name, T.StructType(fields), self.keys, self.dialect))
+            conn.commit()
+        finally:
+            conn.close()
+        if initial is not None:
+            self.upsert(initial)
+
+    def upsert(self, incoming: DataFrame) -> None:
+        """Write the last row per key of ``incoming``."""
+        rows = keep_last(_conform(incoming, self.schema), self.keys, self.order or self.keys)
+        if self.order:
+            # Fixed width, so that text sorts as the arrival order does.
+            time, *places = self.order
+            parts = [F.unix_micros(time), *[F.col(c).cast("long") for c in places]]
+            version = F.format_string("-".join(["%020d"] * len(parts)), *parts)
+            rows = rows.withColumn("version", F.when(F.col(time).isNotNull(), version)).drop(*self.order)
+        # Times go as text in the session's time zone, not in that of each worker.
+        text = {
+            f.name: F.date_format(f.name, "yyyy-MM-dd HH:mm:ss.SSS") if f.dataType == T.TimestampType() else F.col(f.name).cast("string")
+            for f in rows.schema.fields
+            if f.dataType in (T.TimestampType(), T.DateType())
+        }
+        upsert_jdbc(
+            rows.withColumns(text) if text else rows, self.connect, self.name, self.keys, self.dialect,
+            partitions=self.writers, version="version" if self.order else None,
+        )

@@ -26,7 +26,7 @@ and return the resulting table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +59,7 @@ from ledgerline.schemas import (
 from ledgerline.session import prepare_session, work_folder
 from ledgerline.sources.tables import (
     BatchLog,
+    DatabaseTable,
     KeyedTable,
     create_table_statement,
     upsert_statement,
@@ -214,17 +215,21 @@ DAILY_SCHEMA = SALES_PER_CATEGORY_SCHEMA
 
 class SalesTables:
     """The three totals tables plus the daily (date, category) sums they are
-    derived from, all keyed Parquet tables under one root."""
+    derived from. The sums are a keyed Parquet table under ``root``, and so are
+    the totals unless ``database_table`` makes them from a name and a schema."""
+
+    def __init__(self, spark: SparkSession, root: str,
+                 database_table: Callable[[str, T.StructType], DatabaseTable] | None = None):
+        def table(name: str, schema: T.StructType) -> KeyedTable | DatabaseTable:
+            if database_table is not None:
+                return database_table(name, schema)
+            return KeyedTable(spark, f"{root}/{name}", schema, TABLE_KEYS[name], buckets=1)
 
-    def __init__(self, spark: SparkSession, root: str):
         self.daily = KeyedTable(spark, f"{root}/daily_category_sales", DAILY_SCHEMA,
                                 ["transaction_date", "category"], buckets=1)
-        self.per_category = KeyedTable(spark, f"{root}/sales_per_category",
-                                       SALES_PER_CATEGORY_SCHEMA, TABLE_KEYS["sales_per_category"], buckets=1)
-        self.per_day = KeyedTable(spark, f"{root}/sales_per_day", SALES_PER_DAY_SCHEMA,
-                                  TABLE_KEYS["sales_per_day"], buckets=1)
-        self.per_month = KeyedTable(spark, f"{root}/sales_per_month", SALES_PER_MONTH_SCHEMA,
-                                    TABLE_KEYS["sales_per_month"], buckets=1)
+        self.per_category = table("sales_per_category", SALES_PER_CATEGORY_SCHEMA)
+        self.per_day = table("sales_per_day", SALES_PER_DAY_SCHEMA)
+        self.per_month = table("sales_per_month", SALES_PER_MONTH_SCHEMA)
 
     def create(self) -> None:
         for t in (self.daily, self.per_category, self.per_day, self.per_month):
@@ -429,22 +434,35 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the relational job ---------------------------------------------------------
 
 class RelationalTarget:
-    """Where the relational job writes: the four tables, the index and the
-    quarantine, as keyed Parquet tables under ``root``."""
+    """Where the relational job writes: the four tables and the quarantine.
+
+    With ``connect``, which opens a DB-API connection, the four tables are in a
+    database of the given dialect; otherwise they are keyed Parquet tables. The
+    quarantine and the daily sums behind the totals are always under ``root``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, dialect: str = "postgres"):
+    def __init__(self, spark: SparkSession, root: str, dialect: str = "postgres",
+                 connect: Callable[[], object] | None = None):
         self.spark = spark
         self.dialect = dialect
-        self.transactions = KeyedTable(
-            spark, f"{root}/transactions", TRANSACTIONS_TABLE_SCHEMA, TABLE_KEYS["transactions"],
-            ORDER_COLUMNS,
-        )
-        self.sales = SalesTables(spark, f"{root}/totals")
+
+        def database_table(name: str, schema: T.StructType, order: Sequence[str] = ()) -> DatabaseTable:
+            return DatabaseTable(connect, name, schema, TABLE_KEYS[name], dialect, order)
+
+        if connect is None:
+            self.transactions = KeyedTable(
+                spark, f"{root}/transactions", TRANSACTIONS_TABLE_SCHEMA, TABLE_KEYS["transactions"],
+                ORDER_COLUMNS,
+            )
+            self.sales = SalesTables(spark, f"{root}/totals")
+        else:
+            self.transactions = database_table("transactions", TRANSACTIONS_TABLE_SCHEMA, ORDER_COLUMNS)
+            self.sales = SalesTables(spark, f"{root}/totals", database_table)
         self.quarantine = BatchLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def ensure_tables(self, initial_rows: DataFrame | None = None) -> list[str]:
-        """Create the four tables once, before any write; returns the DDL a
-        database target would run (timestamps keep milliseconds)."""
+        """Create the four tables once, before any write; returns their database
+        DDL without the version column (timestamps keep milliseconds)."""
         if initial_rows is not None:
             self.transactions.create(_null_order(initial_rows), unique=True)
         else:
@@ -517,10 +535,11 @@ def relational_job(
 
 
 def run_relational(spark: SparkSession, data_dir: str, root: str, dialect: str = "postgres",
-                   source: TopicStream | None = None) -> RelationalTarget:
+                   source: TopicStream | None = None,
+                   connect: Callable[[], object] | None = None) -> RelationalTarget:
     """Create the targets once (transactions from the stored table, the index
     from the search index) and run the relational job to the end of the topic."""
-    target = RelationalTarget(spark, f"{root}/target", dialect)
+    target = RelationalTarget(spark, f"{root}/target", dialect, connect)
     target.ensure_tables(stored_transactions(spark, data_dir))
     index = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
     queries = relational_job(

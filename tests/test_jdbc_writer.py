@@ -12,7 +12,7 @@ import uuid
 
 from pyspark import cloudpickle
 
-from ledgerline.sources.tables import upsert_jdbc
+from ledgerline.sources.tables import DatabaseTable, upsert_jdbc
 
 # The recording connection below runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +29,9 @@ class RecordingConnection:
     def cursor(self):
         return self
 
+    def execute(self, statement):
+        self.pending = {"statement": statement, "rows": []}
+
     def executemany(self, statement, rows):
         self.pending = {"statement": statement, "rows": [list(r) for r in rows]}
 
@@ -66,3 +69,28 @@ def test_upsert_jdbc_sends_last_version_per_key(spark, scratch):
     sent = {r[0]: r[1] for f in flushes for r in f["rows"]}
     assert len([r for f in flushes for r in f["rows"]]) == 50
     assert sent == {f"t{k}": float(250 + k) for k in range(50)}
+
+
+def test_mysql_table_keeps_newer_rows(spark, scratch):
+    rows = spark.createDataFrame(
+        [("a", 1.0, dt.datetime(2024, 1, 1), 7), ("a", 2.0, dt.datetime(2024, 1, 1), 8), ("b", 3.0, None, None)],
+        "id string, amount double, arrived timestamp, place long",
+    )
+
+    def connect():
+        return RecordingConnection(scratch)
+
+    table = DatabaseTable(connect, "sales", rows.schema, ["id"], "mysql", order=["arrived", "place"])
+    table.create(rows)
+    flushes = [json.loads(line) for f in glob.glob(os.path.join(scratch, "flushes-*.jsonl")) for line in open(f)]
+    assert [f["statement"] for f in flushes if not f["rows"]] == [
+        "CREATE TABLE IF NOT EXISTS sales (id VARCHAR(255), amount DOUBLE, version VARCHAR(255), PRIMARY KEY (id))"
+    ]
+    newer = "IF(version IS NULL OR version <= VALUES(version), "
+    assert {f["statement"] for f in flushes if f["rows"]} == {
+        "INSERT INTO sales (id, amount, version) VALUES (%s, %s, %s) ON DUPLICATE KEY UPDATE "
+        f"amount = {newer}VALUES(amount), amount), version = {newer}VALUES(version), version)"
+    }
+    assert sorted(r for f in flushes for r in f["rows"]) == [
+        ["a", 2.0, "00001704067200000000-00000000000000000008"], ["b", 3.0, None]
+    ]

@@ -4,21 +4,42 @@ jobs end, however the input is cut into micro-batches."""
 from __future__ import annotations
 
 import os
+import sqlite3
+import sys
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import diff
 from ledgerline.operators import running, totals
-from ledgerline.functions.encode import document_fields
+from ledgerline.functions.encode import document_fields, to_relational
 from ledgerline.operators.breakdowns import terms_breakdown
+from ledgerline.operators.latest import latest_transactions
 from ledgerline.plans import documents, ingest, sales
-from ledgerline.plans.common import accepted, messages
+from ledgerline.plans.common import accepted, messages, stored_transactions
+from ledgerline.schemas import RELATIONAL_COLUMNS
 from ledgerline.sources.tables import BatchLog, KeyedTable
 from ledgerline.sources.topic import TopicStream
 from ledgerline.streaming import jobs
 
+# The connection classes below run in Python workers; ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class FormatCursor(sqlite3.Cursor):
+    """Takes the ``%s`` parameters of the PostgreSQL and MySQL drivers."""
+
+    def executemany(self, statement, rows):
+        return super().executemany(statement.replace("%s", "?"), rows)
+
+
+class FormatConnection(sqlite3.Connection):
+    def cursor(self):
+        return super().cursor(FormatCursor)
+
 
 @pytest.fixture(scope="module")
 def topic(spark, small, tmp_path_factory):
@@ -79,6 +100,52 @@ def test_relational_job_equals_batch(spark, small, topic, scratch):
     assert not diff(_rows(again.read_transactions()), _rows(got))
 
 
+def test_relational_job_into_a_database_equals_batch(spark, small, topic, scratch):
+    file = scratch + "/sales.db"
+
+    def connect():
+        return sqlite3.connect(file, timeout=120, factory=FormatConnection)
+
+    def table(columns, name):
+        return connect().execute(f"SELECT {', '.join(columns)} FROM {name}").fetchall()
+
+    def as_text(df):
+        dates = [n for n, t in df.dtypes if t == "date"]
+        times = [n for n, t in df.dtypes if t == "timestamp"]
+        return _rows(df.select(*[
+            F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSS").alias(c) if c in times
+            else F.col(c).cast("string").alias(c) if c in dates else F.col(c)
+            for c in df.columns
+        ]))
+
+    jobs.run_relational(spark, small, scratch, source=topic, connect=connect)
+    kept = accepted(spark, small).where(F.col("productCategory").isNotNull())
+    latest = to_relational(latest_transactions(kept)).select(*RELATIONAL_COLUMNS)
+    stored = stored_transactions(spark, small).select(*RELATIONAL_COLUMNS)
+    merged = latest.union(stored.join(latest, "transaction_id", "left_anti").select(*RELATIONAL_COLUMNS))
+    assert not diff(table(RELATIONAL_COLUMNS, "transactions"), as_text(merged))
+    for name, expected in [
+        ("sales_per_category", totals.sales_per_category(kept)),
+        ("sales_per_day", totals.sales_per_day(kept)),
+        ("sales_per_month", totals.sales_per_month(kept)),
+    ]:
+        assert not diff(table(expected.columns, name), as_text(expected))
+
+
+def test_flush_that_keeps_failing_ends_the_query(spark, topic, scratch):
+    attempts = []
+
+    def fail(batch_id):
+        attempts.append(batch_id)
+        raise OSError("made-up outage of the table")
+
+    table = jobs.transactions_table(spark, scratch + "/table")
+    query = jobs.buffered_upsert_job(spark, topic, table, scratch + "/cp", before_flush=fail, available_now=True)
+    with pytest.raises(StreamingQueryException, match="failed after 3 retries"):
+        query.awaitTermination()
+    assert attempts == [0] * 4
+
+
 def test_daily_sums_add_each_batch_once(spark, small, scratch):
     tables = jobs.SalesTables(spark, scratch + "/totals")
     tables.create()

@@ -7,8 +7,10 @@ ones. A URL that no rule fits is judged by the difference of its log likelihoods
 under the two, divided by its length, against a threshold calibrated on
 examples that were kept out of the training.
 
-Character sequences are counted in a table of fixed size, addressed by hash, so
-the models stay small whatever the number of URLs.
+Every distinct character sequence has a count of its own, under its 64-bit hash,
+so the estimates mean the same however many URLs there are. The table of counts
+grows with the number of distinct sequences, by 24 bytes for each, and goes to
+every task that judges URLs.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import mix, text_blocks, text_bytes
 
-SLOTS = 1 << 18
 #: Characters of context at most.
 ORDER = 5
 #: Weight of the shorter context's estimate, in observations.
@@ -52,7 +53,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _sequences(urls: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each context length from 0: the URL of every character, and the slots of
+    """For each context length from 0: the URL of every character, and the hashes of
     the character with its context and of the context alone."""
     data, offsets = text_bytes(urls)
     url_of = np.repeat(np.arange(len(urls)), np.diff(offsets))
@@ -66,24 +67,28 @@ def _sequences(urls: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
             earlier[length:] = np.where(inside[length:] >= length, value[:-length], np.uint64(256))
             context = mix(context + earlier + np.uint64(length << 16))
         sequence = mix(context ^ ((value + np.uint64(1)) << np.uint64(40)))
-        yield url_of, (sequence % np.uint64(SLOTS)).astype(np.int64), SLOTS + (context % np.uint64(SLOTS)).astype(np.int64)
+        yield url_of, sequence.view(np.int64), context.view(np.int64)
 
 
 @dataclass
 class UrlModel:
-    #: Counts by slot (sequences, then contexts) for accepted and rejected URLs.
+    #: Hashes of all sequences and contexts, in ascending order.
+    hashes: np.ndarray
+    #: How often accepted (first row) and rejected URLs have each of them.
     counts: np.ndarray
     threshold: float = 0.0
 
+    def counts_of(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.counts[:, at], 0)
+
     def scores(self, urls: pa.Array) -> np.ndarray:
         """Mean difference of log likelihoods per character; above 0 is like accepted URLs."""
         out = [np.zeros(0)]
         for at, to in text_blocks(urls, BLOCK_BYTES):
-            block, chance = urls.slice(at, to - at), [1 / 256, 1 / 256]
+            block, chance = urls.slice(at, to - at), np.full((2, 1), 1 / 256)
             for url_of, sequence, context in _sequences(block):
-                chance = [
-                    (side[sequence] + SMOOTHING * p) / (side[context] + SMOOTHING) for side, p in zip(self.counts, chance)
-                ]
+                chance = (self.counts_of(sequence) + SMOOTHING * chance) / (self.counts_of(context) + SMOOTHING)
             ratio = np.log(chance[0]) - np.log(chance[1])
             size = np.maximum(np.bincount(url_of, minlength=len(block)), 1)
             out.append(np.bincount(url_of, ratio, len(block)) / size)
@@ -91,18 +96,18 @@ class UrlModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of hashed sequences and contexts."""
-    counts = np.zeros((2, 2 * SLOTS), np.int64)
+    """Counts of the sequences and contexts of each block of URLs."""
     for batch in batches:
         accepted = np.asarray(batch.column("accepted"))
         for side, rows in enumerate((accepted, ~accepted)):
             urls = batch.column("url").filter(pa.array(rows))
             for at, to in text_blocks(urls, BLOCK_BYTES):
-                for _, *slots in _sequences(urls.slice(at, to - at)):
-                    for found in slots:
-                        counts[side] += np.bincount(found, minlength=2 * SLOTS)
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["slot", "accepted", "rejected"])
+                for _, *hashes in _sequences(urls.slice(at, to - at)):
+                    for found in hashes:
+                        distinct, times = np.unique(found, return_counts=True)
+                        counts = [np.zeros_like(times), np.zeros_like(times)]
+                        counts[side] = times
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (distinct, *counts)], ["hash", "accepted", "rejected"])
 
 
 def _score(model: UrlModel, spark) -> Column:
@@ -126,15 +131,14 @@ def learn_urls(examples: DataFrame) -> UrlModel | None:
     examples = examples.select("url", "accepted").where("url is not null and accepted is not null")
     kept_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     sums = (
-        examples.where(~kept_out).mapInArrow(_count, "slot long, accepted long, rejected long")
-        .groupBy("slot").agg(F.sum("accepted"), F.sum("rejected")).toArrow()
+        examples.where(~kept_out).mapInArrow(_count, "hash long, accepted long, rejected long")
+        .groupBy("hash").agg(F.sum("accepted"), F.sum("rejected")).toArrow()
     )
-    counts = np.zeros((2, 2 * SLOTS))
-    for side in (0, 1):
-        counts[side, sums.column(0).to_numpy()] = sums.column(side + 1).to_numpy()
-    if not counts.any(axis=1).all():
+    hashes, *counts = (column.to_numpy() for column in sums.columns)
+    order = np.argsort(hashes)
+    model = UrlModel(hashes[order], np.stack(counts)[:, order])
+    if not model.counts.any(axis=1).all():
         return None
-    model = UrlModel(counts)
     # Scores beyond 10 nats a character do not occur in practice; they share the end bins.
     place = F.floor((F.least(F.greatest("score", F.lit(-10.0)), F.lit(10.0)) + 10) * CALIBRATION_BINS / 20)
     scored = examples.where(kept_out).select("accepted", _score(model, spark)("url").alias("score"))

@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -202,6 +203,42 @@ def test_url_rules_and_model(spark):
     assert {r["verdict"] for r in url_filter.filter_urls(pages, {}).collect()} == {"allow"}
 
 
+def test_url_scores_come_from_each_sequence_s_own_counts(spark):
+    rng = random.Random(6)
+    urls = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=50)) for _ in range(6000)]
+    examples = spark.createDataFrame([(u, i % 2 == 0) for i, u in enumerate(urls)], "url string, accepted boolean")
+    trained = examples.where("pmod(xxhash64(url), 5) <> 0").collect()
+    sequences, contexts = (Counter(), Counter()), (Counter(), Counter())
+
+    def parts(url):
+        marked = "^" * url_filter.ORDER + url
+        for end in range(url_filter.ORDER, len(marked)):
+            yield [marked[end - length : end + 1] for length in range(url_filter.ORDER + 1)]
+
+    for row in trained:
+        side = 0 if row["accepted"] else 1
+        for part in itertools.chain.from_iterable(parts(row["url"])):
+            sequences[side][part] += 1
+            contexts[side][len(part), part[:-1]] += 1
+    assert len(sequences[0] | sequences[1]) > 500_000
+
+    def score(url):
+        total = 0
+        for growing in parts(url):
+            chance = [1 / 256, 1 / 256]
+            for part in growing:
+                chance = [
+                    (sequences[s][part] + url_filter.SMOOTHING * chance[s]) / (contexts[s][len(part), part[:-1]] + url_filter.SMOOTHING)
+                    for s in (0, 1)
+                ]
+            total += math.log(chance[0] / chance[1])
+        return total / len(url)
+
+    tried = urls[:50] + ["unheard-of"]
+    got = url_filter.learn_urls(examples).scores(pa.array(tried))
+    assert got.tolist() == pytest.approx([score(u) for u in tried])
+
+
 @pytest.fixture(scope="module")
 def ranks_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -44,10 +44,10 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every document, decode it again, and describe its tokens."""
+    """The token ids of every document, and their number."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    found = byte_bpe.round_trip(spark, F.col("text"), ranks)
-    return documents.select("doc_id", "source", found.alias("found")).select("doc_id", "source", "found.*")
+    encoded = documents.select("doc_id", "source", byte_bpe.encoded(spark, F.col("text"), ranks).alias("tokens"))
+    return encoded.select("doc_id", "source", F.size("tokens").cast("long").alias("n_tokens"), "tokens")
 
 
 STAGES = [

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import base64
 import codecs
-import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -189,9 +190,14 @@ def encoded(spark: SparkSession, text: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        ids, ends = array("i"), [0]  # four bytes a token, however long the texts are
+        for text in texts:
+            ids.extend(shared.value.encode(text.as_py() or ""))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
-    return encode(text)
+    # Spark would repeat a deterministic function for every column that uses the ids.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
@@ -200,31 +206,6 @@ def decoded(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if not x.is_valid else "".join(shared.value.decode(x.as_py())) for x in lists], pa.string())
+        return pa.array([None if not x.is_valid else "".join(shared.value.decode(x.values.to_numpy().tolist())) for x in lists], pa.string())
 
     return decode(ids)
-
-
-def round_trip(spark: SparkSession, text: Column, ranks_path: str) -> Column:
-    """Encode each whole text, decode the ids again, and describe both: a struct of
-    ``n_tokens``, ``ids_sha256`` (decimal ids joined by spaces) and
-    ``decoded_sha256`` (UTF-8 bytes). Only these leave the Python worker."""
-    shared = _shared_tokenizer(spark, ranks_path)
-
-    @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
-    def describe(texts: pa.Array) -> pa.Array:
-        counts, id_digests, text_digests = [], [], []
-        for text in texts:
-            ids = shared.value.encode(text.as_py() or "")
-            back = hashlib.sha256()
-            for part in shared.value.decode(ids):
-                back.update(part.encode())
-            counts.append(len(ids))
-            id_digests.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
-            text_digests.append(back.hexdigest())
-        return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()), pa.array(text_digests, pa.string())],
-            ["n_tokens", "ids_sha256", "decoded_sha256"],
-        )
-
-    return describe(text)

@@ -286,7 +286,7 @@ def test_empty_tables(spark, ranks_path):
     for result in (
         exact_dedup.deduplicate(none, index), jaccard_join.near_duplicate_groups(none), line_dedup.remove_repeated_lines(none),
         mixture.mix(none), hidden_markov.score(none, hidden_markov.train(none)),
-        none.select(byte_bpe.round_trip(spark, F.col("text"), ranks_path)),
+        none.select(byte_bpe.encoded(spark, F.col("text"), ranks_path)),
         url_filter.filter_urls(none.selectExpr("doc_id page_id", "text url"), {"org/": "allow"}),
     ):
         assert result.collect() == []

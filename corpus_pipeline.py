@@ -20,10 +20,14 @@ from ledgerline.plans.common import load
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a letter. The
-    model learns from the documents that carry a language label."""
+    model learns from the documents that carry a language label and labels the
+    others. If none does, they stay without one."""
     model = language_id.learn_languages(documents)
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = documents.withColumn("_found", language_id.language_of(model, F.col("text"), spark))
-    return found.where(F.col("_found.language") != language_id.UNDETERMINED).drop("_found")
+    known = found.where(F.col("_found.language") != language_id.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "_found.language")).drop("_found")
 
 
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -170,4 +170,5 @@ def language_of(model: LanguageModel | None, text: Column, spark) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return shared.value.predict(texts)
 
-    return predict(text)
+    # Spark would repeat a deterministic function for a filter and for each column.
+    return predict.asNondeterministic()(text)

@@ -22,3 +22,16 @@ def test_last_stage_returns_tokens_that_decode_to_the_texts(spark):
     rows = corpus_pipeline.encode_tokens(spark, documents(spark, texts), "").collect()
     assert {r["doc_id"]: "".join(tokenizer.decode(r["tokens"])) for r in rows} == {i: t or "" for i, t in enumerate(texts)}
     assert all(r["n_tokens"] == len(r["tokens"]) for r in rows)
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["some words", "漢字", None, "", "12 ?!"]
+    rows = corpus_pipeline.keep_known_languages(spark, documents(spark, texts), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in rows} == {0: None, 1: None}
+
+
+def test_missing_labels_are_filled(spark):
+    texts = ["kato miru kami toru " * 9, "schein berung einsch " * 9, "miru toka", "ungein schber", "12 ?!"]
+    rows = corpus_pipeline.keep_known_languages(spark, documents(spark, texts, ["xx", "yy", None, None, "xx"]), "")
+    assert rows.columns == documents(spark, []).columns
+    assert {r["doc_id"]: r["lang"] for r in rows.collect()} == {0: "xx", 1: "yy", 2: "xx", 3: "yy"}

@@ -37,9 +37,16 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: s
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    groups = jaccard_join.near_duplicate_groups(documents)
-    return documents.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    """Of each group of near duplicates, keep the document with the smallest id, and
+    of rows that repeat a doc_id the one that sorts first."""
+    groups = stored(jaccard_join.near_duplicate_groups(documents), "document-groups")
+    kept = documents.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    counts = groups.where("doc_id is not null").groupBy("doc_id").count()
+    repeated = stored(counts.where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    rows = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*documents.columns)).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).union(rows.select("row.*"))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -35,3 +35,9 @@ def test_missing_labels_are_filled(spark):
     rows = corpus_pipeline.keep_known_languages(spark, documents(spark, texts, ["xx", "yy", None, None, "xx"]), "")
     assert rows.columns == documents(spark, []).columns
     assert {r["doc_id"]: r["lang"] for r in rows.collect()} == {0: "xx", 1: "yy", 2: "xx", 3: "yy"}
+
+
+def test_rows_delivered_twice_stay_once(spark):
+    texts = ["one text of its own", "another text", "one text of its own", "another text", "a third"]
+    rows = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, texts, ids=[1, 2, 1, 3, 4]), "")
+    assert sorted((r["doc_id"], r["text"]) for r in rows.collect()) == [(1, texts[0]), (2, texts[1]), (4, texts[4])]

@@ -80,7 +80,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's set, and in how many different sets this task's most frequent
     shingles occur."""
-    names = ["doc_id", "token", "n"]
+    names = ["doc_id", "token", "n", "is_count"]
     often, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     seen: set[int] = set()
     gathered: list[np.ndarray] = []
@@ -97,7 +97,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for ids, sets in _blocks(batches):
         hashes = [_set_hash(s) for s in sets]
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array([len(s) for s in sets], pa.int64())], names)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([False] * len(ids))], names)
         for name, s in zip(hashes, sets):
             if name not in seen:
                 seen.add(name)
@@ -105,7 +105,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(map(len, gathered)) > COUNTED_AT_ONCE:
             count()
     count()
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(often), pa.int64()), pa.array(often.view(np.int64)), pa.array(counts)], names)
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(often), pa.int64()), pa.array(often.view(np.int64)), pa.array(counts), pa.array([True] * len(often), pa.bool_())], names)
 
 
 def _list_entries(frequent: np.ndarray, places: np.ndarray):
@@ -195,17 +195,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A null
     text, or one without words, has no shingles and is linked with nothing. Rows
-    that repeat a doc_id must repeat its text. An empty input gives an empty
-    result.
+    that repeat a doc_id must repeat its text. A document with a null doc_id is
+    linked with nothing and gets a null component_id. An empty input gives an
+    empty result.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id
     that can be reached over links.
     """
     documents = documents.select("doc_id", "text")
-    described = stored(documents.mapInArrow(_describe, "doc_id long, token long, n long"), "described-sets")
-    sets = described.where("doc_id is not null").withColumnRenamed("token", "name")
+    described = stored(documents.mapInArrow(_describe, "doc_id long, token long, n long, is_count boolean"), "described-sets")
+    every_set = described.where("not is_count").select("doc_id", F.col("token").alias("name"), "n")
+    documents, sets = (rows.where("doc_id is not null") for rows in (documents, every_set))
     often = (
-        described.where("doc_id is null").groupBy("token").agg(F.sum("n").alias("n"))
+        described.where("is_count").groupBy("token").agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
     )
     frequent, counts = often.column("token").to_numpy().view(np.uint64), often.column("n").to_numpy()
@@ -265,7 +267,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     named = holders.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     answers = stored(named.join(smallest, "component").select("name", "component_id"), "set-groups")
-    return sets.join(answers, "name", "left").select(
+    return every_set.join(answers, "name", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )

@@ -202,10 +202,10 @@ def mix(
 
 def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     """The mixture itself: every document as many times as it is taken. Rows
-    that repeat a doc_id all get the copies of one of them."""
+    that repeat a doc_id, or have none, all get the copies of one of them."""
     taken = mix(documents, **settings).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
     return (
-        documents.join(taken, "doc_id")
+        documents.join(taken.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id").eqNullSafe(F.col("_doc_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
         .select(*documents.columns)
     )

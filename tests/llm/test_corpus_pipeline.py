@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
-from ledgerline.llm import byte_bpe
+from ledgerline.llm import byte_bpe, jaccard_join, mixture
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,3 +41,13 @@ def test_rows_delivered_twice_stay_once(spark):
     texts = ["one text of its own", "another text", "one text of its own", "another text", "a third"]
     rows = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, texts, ids=[1, 2, 1, 3, 4]), "")
     assert sorted((r["doc_id"], r["text"]) for r in rows.collect()) == [(1, texts[0]), (2, texts[1]), (4, texts[4])]
+
+
+def test_documents_without_an_id_stay(spark):
+    texts = ["one text of its own", "another text", "one text of its own", "another text", "a third"]
+    rows = documents(spark, texts, ids=[None, 2, None, 3, 4])
+    groups = jaccard_join.near_duplicate_groups(rows).collect()
+    assert sorted(map(tuple, groups), key=str) == sorted([(None, 1, None), (None, 1, None), (2, 1, 2), (3, 1, 2), (4, 1, 4)], key=str)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, rows, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted([texts[0], texts[0], texts[1], texts[4]])
+    assert mixture.mixed_documents(rows, weights=(1,), share=1.0, most_copies=1).count() == 5

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    byte_bpe, exact_dedup, hidden_markov, jaccard_join, language_id, line_dedup, mixture, url_filter, vector_search,
+    byte_bpe, exact_dedup, hidden_markov, importance_resampling, jaccard_join, language_id, line_dedup, mixture, url_filter,
+    vector_search, warc,
 )
 from ledgerline.plans.common import load
 from ledgerline.session import work_folder
@@ -24,6 +25,9 @@ URL_RULES = {
     "com/de/": "block",
 }
 
+# The pages table doesn't say when a page was fetched; archives state this date.
+CAPTURE_DATE = "2024-01-01T00:00:00Z"
+
 
 def _fold(folds: int):
     """A document's fold, by its id; one fold is held out of all learning."""
@@ -91,3 +95,22 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of each document in a mixture of one and a half times the corpus."""
     return mixture.mix(load(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, most_copies=2)
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document scored by its likeness to the benchmark texts; the tenth of
+    the documents that is drawn has a rank."""
+    scored = importance_resampling.resample(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to a new WARC archive and read back from it."""
+    pages = load(spark, data_dir, "pages")
+    folder = work_folder(spark, "web-archive")
+    warc.write_archives(
+        pages.select(F.col("page_id").alias("id"), "url", F.encode("html", "UTF-8").alias("payload")), folder, CAPTURE_DATE
+    )
+    return warc.read_archives(spark, folder, with_payload=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

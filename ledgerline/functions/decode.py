@@ -1,8 +1,9 @@
 """Strict decoding of transaction messages.
 
-A message value decodes when it is one double-quoted JSON object whose names
-are among the twelve transaction fields (exact case) and whose
-``transactionId`` is present and not null. Field rules:
+A message value decodes when it starts with a double-quoted JSON object whose
+names are among the twelve transaction fields (exact case) and whose
+``transactionId`` is present and not null. Text after the object is ignored. If a
+name repeats, all its values must be valid and the last one counts. Field rules:
 
 * text fields take strings or null; a number or boolean becomes its JSON text;
   missing means null;
@@ -15,12 +16,13 @@ are among the twelve transaction fields (exact case) and whose
   milliseconds; missing means null; other text rejects;
 * an object or array as any field value rejects the message.
 
-Everything runs as Catalyst expressions over Spark's VARIANT type: the value is
-parsed once with ``try_parse_json`` and each field's JSON type is read from
-its JSON text, so string ``"3"`` and number ``3`` stay distinguishable.
-``decode_messages`` keeps every record and adds a ``reason`` column that is
-null for accepted records; accepted rows, the quarantine and the fail-fast
-decode are filters over it.
+Everything runs as Catalyst expressions. A message is first read as a map of
+texts, which settles the ordinary ones: known names, none of them twice, and
+values that mean the same whether or not they were quoted. Only the others are
+read again with their JSON types (Spark's VARIANT) and judged pair by pair.
+``decode_messages`` keeps every record and adds a ``reason`` column that is null
+for accepted records; accepted rows, the quarantine and the fail-fast decode are
+filters over it.
 """
 
 from __future__ import annotations
@@ -43,170 +45,168 @@ ISO_DATETIME_PATTERN = (
 )
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A text that may have been an object, an array or a number before it was read as
+# text. Texts are matched together, each in a line of its own.
+MAYBE_NOT_TEXT_PATTERN = r"(?m)^([\[{]|-?[0-9][0-9.eE+-]*$)"
 
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _json(name: str) -> Column:
-    """JSON text of the field's value (null when the field is missing)."""
-    return F.col(f"_j_{name}")
+def _names() -> Column:
+    return F.array(*[F.lit(f) for f in MESSAGE_FIELDS])
 
 
-def _kind(name: str) -> Column:
-    """One-character code of the field's JSON type, the first character of its
-    JSON text: '' missing, 'n' null, '"' string, '{' object, '[' array,
-    't'/'f' boolean, a digit or '-' for a number."""
-    return F.coalesce(F.substring(_json(name), 1, 1), F.lit(""))
+def _matching(text: Column, pattern: str) -> Column:
+    """The text if it has the pattern, else null."""
+    return F.when(text.rlike(pattern), text)
 
 
-def _string(name: str) -> Column:
-    """The field's string content (unquoted, escapes resolved)."""
-    return F.col(f"_f_{name}").cast("string")
+def _typed(field: str, text: Column) -> Column:
+    """The value that a quoted text stands for; null if it breaks the field's rule."""
+    if field in AMOUNT_FIELDS:
+        return _matching(text, NUMBER_TEXT_PATTERN).try_cast("double")
+    if field == "productQuantity":
+        return _matching(text, INTEGER_TEXT_PATTERN).try_cast("int")
+    if field == "transactionDate":
+        return F.date_trunc("millisecond", _matching(text, ISO_DATETIME_PATTERN).try_cast("timestamp"))
+    return text
 
 
-def decode_messages(messages: DataFrame, keep_raw: bool = True) -> DataFrame:
-    """Decode topic records, keeping all of them, with a rejection ``reason``.
+def _from_number(field: str, number: Column) -> Column:
+    """The value of an unquoted number, given as text."""
+    if field in AMOUNT_FIELDS:
+        return number.try_cast("double")
+    if field == "productQuantity":
+        return number.try_cast("double").try_cast("int")
+    if field == "transactionDate":
+        return F.timestamp_millis(_matching(number, INTEGER_TEXT_PATTERN).try_cast("bigint"))
+    return number
 
-    Input columns: ``key``, ``value`` (binary), ``partition``, ``offset`` and
-    ``timestamp``. Output: ``partition``, ``offset``, ``arrival_ts`` (the record
-    timestamp), ``key`` and ``value`` if ``keep_raw``, the twelve typed fields and
-    ``reason`` (null when the record is accepted). Purely per-row: no shuffle.
-
-    The work is staged so each costly step runs once per record: parse the
-    value; slice out each field's variant; render each field once as JSON
-    text. The rules then only look at those short texts.
-
-    The value is parsed as the first element of an array whose second is the
-    value's length. Text after the object then breaks the array or moves that
-    second element, while the parser alone would ignore it.
-    """
-    raw = ["key", "value"] if keep_raw else []
-    parsed = messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival_ts"),
-        *raw,
-        F.col("value").cast("string").alias("_text"),
-    ).withColumn("_v", F.expr("try_parse_json(concat('[', _text, ',', length(_text), ']'))"))
-
-    sliced = parsed.select(
-        "partition", "offset", "arrival_ts", *raw, "_text",
-        F.expr("not (try_variant_get(_v, '$[1]', 'int') <=> length(_text))").alias("_malformed"),
-        F.expr("map_keys(try_variant_get(_v, '$[0]', 'map<string,variant>'))").alias("_names"),
-        *[F.expr(f"variant_get(_v, '$[0].{f}')").alias(f"_f_{f}") for f in MESSAGE_FIELDS],
-    )
-    rendered = sliced.select(
-        "*", *[F.to_json(F.col(f"_f_{f}")).alias(f"_j_{f}") for f in MESSAGE_FIELDS]
-    )
-    typed = rendered.select(
-        "*",
-        *[_kind(f).alias(f"_k_{f}") for f in MESSAGE_FIELDS],
-        F.array_except(F.col("_names"), F.array(*[F.lit(f) for f in MESSAGE_FIELDS])).alias("_unknown"),
-    )
-    kinds = {f: F.col(f"_k_{f}") for f in MESSAGE_FIELDS}
 
-    def absent(f: str) -> Column:
-        return kinds[f].isin("", "n")
+def _or_zero(field: str, value: Column) -> Column:
+    zero = {"productPrice": 0.0, "totalCost": 0.0, "productQuantity": 0}
+    return F.coalesce(value, F.lit(zero[field])) if field in zero else value
 
-    def is_number(f: str) -> Column:
-        return kinds[f].isin("-", *"0123456789")
 
-    # productQuantity: integer, integer text, or a number cut toward zero.
-    q = kinds["productQuantity"]
-    q_text = F.when(q == '"', _string("productQuantity"))
-    q_value = (
-        F.when(absent("productQuantity"), F.lit(0))
-        .when(q == '"', F.expr("try_cast(_q_text as int)"))
-        .when(is_number("productQuantity"), F.expr("try_cast(try_cast(_j_productQuantity as double) as int)"))
+def _pair_fault(pair: Column) -> Column:
+    """Why one name and value reject a message, or null."""
+    name, kind = pair["name"], pair["kind"]
+    is_number = kind.isin("-", *"0123456789")
+    fault = F.when(~name.isin(*MESSAGE_FIELDS), F.concat(F.lit("unknown field: "), name)).when(
+        kind.isin("{", "["), F.concat(F.lit("object or array in field "), name)
     )
-    quantity_ok = absent("productQuantity") | (
-        (is_number("productQuantity") | ((q == '"') & F.col("_q_text").rlike(INTEGER_TEXT_PATTERN)))
-        & F.col("productQuantity").isNotNull()
-    )
-
-    def amount_text(f: str) -> Column:
-        return F.when(kinds[f] == '"', _string(f))
+    for fields, wanted in (
+        (["productQuantity"], "an integer"), (AMOUNT_FIELDS, "a number"), (["transactionDate"], "a date-time"),
+    ):
+        for field in fields:
+            value = F.when(kind == '"', _typed(field, pair["text"])).when(is_number, _from_number(field, pair["text"]))
+            fault = fault.when((name == field) & (kind != "n") & value.isNull(), F.lit(f"{field} is not {wanted}"))
+    return fault
+
+
+def _typed_pairs(text: Column, any_names: bool) -> Column:
+    """All names and values of a JSON object, in order: the ``name``, the first
+    character of the value's JSON text as its ``kind`` ('"' string, 'n' null, '{' object,
+    '[' array, 't' or 'f' boolean, a digit or '-' number) and its ``text``.
+
+    With ``any_names``, a name that differs from a field's in ASCII letter case counts
+    as that field, and other names are left out with their values.
+    """
+    pairs = F.map_entries(F.from_json(text, "map<string,variant>", _JSON_OPTIONS))
 
-    def amount_value(f: str) -> Column:
-        k = kinds[f]
-        return (
-            F.when(absent(f), F.lit(0.0))
-            .when(k == '"', F.expr(f"try_cast(_a_{f} as double)"))
-            .when(is_number(f), F.expr(f"try_cast(_j_{f} as double)"))
+    def read(pair: Column) -> Column:
+        json, written_as = F.to_json(pair["value"]), pair["key"]
+        kind = F.substring(json, 1, 1)
+        # Parsing drops a number's trailing zeros, which may tell two ids apart.
+        pattern = F.concat(F.lit('"'), written_as, F.lit(r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+        as_written = F.try_element_at(F.regexp_extract_all(text, pattern, F.lit(1)), F.lit(-1))
+        name = written_as
+        if any_names:
+            lower = F.translate(name, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+            name = F.get(_names(), F.array_position(F.array(*[F.lit(f.lower()) for f in MESSAGE_FIELDS]), lower).cast("int") - 1)
+        return F.struct(
+            name.alias("name"),
+            written_as.alias("written_as"),
+            kind.alias("kind"),
+            F.when(kind == '"', pair["value"].try_cast("string"))
+            .when(name.isin(*TEXT_FIELDS) & kind.isin("-", *"0123456789"), F.coalesce(as_written, json))
+            .otherwise(json)
+            .alias("text"),
         )
 
-    def amount_ok(f: str) -> Column:
-        k = kinds[f]
-        return absent(f) | (
-            (is_number(f) | ((k == '"') & F.col(f"_a_{f}").rlike(NUMBER_TEXT_PATTERN)))
-            & F.col(f).isNotNull()
-        )
+    read_pairs = F.transform(pairs, read)
+    return F.filter(read_pairs, lambda pair: pair["name"].isNotNull()) if any_names else read_pairs
 
-    # transactionDate: ISO text (UTC when no offset) or integer epoch ms.
-    d = kinds["transactionDate"]
-    d_value = (
-        F.when(
-            is_number("transactionDate") & F.col("_j_transactionDate").rlike(INTEGER_TEXT_PATTERN),
-            F.expr("timestamp_millis(try_cast(_j_transactionDate as bigint))"),
-        )
-        .when(
-            (d == '"') & F.col("_d_text").rlike(ISO_DATETIME_PATTERN),
-            F.date_trunc("millisecond", F.expr("try_cast(_d_text as timestamp)")),
-        )
-    )
-    date_ok = absent("transactionDate") | F.col("transactionDate").isNotNull()
 
-    def text_value(f: str) -> Column:
-        k = kinds[f]
-        # Parsing drops a number's trailing zeros, which may tell two ids apart.
-        written = F.nullif(F.regexp_extract("_text", rf'"{f}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), F.lit(""))
-        return (
-            F.when(k == '"', _string(f))
-            .when(is_number(f), F.coalesce(written, _json(f)))
-            .when(~absent(f), _json(f))
-        )
+def decode_messages(messages: DataFrame, keep_raw: bool = True, any_names: bool = False) -> DataFrame:
+    """Decode topic records, keeping all of them, with a rejection ``reason``.
 
-    with_text = typed.select(
-        "*",
-        q_text.alias("_q_text"),
-        *[amount_text(f).alias(f"_a_{f}") for f in AMOUNT_FIELDS],
-        F.when(d == '"', _string("transactionDate")).alias("_d_text"),
+    Input columns: ``key``, ``value`` (binary), ``partition``, ``offset`` and
+    ``timestamp``. Output: ``partition``, ``offset``, ``arrival_ts`` (the record
+    timestamp), ``key`` and ``value`` if ``keep_raw``, the twelve typed fields and
+    ``reason`` (null when the record is accepted). Purely per-row: no shuffle.
+
+    ``any_names`` forgives names: one that differs from a field's only in ASCII letter
+    case counts as that field, and any other is ignored with its value. A record that
+    has one field under two names is still rejected.
+    """
+    raw = ["key", "value"] if keep_raw else []
+    base = ["partition", "offset", "arrival_ts", *raw, "_text"]
+    texts = messages.select(
+        "partition", "offset", F.col("timestamp").alias("arrival_ts"), *raw, F.col("value").cast("string").alias("_text")
+    ).withColumn("_map", F.from_json("_text", "map<string,string>", _JSON_OPTIONS))
+    quick = texts.select(
+        *base,
+        (F.size(F.array_intersect(F.map_keys("_map"), _names())) == F.size("_map")).alias("_known"),
+        *[F.col("_map")[f].alias(f"_s_{f}") for f in MESSAGE_FIELDS],
     )
-    values = with_text.select(
-        "*",
-        *[text_value(f).alias(f) for f in TEXT_FIELDS],
-        *[amount_value(f).alias(f) for f in AMOUNT_FIELDS],
-        q_value.alias("productQuantity"),
-        d_value.alias("transactionDate"),
+    typed_fields = [f for f in MESSAGE_FIELDS if f not in TEXT_FIELDS]
+    typed = quick.select("*", *[_typed(f, F.col(f"_s_{f}")).alias(f"_q_{f}") for f in typed_fields])
+    ordinary = F.col("_known") & F.col("_s_transactionId").isNotNull()
+    ordinary &= ~F.concat_ws("\n", *[f"_s_{f}" for f in TEXT_FIELDS]).rlike(MAYBE_NOT_TEXT_PATTERN)
+    for f in typed_fields:
+        ordinary &= F.col(f"_s_{f}").isNull() | F.col(f"_q_{f}").isNotNull()
+    # Null texts cost nothing below, so only the other records are read twice.
+    odd = typed.withColumn("_odd", F.lit(True) if any_names else ~F.coalesce(ordinary, F.lit(False)))
+    pairs = odd.withColumn("_pairs", _typed_pairs(F.when(F.col("_odd"), F.col("_text")), any_names))
+
+    def last(field: str) -> Column:
+        return F.try_element_at(F.filter("_pairs", lambda pair: pair["name"] == field), F.lit(-1))
+
+    picked = pairs.select(
+        *base, "_odd", *[f"_s_{f}" for f in TEXT_FIELDS], *[f"_q_{f}" for f in typed_fields], "_pairs",
+        *[last(f).alias(f"_p_{f}") for f in MESSAGE_FIELDS],
     )
 
-    container = F.coalesce(*[F.when(kinds[f].isin("{", "["), F.lit(f)) for f in MESSAGE_FIELDS])
-    reason = (
+    def value(field: str) -> Column:
+        pair = F.col(f"_p_{field}")
+        careful = F.when(pair["kind"] == '"', _typed(field, pair["text"])).when(
+            pair["kind"] != "n", _from_number(field, pair["text"])
+        )
+        first = F.col(f"_s_{field}" if field in TEXT_FIELDS else f"_q_{field}")
+        return _or_zero(field, F.when(F.col("_odd"), careful).otherwise(first)).alias(field)
+
+    names = F.array_distinct(F.transform("_pairs", lambda pair: F.struct(pair["name"], pair["written_as"])))
+    twice = F.size(names) > F.size(F.array_distinct(F.transform(names, lambda n: n["name"])))
+    reason = F.when(
+        F.col("_odd"),
         F.when(F.col("_text").isNull(), F.lit("null value (tombstone)"))
-        .when(F.col("_malformed"), F.lit("malformed JSON"))
-        .when(F.col("_names").isNull(), F.lit("not a JSON object"))
-        .when(F.size("_unknown") > 0, F.concat(F.lit("unknown field: "), F.array_join("_unknown", ", ")))
-        .when(container.isNotNull(), F.concat(F.lit("object or array in field "), container))
-        .when(absent("transactionId"), F.lit("missing transactionId"))
-        .when(~quantity_ok, F.lit("productQuantity is not an integer"))
-        .when(~amount_ok("productPrice"), F.lit("productPrice is not a number"))
-        .when(~amount_ok("totalCost"), F.lit("totalCost is not a number"))
-        .when(~date_ok, F.lit("transactionDate is not a date-time"))
+        .when(F.col("_pairs").isNull(), F.lit("not a JSON object"))
+        .when(twice, F.lit("two names for one field"))
+        .otherwise(
+            F.coalesce(
+                F.get(F.filter(F.transform("_pairs", _pair_fault), lambda fault: fault.isNotNull()), F.lit(0)),
+                F.when(F.coalesce(F.col("_p_transactionId")["kind"], F.lit("n")) == "n", F.lit("missing transactionId")),
+            )
+        ),
     )
     # The decoded row leaves through a generator (one struct per record).
     # Catalyst does not push filters on a generator's output below it, so a
     # filter on ``reason`` or on a decoded field stays above this point;
     # pushed lower, it would inline the parsing into every rule's condition
     # and parse each record dozens of times.
-    row = F.struct(
-        "partition",
-        "offset",
-        "arrival_ts",
-        *raw,
-        *MESSAGE_FIELDS,
-        reason.alias("reason"),
-    )
-    return values.select(F.inline(F.array(row)))
+    row = F.struct("partition", "offset", "arrival_ts", *raw, *[value(f) for f in MESSAGE_FIELDS], reason.alias("reason"))
+    return picked.select(F.inline(F.array(row)))
 
 
 def accepted_rows(decoded: DataFrame) -> DataFrame:

@@ -16,23 +16,16 @@ from ledgerline.functions.encode import (
     reindex_dates,
 )
 from ledgerline.operators import breakdowns
-from ledgerline.operators.latest import latest_transactions
+from ledgerline.operators.latest import keep_last
 from ledgerline.plans.common import accepted, load
-from ledgerline.schemas import DOCUMENT_SCHEMA
+from ledgerline.schemas import ARRIVAL_ORDER, DOCUMENT_SCHEMA
 from ledgerline.session import work_folder
 from ledgerline.sources import documents as docsrc
 from ledgerline.sources.documents import DOCUMENT_OUTPUT
-from ledgerline.sources.tables import KeyedTable
+from ledgerline.sources.tables import write_once
 
 # A typed search index: the document id and the twelve document fields.
 INDEX_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), *DOCUMENT_SCHEMA.fields])
-# The same with the date rewritten as text by a reindex script.
-REINDEXED_SCHEMA = T.StructType(
-    [
-        T.StructField(f.name, T.StringType()) if f.name == "transactionDate" else f
-        for f in INDEX_SCHEMA.fields
-    ]
-)
 
 # The collection find parameters: the walk-in customer's sales in pounds.
 FIND_FILTER = {"customerId": "walkin_guest", "currency": "GBP"}
@@ -135,9 +128,7 @@ def _reindex(spark: SparkSession, data_dir: str, pattern: str, name: str, target
     """Copy the index to a new keyed index with the date rewritten; the source
     is only read."""
     copy = reindex_dates(index_documents(spark, data_dir), pattern)
-    index = KeyedTable(spark, target or work_folder(spark, name), REINDEXED_SCHEMA, ["_id"])
-    index.create(copy, unique=True)
-    return index.read()
+    return write_once(copy, target or work_folder(spark, name))
 
 
 def reindex_readable_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -199,15 +190,17 @@ def approx_total_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     return breakdowns.percentiles(index_documents(spark, data_dir), "productCategory", "totalCost")
 
 
-def latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last-arrived accepted record of each id as an index document."""
-    return document_fields(latest_transactions(accepted(spark, data_dir))).select(*DOCUMENT_OUTPUT)
+def merged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index overlaid by the last-arrived accepted record of each id, in
+    one aggregation over both."""
+    arriving = document_fields(accepted(spark, data_dir), keep=ARRIVAL_ORDER)
+    indexed = index_documents(spark, data_dir).select(
+        "*", *[F.lit(None).cast(arriving.schema[c].dataType).alias(c) for c in ARRIVAL_ORDER]
+    )
+    return keep_last(indexed.unionByName(arriving), ["_id"], ARRIVAL_ORDER).select(*DOCUMENT_OUTPUT)
 
 
 def index_latest_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Index accepted transactions into a copy of the search index keyed by
-    ``_id`` (each id ends at its last-arrived document) and return the index."""
-    index = KeyedTable(spark, target or work_folder(spark, "index"), INDEX_SCHEMA, ["_id"])
-    index.create(index_documents(spark, data_dir), unique=True)
-    index.upsert(latest_documents(spark, data_dir))
-    return index.read()
+    """The search index with accepted transactions merged in by ``_id`` (each id ends
+    at its last-arrived document), written as a new index."""
+    return write_once(merged_documents(spark, data_dir), target or work_folder(spark, "index"))

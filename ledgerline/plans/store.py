@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from ledgerline.functions.decode import ACCEPTED_TRANSACTIONS_SQL
 from ledgerline.functions.encode import document_fields, encode_messages, from_relational, to_relational
 from ledgerline.operators import totals
-from ledgerline.operators.latest import keep_last, latest_transactions
+from ledgerline.operators.latest import keep_last
 from ledgerline.plans.common import accepted, stored_transactions
-from ledgerline.schemas import ARRIVAL_ORDER, RELATIONAL_COLUMNS, RELATIONAL_SCHEMA, TABLE_KEYS
+from ledgerline.schemas import ARRIVAL_ORDER, RELATIONAL_COLUMNS
 from ledgerline.session import work_folder
 from ledgerline.sources.documents import DOCUMENT_OUTPUT
-from ledgerline.sources.tables import KeyedTable
+from ledgerline.sources.tables import write_once
 from ledgerline.sources.topic import write_topic
 
 log = logging.getLogger(__name__)
@@ -136,15 +136,9 @@ def merged_transactions(spark: SparkSession, data_dir: str, columns: Sequence[st
 
 
 def merge_transactions_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert all accepted messages into a copy of the stored table by
-    ``transaction_id`` (last arrival wins) and return the merged table as
-    written."""
-    table = KeyedTable(
-        spark, target or work_folder(spark, "transactions"), RELATIONAL_SCHEMA, TABLE_KEYS["transactions"]
-    )
-    table.create(stored_transactions(spark, data_dir), unique=True)
-    table.upsert(to_relational(latest_transactions(accepted(spark, data_dir))))
-    return table.read()
+    """The stored table with all accepted messages merged in by ``transaction_id``
+    (last arrival wins), written as a new table."""
+    return write_once(merged_transactions(spark, data_dir), target or work_folder(spark, "transactions"))
 
 
 def _merged_for_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,12 +162,8 @@ def merged_sales_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_index_from_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a search index (keyed by ``_id``) from the stored table and return it."""
-    from ledgerline.plans.documents import INDEX_SCHEMA
-
     docs = document_fields(from_relational(stored_transactions(spark, data_dir)))
-    index = KeyedTable(spark, target or work_folder(spark, "index"), INDEX_SCHEMA, ["_id"])
-    index.create(docs.select(*DOCUMENT_OUTPUT), unique=True)
-    return index.read()
+    return write_once(docs.select(*DOCUMENT_OUTPUT), target or work_folder(spark, "index"))
 
 
 def publish_transactions(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -1,7 +1,6 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
-They work on any path Spark can read (local, HDFS, object stores), which the
-keyed tables need for their version pointer.
+They work on any path Spark can read (local, HDFS, object stores).
 """
 
 from __future__ import annotations
@@ -16,49 +15,9 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def write_text_new(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file that must not exist yet.
-
-    The text goes to a hidden sibling first and is renamed into place, so a
-    reader never sees a partial file. Returns False if the name is taken.
-    """
-    fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    if fs.exists(p):
-        return False
-    tmp = jvm.org.apache.hadoop.fs.Path(
-        p.getParent(), "." + p.getName() + "." + jvm.java.util.UUID.randomUUID().toString()
-    )
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    return bool(fs.rename(tmp, p))
+    fs.mkdirs(p)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -1,40 +1,27 @@
-"""Keyed tables: relational-style upsert targets on Parquet, and JDBC upserts.
+"""Tables that streams write to: Parquet by batch, and upserts into databases.
 
-Parquet has no upsert, and overwriting a folder while reading it is unsafe. A
-``KeyedTable`` therefore keeps immutable parts, dealt into buckets by a hash of
-the key, and a file per commit that lists the parts of every bucket::
+A ``BatchTable`` is a Parquet table partitioned by the micro-batch that wrote each
+row. A batch replaces its own partition (dynamic partition overwrite), so one that
+is delivered again after a crash leaves the same table. With ``keys`` the table has
+one row per key, which readers get by one aggregation over all batches: the row with
+the greatest order wins, and among equal orders that of the later batch.
 
-    <root>/<n>-<id>/_bucket=<b>/    rows that commit n wrote to bucket b
-    <root>/_commits/<n>             the whole table as of commit n
+Rows may carry order columns (for example arrival time, partition, offset), so
+batches that arrive out of order still leave each key at its last version. Rows
+without order values, such as those a table starts with, lose to any ordered row.
 
-An upsert writes only its own rows and then creates the next commit file
-(create-only, so two writers cannot both take a number). A reader opens one
-commit file, however many came before. Buckets with one part are read as they
-are. The parts of the others are folded in one distributed aggregation: per key,
-the row with the greatest order wins, and among equal orders the later commit.
+Readers do more work the more batches there are. Between runs, ``copy_to`` writes
+the table as it stands to a new folder, where it starts again from one partition.
 
-Parts are merged in levels: once a bucket ends in ``fold_at`` parts of one level,
-these become one part of the next. So the parts of a bucket grow with the
-logarithm of its upserts, and no upsert rewrites the whole table. A crash before
-a commit leaves an unreferenced folder that readers ignore; a replayed batch
-upserts the same rows again with the same outcome.
-
-Rows may carry order columns (for example arrival time, partition, offset),
-so batches that arrive out of order still leave each key at its last version.
-Rows without order values (such as the rows a table starts with) lose to any
-ordered row.
-
-A ``DatabaseTable`` takes the same upserts in PostgreSQL (``ON CONFLICT``) or
+A ``DatabaseTable`` takes the same writes in PostgreSQL (``ON CONFLICT``) or
 MySQL (``ON DUPLICATE KEY UPDATE``): ``upsert_jdbc`` runs the statement per
 partition with a DB-API connection factory, in chunks with retries.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 import time
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark import cloudpickle
@@ -45,184 +32,67 @@ from pyspark.sql import types as T
 from ledgerline.operators.latest import keep_last
 from ledgerline.sources import fs
 
-_COMMIT = "_commit"
-_BUCKET = "_bucket"
-# The level of rows a table starts with: merges of upserts do not reach it.
-_FIRST_ROWS = 99
+_BATCH = "_batch"
+# The partition of the rows a table starts with, before any batch.
+_FIRST_ROWS = -1
 
 # The partition writer runs in Python workers; ship it by value so executors
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class KeyedTable:
-    """A Parquet table kept one row per key by committed upserts.
-
-    ``buckets`` is fixed when the table is created; give large tables enough of
-    them that one bucket suits a few tasks.
-    """
+class BatchTable:
+    """A Parquet table partitioned by batch; one row per key if it has ``keys``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        buckets: int = 4,
-        fold_at: int = 8,
+        self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = (), order: Sequence[str] = ()
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.order = list(order)
-        self.buckets = buckets
-        self.fold_at = fold_at
-        self._version = -1
-
-    # -- commits ------------------------------------------------------------
-    def _state(self) -> dict | None:
-        """The latest commit, looked for from the last one seen; None without one."""
-        if self._version < 0:
-            names = fs.list_names(self.spark, f"{self.root}/_commits")
-            self._version = max((int(n) for n in names if n.isdigit()), default=-1)
-        while fs.exists(self.spark, f"{self.root}/_commits/{self._version + 1}"):
-            self._version += 1
-        if self._version < 0:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{self._version}"))
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether an upsert was committed with this batch id or a later one."""
-        state = self._state()
-        return state is not None and state["last_batch"] >= batch_id
-
-    def exists(self) -> bool:
-        return self._state() is not None
-
-    def _write(self, rows: DataFrame, buckets: int) -> dict[str, str]:
-        """Write rows by bucket for the next commit; returns each bucket's new folder."""
-        folder = f"{self._version + 1}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(buckets)))
-            .hint("rebalance", F.col(_BUCKET))
-            .write.partitionBy(_BUCKET).parquet(f"{self.root}/{folder}")
-        )
-        names = fs.list_names(self.spark, f"{self.root}/{folder}")
-        return {n.partition("=")[2]: f"{folder}/{n}" for n in names if n.startswith(f"{_BUCKET}=")}
 
-    def _commit(self, state: dict) -> None:
-        version = self._version + 1
-        if not fs.write_text_new(self.spark, f"{self.root}/_commits/{version}", json.dumps(state)):
-            raise RuntimeError(f"another writer committed version {version} of {self.root}")
-        self._version = version
-
-    # -- reads --------------------------------------------------------------
-    def _scan(self, parts: list[list]) -> DataFrame:
-        schema = T.StructType([*self.schema.fields, T.StructField(_COMMIT, T.LongType())])
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for _, folder in parts])
-
-    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The table as of the latest commit, one row per key. With ``columns``,
-        only these, the keys and the order columns are scanned."""
-        state = self._state()
-        if state is None:
-            raise FileNotFoundError(f"keyed table {self.root} has no committed version")
-        columns = list(columns or self.schema.fieldNames())
-        single = [parts[0] for parts in state["parts"].values() if len(parts) == 1]
-        several = [part for parts in state["parts"].values() if len(parts) > 1 for part in parts]
-        found = []
-        if single:
-            found.append(self._scan(single).select(*columns))
-        if several:
-            needed = dict.fromkeys([*self.keys, *columns, *self.order, _COMMIT])
-            found.append(keep_last(self._scan(several).select(*needed), self.keys, [*self.order, _COMMIT]).select(*columns))
-        if not found:
-            return self.spark.createDataFrame([], self.schema).select(*columns)
-        return found[0] if len(found) == 1 else found[0].union(found[1])
-
-    # -- writes -------------------------------------------------------------
-    def create(self, initial: DataFrame | None = None, unique: bool = False) -> bool:
-        """Create the table once (empty or from ``initial``); False if it exists.
-
-        ``initial`` is reduced to one row per key unless the caller states its
-        keys are ``unique`` already (a primary key), which saves a shuffle of
-        the whole table.
-        """
-        if self.exists():
+    def create(self, initial: DataFrame | None = None) -> bool:
+        """Create the table, empty or from ``initial``, unless it holds a batch
+        already; False if it does."""
+        fs.make_folder(self.spark, self.root)
+        if any(name.startswith(f"{_BATCH}=") for name in fs.list_names(self.spark, self.root)):
             return False
-        made = {}
         if initial is not None:
-            rows = _conform(initial, self.schema)
-            if not unique:
-                rows = keep_last(rows, self.keys, self.order or self.keys)
-            made = self._write(rows.withColumn(_COMMIT, F.lit(0).cast("long")), self.buckets)
-        parts = {bucket: [[_FIRST_ROWS, folder]] for bucket, folder in made.items()}
-        self._commit({"buckets": self.buckets, "last_batch": -1, "parts": parts})
-        return True
-
-    def upsert(self, incoming: DataFrame, batch_id: int | None = None) -> None:
-        """Commit the last row per key of ``incoming``. A stream's ``batch_id`` is
-        recorded in the same atomic commit."""
-        self.create()
-        state = self._state()
-        rows = keep_last(_conform(incoming, self.schema), self.keys, self.order or self.keys)
-        made = self._write(rows.withColumn(_COMMIT, F.lit(self._version + 1).cast("long")), state["buckets"])
-        for bucket, folder in made.items():
-            state["parts"].setdefault(bucket, []).append([0, folder])
-        if batch_id is not None:
-            state["last_batch"] = max(state["last_batch"], batch_id)
-        self._commit(state)
-        while self._fold(state):
-            pass
-
-    def _fold(self, state: dict) -> bool:
-        """Merge the last parts of every bucket that ends in enough parts of one
-        level; False if none does."""
-        due = {}
-        for bucket, parts in state["parts"].items():
-            last = parts[-self.fold_at:]
-            if len(last) == self.fold_at and last[0][0] == last[-1][0]:
-                due[bucket] = last
-        if not due:
-            return False
-        rows = self._scan([part for parts in due.values() for part in parts])
-        made = self._write(keep_last(rows, self.keys, [*self.order, _COMMIT]), state["buckets"])
-        for bucket, parts in due.items():
-            state["parts"][bucket][-self.fold_at:] = [[parts[0][0] + 1, made[bucket]]]
-        self._commit(state)
+            self.write(initial, _FIRST_ROWS)
         return True
 
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the content of batch ``batch_id``."""
+        rows = _conform(rows, self.schema).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(_BATCH).parquet(self.root)
 
-class BatchLog:
-    """An append-only Parquet table written at most once per batch id.
-
-    Streaming ``foreachBatch`` sinks are at least once: a batch can be
-    delivered again after a restart. ``write`` skips a batch id that is
-    already committed, so every batch's rows land exactly once.
-    """
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The table after all batches. With ``columns``, only these, the keys and
+        the order columns are scanned."""
+        columns = list(columns or self.schema.fieldNames())
+        schema = T.StructType([*self.schema.fields, T.StructField(_BATCH, T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(self.root)
+        if not self.keys:
+            return rows.select(*columns)
+        order = [*self.order, _BATCH]
+        needed = dict.fromkeys([*self.keys, *columns, *order])
+        return keep_last(rows.select(*needed), self.keys, order).select(*columns)
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
+    def copy_to(self, root: str) -> BatchTable:
+        """A new table in the folder ``root`` that starts from this one's rows."""
+        copy = BatchTable(self.spark, root, self.schema, self.keys, self.order)
+        if not copy.create(self.read()):
+            raise FileExistsError(f"{root} holds a table already")
+        return copy
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Append ``df`` as batch ``batch_id`` unless it was committed already."""
-        if fs.exists(self.spark, f"{self.root}/commits/{batch_id}"):
-            return False
-        folder = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        _conform(df, self.schema).write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        return fs.write_text_new(self.spark, f"{self.root}/commits/{batch_id}", folder)
 
-    def read(self) -> DataFrame:
-        """All committed batches."""
-        if not fs.exists(self.spark, f"{self.root}/commits"):
-            return self.spark.createDataFrame([], self.schema)
-        # The commit files, one line each, are read by tasks, not one by one here.
-        names = self.spark.read.text(f"{self.root}/commits").collect()
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{r['value']}" for r in names])
+def write_once(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a whole table to a new folder and read it back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -397,7 +267,7 @@ def upsert_jdbc(
 
 
 class DatabaseTable:
-    """A database table that takes the upserts of a ``KeyedTable``.
+    """A database table that takes the writes of a keyed ``BatchTable``.
 
     ``connect`` opens a DB-API connection with ``%s`` parameters; it runs on the
     executors, and once on the driver to create the table. With ``order`` columns
@@ -423,7 +293,7 @@ class DatabaseTable:
         self.order = list(order)
         self.writers = writers
 
-    def create(self, initial: DataFrame | None = None, unique: bool = False) -> None:
+    def create(self, initial: DataFrame | None = None) -> None:
         """Create the table if it is missing, and add the ``initial`` rows."""
         fields = [f for f in self.schema.fields if f.name not in self.order]
         if self.order:
@@ -435,11 +305,11 @@ class DatabaseTable:
         finally:
             conn.close()
         if initial is not None:
-            self.upsert(initial)
+            self.write(initial)
 
-    def upsert(self, incoming: DataFrame) -> None:
-        """Write the last row per key of ``incoming``."""
-        rows = keep_last(_conform(incoming, self.schema), self.keys, self.order or self.keys)
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Upsert the last row per key of ``rows``; repeating a batch is harmless."""
+        rows = keep_last(_conform(rows, self.schema), self.keys, self.order or self.keys)
         if self.order:
             # Fixed width, so that text sorts as the arrival order does.
             time, *places = self.order

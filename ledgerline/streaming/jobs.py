@@ -2,17 +2,14 @@
 
 Every job reads the topic from the earliest offset, decodes it with the strict
 rules (rejected records are set aside, never fatal) and writes through
-``foreachBatch`` sinks that tolerate a replayed batch:
-
-* keyed tables take upserts ordered by arrival (a replay rewrites the same
-  rows, and a late batch cannot overwrite a later version);
-* totals come from Spark's streaming aggregation in ``update`` mode, which
-  emits only changed keys with their absolute values, so writing them again is
-  harmless; state and offsets live in the query checkpoint. The relational
-  job instead keeps its daily sums in a table whose additions are committed
-  with their batch id, so it reads the topic once for all of its outputs;
-* append-only outputs go to a ``BatchLog`` that skips batch ids already
-  committed.
+``foreachBatch`` into tables partitioned by batch. A batch that is delivered again
+replaces its own partition, so nothing is lost or counted twice:
+
+* keyed tables order rows by arrival, so a late batch cannot replace a later version;
+* totals come from Spark's streaming aggregation in ``update`` mode, which emits only
+  changed keys with their absolute values; state and offsets live in the query
+  checkpoint. The relational job instead keeps each batch's own daily sums, so it
+  reads the topic once for all of its outputs.
 
 No watermark is set: the totals accept records however late they arrive.
 The streaming aggregations' state is bounded by the keys (categories, dates,
@@ -38,6 +35,7 @@ from ledgerline.functions.decode import accepted_rows, decode_messages, rejected
 from ledgerline.functions.encode import document_fields, to_relational
 from ledgerline.operators import totals
 from ledgerline.operators.breakdowns import terms_breakdown
+from ledgerline.operators.latest import keep_last
 from ledgerline.operators.running import running_total
 from ledgerline.plans.common import stored_transactions, table_path
 from ledgerline.sources.console import print_records
@@ -58,11 +56,11 @@ from ledgerline.schemas import (
 )
 from ledgerline.session import prepare_session, work_folder
 from ledgerline.sources.tables import (
-    BatchLog,
+    BatchTable,
     DatabaseTable,
-    KeyedTable,
     create_table_statement,
     upsert_statement,
+    write_once,
 )
 from ledgerline.sources.topic import TopicStream, read_topic_stream
 
@@ -97,10 +95,20 @@ RUNNING_ROWS_SCHEMA = T.StructType(
         T.StructField("totalCost", T.DoubleType()),
     ]
 )
+# Each category's running total at the end of a period.
+CLOSINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("productCategory", T.StringType()),
+        T.StructField("total_sales", T.DoubleType()),
+        T.StructField("closed_before", T.TimestampType()),
+    ]
+)
 CATEGORY_COUNTS_SCHEMA = T.StructType(
     [T.StructField("productCategory", T.StringType()), T.StructField("doc_count", T.LongType())]
 )
 
+# A record time after all records, for a topic that has ended.
+END_OF_TOPIC = "9999-01-01 00:00:00"
 # How often the dashboard numbers refresh.
 DASHBOARD_REFRESH = "20 seconds"
 
@@ -160,7 +168,7 @@ def console_stream(spark: SparkSession, source: TopicStream, checkpoint: str | N
 def totals_job(
     spark: SparkSession,
     source: TopicStream,
-    target: KeyedTable,
+    target: BatchTable,
     aggregate: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     available_now: bool = True,
@@ -170,16 +178,13 @@ def totals_job(
     target.create()
     changed = aggregate(accepted_rows(decoded_stream(spark, source)))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(batch)
-
-    writer = changed.writeStream.outputMode("update").foreachBatch(write)
+    writer = changed.writeStream.outputMode("update").foreachBatch(target.write)
     return _run(writer, checkpoint, available_now)
 
 
 def _stream_totals(spark, data_dir, name, schema, keys, aggregate) -> DataFrame:
     root = work_folder(spark, name)
-    table = KeyedTable(spark, f"{root}/table", schema, keys, buckets=1)
+    table = BatchTable(spark, f"{root}/table", schema, keys)
     _finish(totals_job(spark, _topic_source(data_dir), table, aggregate, f"{root}/checkpoint"))
     return table.read()
 
@@ -210,159 +215,137 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- cumulative per-category table ------------------------------------------
 
-DAILY_SCHEMA = SALES_PER_CATEGORY_SCHEMA
-
-
 class SalesTables:
-    """The three totals tables plus the daily (date, category) sums they are
-    derived from. The sums are a keyed Parquet table under ``root``, and so are
-    the totals unless ``database_table`` makes them from a name and a schema."""
+    """The three totals tables plus the (date, category) sums of every batch that they
+    are derived from. The sums are Parquet under ``root``, and so are the totals unless
+    ``database_table`` makes them from a name and a schema."""
 
     def __init__(self, spark: SparkSession, root: str,
                  database_table: Callable[[str, T.StructType], DatabaseTable] | None = None):
-        def table(name: str, schema: T.StructType) -> KeyedTable | DatabaseTable:
+        def table(name: str, schema: T.StructType) -> BatchTable | DatabaseTable:
             if database_table is not None:
                 return database_table(name, schema)
-            return KeyedTable(spark, f"{root}/{name}", schema, TABLE_KEYS[name], buckets=1)
+            return BatchTable(spark, f"{root}/{name}", schema, TABLE_KEYS[name])
 
-        self.daily = KeyedTable(spark, f"{root}/daily_category_sales", DAILY_SCHEMA,
-                                ["transaction_date", "category"], buckets=1)
+        self.batch_sums = BatchTable(spark, f"{root}/batch_sums", SALES_PER_CATEGORY_SCHEMA)
         self.per_category = table("sales_per_category", SALES_PER_CATEGORY_SCHEMA)
         self.per_day = table("sales_per_day", SALES_PER_DAY_SCHEMA)
         self.per_month = table("sales_per_month", SALES_PER_MONTH_SCHEMA)
 
     def create(self) -> None:
-        for t in (self.daily, self.per_category, self.per_day, self.per_month):
+        for t in (self.batch_sums, self.per_category, self.per_day, self.per_month):
             t.create()
 
-    def add_batch(self, kept: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch's records to the daily sums, exactly once, then
-        rewrite the totals they affect.
-
-        The new absolute daily sums are committed together with the batch id,
-        so a replayed batch finds its id and is not added again; the derived
-        totals are rewritten either way (absolute values, harmless to repeat).
-        """
-        sums = totals.daily_category_sales(kept).persist()
+    def add_batch(self, kept: DataFrame, batch_id: int, with_day_and_month: bool = True) -> None:
+        """Store one micro-batch's sums, then rewrite the totals they affect: each
+        affected category's cumulative rows from its earliest changed date on, and the
+        affected dates and months. A batch delivered again replaces its own sums."""
+        self.batch_sums.write(totals.daily_category_sales(kept), batch_id)
+        changed = kept.where(F.col("transactionDate").isNotNull()).select(
+            F.to_date("transactionDate").alias("transaction_date"), F.col("productCategory").alias("category")
+        ).distinct().persist()
+        daily = self.batch_sums.read().groupBy("transaction_date", "category").agg(
+            F.sum("total_sales").alias("total_sales")
+        ).persist()
         try:
-            keys = ["transaction_date", "category"]
-            if not self.daily.has_batch(batch_id):
-                stored = self.daily.read().join(sums.select(*keys), keys).withColumnRenamed(
-                    "total_sales", "_stored"
-                )
-                added = sums.join(stored, keys, "left").select(
-                    *keys, (F.col("total_sales") + F.coalesce(F.col("_stored"), F.lit(0.0))).alias("total_sales")
-                )
-                self.daily.upsert(added, batch_id)
-            self.apply(sums, store_daily=False)
-        finally:
-            sums.unpersist()
-
-    def apply(self, changed: DataFrame, with_day_and_month: bool = True, store_daily: bool = True) -> None:
-        """Store changed absolute daily sums, then rewrite the totals they
-        affect: each affected category's cumulative rows from its earliest
-        changed date on, and the affected dates and months."""
-        changed = changed.persist()
-        try:
-            if store_daily:
-                self.daily.upsert(changed)
-            daily = self.daily.read()
             first = changed.groupBy("category").agg(F.min("transaction_date").alias("_from"))
-            affected = daily.join(first, "category").where(F.col("transaction_date") >= F.col("_from"))
-            history = daily.join(first, "category").select("transaction_date", "category", "total_sales")
-            cumulative = totals.cumulate_by_category(history).join(
-                affected.select("transaction_date", "category"), ["transaction_date", "category"]
-            )
-            self.per_category.upsert(cumulative)
+            history = totals.cumulate_by_category(daily.join(first.select("category"), "category"))
+            self.per_category.write(history.join(first, "category").where("transaction_date >= _from"), batch_id)
             if with_day_and_month:
-                dates = changed.select("transaction_date").distinct()
-                self.per_day.upsert(
-                    daily.join(dates, "transaction_date").groupBy("transaction_date")
-                    .agg(F.sum("total_sales").alias("total_sales"))
+                day = F.col("transaction_date")
+                self.per_day.write(
+                    daily.join(changed.select("transaction_date").distinct(), "transaction_date")
+                    .groupBy("transaction_date").agg(F.sum("total_sales").alias("total_sales")),
+                    batch_id,
                 )
-                months = changed.select(
-                    F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")
-                ).distinct()
-                self.per_month.upsert(
-                    daily.withColumn("year", F.year("transaction_date"))
-                    .withColumn("month", F.month("transaction_date"))
-                    .join(months, ["year", "month"])
-                    .groupBy("year", "month").agg(F.sum("total_sales").alias("total_sales"))
+                months = changed.select(F.year(day).alias("year"), F.month(day).alias("month")).distinct()
+                self.per_month.write(
+                    daily.withColumns({"year": F.year(day), "month": F.month(day)}).join(months, ["year", "month"])
+                    .groupBy("year", "month").agg(F.sum("total_sales").alias("total_sales")),
+                    batch_id,
                 )
         finally:
             changed.unpersist()
-
-
-def daily_sums_job(
-    spark: SparkSession,
-    kept: DataFrame,
-    tables: SalesTables,
-    checkpoint: str,
-    with_day_and_month: bool = True,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Stateful (date, category) sums in update mode, applied to the totals
-    tables after each batch. State holds one row per (date, category)."""
-    tables.create()
-    changed = totals.daily_category_sales(kept)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tables.apply(batch, with_day_and_month)
-
-    writer = changed.writeStream.outputMode("update").foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
+            daily.unpersist()
 
 
 def stream_sales_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative sales_per_category table maintained over the stream."""
     root = work_folder(spark, "stream-sales-per-category")
     tables = SalesTables(spark, f"{root}/tables")
-    kept = accepted_rows(decoded_stream(spark, _topic_source(data_dir)))
-    _finish(daily_sums_job(spark, kept, tables, f"{root}/checkpoint", with_day_and_month=False))
+    tables.create()
+    kept = accepted_rows(decoded_stream(spark, _topic_source(data_dir))).where(F.col("productCategory").isNotNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            tables.add_batch(batch, batch_id, with_day_and_month=False)
+        finally:
+            batch.unpersist()
+
+    _finish(_run(kept.writeStream.foreachBatch(write), f"{root}/checkpoint"))
     return tables.per_category.read()
 
 
 # -- running totals -----------------------------------------------------------
 
-def running_rows_job(spark: SparkSession, source: TopicStream, rows: BatchLog, checkpoint: str,
+def running_rows_job(spark: SparkSession, source: TopicStream, rows: BatchTable, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Gather what running totals need of every record, once per batch id."""
     stream = accepted_rows(decoded_stream(spark, source)).where(
         F.col("productCategory").isNotNull()
     ).select(*RUNNING_ROWS_SCHEMA.names)
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: rows.write(batch, batch_id))
+    writer = stream.writeStream.foreachBatch(rows.write)
     return _run(writer, checkpoint, available_now)
 
 
-def running_totals(rows: BatchLog, closed_before: str | None = None) -> DataFrame:
-    """Each category's running total after every gathered record, in arrival order.
+def running_totals(rows: BatchTable, closings: BatchTable, closed_before: str = END_OF_TOPIC) -> DataFrame:
+    """Each category's running total after every record of the period that ends at
+    ``closed_before``, in arrival order.
 
-    A record that arrived earlier than others may be delivered in a later batch,
-    and a total once given out cannot be taken back. So totals are computed from
-    all gathered records: at the end of the topic, or, on an endless one, up to a
-    record time that the caller knows to be closed.
+    A record that arrived earlier than others may be delivered in a later batch, and a
+    total once given out cannot be taken back. So totals are given out period by period,
+    once the caller knows a record time to be closed. ``closings`` keeps every
+    category's total at the end of each period. A call goes on from the last period
+    before its own and reads only records that arrived since. Closing a period again
+    gives the same rows.
     """
-    gathered = rows.read()
-    if closed_before is not None:
-        gathered = gathered.where(F.col("arrival_ts") < F.to_timestamp(F.lit(closed_before)))
-    return running_total(gathered, ["productCategory"], "totalCost").select(
-        "partition", "offset", "transactionId", "productCategory", "running_total"
+    until = F.to_timestamp(F.lit(closed_before))
+    before = keep_last(closings.read().where(F.col("closed_before") < until), ["productCategory"], ["closed_before"])
+    since = before.agg(F.max("closed_before")).first()[0]
+    gathered = rows.read().where(F.col("arrival_ts") < until)
+    if since is not None:
+        gathered = gathered.where(F.col("arrival_ts") >= F.lit(since))
+    carried = write_once(before.select("productCategory", F.col("total_sales").alias("_carried")), work_folder(rows.spark, "carried"))
+
+    sums = gathered.groupBy("productCategory").agg(F.sum("totalCost").alias("_own"))
+    total = F.coalesce("_carried", F.lit(0.0)) + F.coalesce("_own", F.lit(0.0))
+    closings.write(
+        carried.join(sums, "productCategory", "full").select("productCategory", total.alias("total_sales"), until.alias("closed_before")),
+        int(rows.spark.range(1).select(F.unix_seconds(until)).first()[0]),
+    )
+    return running_total(gathered, ["productCategory"], "totalCost").join(carried, "productCategory", "left").select(
+        "partition", "offset", "transactionId", "productCategory",
+        (F.col("running_total") + F.coalesce("_carried", F.lit(0.0))).alias("running_total"),
     )
 
 
 def stream_running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intermediate per-category running total over the stream."""
     root = work_folder(spark, "stream-running-sales")
-    rows = BatchLog(spark, f"{root}/rows", RUNNING_ROWS_SCHEMA)
+    rows = BatchTable(spark, f"{root}/rows", RUNNING_ROWS_SCHEMA)
+    closings = BatchTable(spark, f"{root}/closings", CLOSINGS_SCHEMA)
+    rows.create()
+    closings.create()
     _finish(running_rows_job(spark, _topic_source(data_dir), rows, f"{root}/checkpoint"))
-    return running_totals(rows)
+    return running_totals(rows, closings)
 
 
 # -- keyed tables over the stream ---------------------------------------------
 
-def latest_table(spark: SparkSession, root: str) -> KeyedTable:
+def latest_table(spark: SparkSession, root: str) -> BatchTable:
     """Decoded records keyed by transactionId, last arrival winning."""
-    return KeyedTable(spark, root, DECODED_SCHEMA, ["transactionId"], ARRIVAL_ORDER)
+    return BatchTable(spark, root, DECODED_SCHEMA, ["transactionId"], ARRIVAL_ORDER)
 
 
 def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +354,7 @@ def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = latest_table(spark, f"{root}/table")
     table.create()
     stream = accepted_rows(decoded_stream(spark, _topic_source(data_dir)))
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(batch))
+    writer = stream.writeStream.foreachBatch(table.write)
     _finish(_run(writer, f"{root}/checkpoint"))
     return table.read().select(*DECODED_OUTPUT)
 
@@ -380,22 +363,22 @@ INDEX_TABLE_SCHEMA = T.StructType([*INDEX_SCHEMA.fields, *ORDER_FIELDS])
 TRANSACTIONS_TABLE_SCHEMA = T.StructType([*RELATIONAL_SCHEMA.fields, *ORDER_FIELDS])
 
 
-def index_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> KeyedTable:
+def index_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> BatchTable:
     """A search index keyed by ``_id``; a later-arrived document replaces an
     earlier one whole. Documents it starts with carry no arrival order."""
-    table = KeyedTable(spark, root, INDEX_TABLE_SCHEMA, ["_id"], ORDER_COLUMNS)
+    table = BatchTable(spark, root, INDEX_TABLE_SCHEMA, ["_id"], ORDER_COLUMNS)
     if initial is not None:
-        table.create(_null_order(initial), unique=True)
+        table.create(_null_order(initial))
     return table
 
 
-def index_batch(table: KeyedTable, accepted: DataFrame) -> None:
+def index_batch(table: BatchTable, accepted: DataFrame, batch_id: int) -> None:
     """Write accepted records to the index keyed by transaction id."""
     docs = document_fields(_with_order(accepted), keep=ORDER_COLUMNS)
-    table.upsert(docs)
+    table.write(docs, batch_id)
 
 
-def read_index(table: KeyedTable) -> DataFrame:
+def read_index(table: BatchTable) -> DataFrame:
     return table.read(INDEX_SCHEMA.fieldNames())
 
 
@@ -404,7 +387,7 @@ def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "stream-index")
     table = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
     stream = accepted_rows(decoded_stream(spark, _topic_source(data_dir)))
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: index_batch(table, batch))
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: index_batch(table, batch, batch_id))
     _finish(_run(writer, f"{root}/checkpoint"))
     return read_index(table)
 
@@ -415,8 +398,10 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stream into accepted rows and a quarantine of rejected raw
     records, each batch written once; returns the quarantine."""
     root = work_folder(spark, "stream-quarantine")
-    good = BatchLog(spark, f"{root}/accepted", DECODED_SCHEMA)
-    bad = BatchLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    good = BatchTable(spark, f"{root}/accepted", DECODED_SCHEMA)
+    bad = BatchTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    good.create()
+    bad.create()
     stream = decoded_stream(spark, _topic_source(data_dir))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -450,7 +435,7 @@ class RelationalTarget:
             return DatabaseTable(connect, name, schema, TABLE_KEYS[name], dialect, order)
 
         if connect is None:
-            self.transactions = KeyedTable(
+            self.transactions = BatchTable(
                 spark, f"{root}/transactions", TRANSACTIONS_TABLE_SCHEMA, TABLE_KEYS["transactions"],
                 ORDER_COLUMNS,
             )
@@ -458,16 +443,17 @@ class RelationalTarget:
         else:
             self.transactions = database_table("transactions", TRANSACTIONS_TABLE_SCHEMA, ORDER_COLUMNS)
             self.sales = SalesTables(spark, f"{root}/totals", database_table)
-        self.quarantine = BatchLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def ensure_tables(self, initial_rows: DataFrame | None = None) -> list[str]:
         """Create the four tables once, before any write; returns their database
         DDL without the version column (timestamps keep milliseconds)."""
         if initial_rows is not None:
-            self.transactions.create(_null_order(initial_rows), unique=True)
+            self.transactions.create(_null_order(initial_rows))
         else:
             self.transactions.create()
         self.sales.create()
+        self.quarantine.create()
         ddl = [
             create_table_statement(name, schema, TABLE_KEYS[name], self.dialect)
             for name, schema in [
@@ -493,7 +479,7 @@ def relational_job(
     spark: SparkSession,
     source: TopicStream,
     target: RelationalTarget,
-    index: KeyedTable,
+    index: BatchTable,
     checkpoint: str,
     print_accepted: bool = True,
     available_now: bool = True,
@@ -521,8 +507,8 @@ def relational_job(
             try:
                 if print_accepted:
                     print_records(kept)
-                target.transactions.upsert(to_relational(_with_order(kept), keep=ORDER_COLUMNS))
-                index_batch(index, kept)
+                target.transactions.write(to_relational(_with_order(kept), keep=ORDER_COLUMNS), batch_id)
+                index_batch(index, kept, batch_id)
                 target.sales.add_batch(kept, batch_id)
             finally:
                 kept.unpersist()
@@ -573,8 +559,8 @@ COLLECTION_SCHEMA = DOCUMENT_SCHEMA
 def document_job(
     spark: SparkSession,
     source: TopicStream,
-    collection: BatchLog,
-    index: KeyedTable,
+    collection: BatchTable,
+    index: BatchTable,
     checkpoint: str,
     print_accepted: bool = True,
     available_now: bool = True,
@@ -589,7 +575,7 @@ def document_job(
             if print_accepted:
                 print_records(accepted)
             collection.write(document_fields(accepted).select(*DOCUMENT_COLUMNS), batch_id)
-            index_batch(index, accepted)
+            index_batch(index, accepted, batch_id)
         finally:
             accepted.unpersist()
 
@@ -599,7 +585,8 @@ def document_job(
 def document_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the document job; returns the documents appended to the collection."""
     root = work_folder(spark, "document-sales-stream")
-    collection = BatchLog(spark, f"{root}/collection", COLLECTION_SCHEMA)
+    collection = BatchTable(spark, f"{root}/collection", COLLECTION_SCHEMA)
+    collection.create()
     index = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
     _finish(document_job(spark, _topic_source(data_dir), collection, index, f"{root}/checkpoint"))
     return collection.read()
@@ -610,8 +597,8 @@ def document_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_dashboard_job(
     spark: SparkSession,
     source: TopicStream,
-    index: KeyedTable,
-    counts: KeyedTable,
+    index: BatchTable,
+    counts: BatchTable,
     checkpoint: str,
     every: str = DASHBOARD_REFRESH,
 ) -> StreamingQuery:
@@ -620,11 +607,11 @@ def live_dashboard_job(
     stream = accepted_rows(decoded_stream(spark, source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        index_batch(index, batch)
+        index_batch(index, batch, batch_id)
         fresh = terms_breakdown(index.read(["productCategory"]), "productCategory")
         previous = counts.read().select("productCategory").join(fresh, "productCategory", "left_anti")
         # Categories that vanished from the index drop to zero.
-        counts.upsert(fresh.unionByName(previous.withColumn("doc_count", F.lit(0).cast("long"))))
+        counts.write(fresh.unionByName(previous.withColumn("doc_count", F.lit(0).cast("long"))), batch_id)
 
     writer = stream.writeStream.foreachBatch(write).trigger(processingTime=every)
     return writer.option("checkpointLocation", checkpoint).start()
@@ -635,7 +622,7 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str, every: str = DASH
     stops once everything on the topic is processed and returns the counts."""
     root = work_folder(spark, "live-dashboard")
     index = index_table(spark, f"{root}/index", index_documents(spark, data_dir))
-    counts = KeyedTable(spark, f"{root}/counts", CATEGORY_COUNTS_SCHEMA, ["productCategory"], buckets=1)
+    counts = BatchTable(spark, f"{root}/counts", CATEGORY_COUNTS_SCHEMA, ["productCategory"])
     counts.create()
     query = live_dashboard_job(spark, _topic_source(data_dir), index, counts, f"{root}/checkpoint", every)
     try:
@@ -671,7 +658,7 @@ def retrying(write: Callable[[DataFrame, int], None], retries: int = 3) -> Calla
 def buffered_upsert_job(
     spark: SparkSession,
     source: TopicStream,
-    table: KeyedTable,
+    table: BatchTable,
     checkpoint: str,
     max_rows: int = 1000,
     interval: str = "200 milliseconds",
@@ -688,7 +675,7 @@ def buffered_upsert_job(
     def flush(batch: DataFrame, batch_id: int) -> None:
         if before_flush is not None:
             before_flush(batch_id)
-        table.upsert(to_relational(_with_order(batch), keep=ORDER_COLUMNS))
+        table.write(to_relational(_with_order(batch), keep=ORDER_COLUMNS), batch_id)
 
     writer = stream.writeStream.foreachBatch(retrying(flush, retries)).option(
         "checkpointLocation", checkpoint
@@ -697,11 +684,11 @@ def buffered_upsert_job(
     return writer.start()
 
 
-def transactions_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> KeyedTable:
+def transactions_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> BatchTable:
     """The relational transactions table with the arrival order of each row."""
-    table = KeyedTable(spark, root, TRANSACTIONS_TABLE_SCHEMA, TABLE_KEYS["transactions"], ORDER_COLUMNS)
+    table = BatchTable(spark, root, TRANSACTIONS_TABLE_SCHEMA, TABLE_KEYS["transactions"], ORDER_COLUMNS)
     if initial is not None:
-        table.create(_null_order(initial), unique=True)
+        table.create(_null_order(initial))
     return table
 
 

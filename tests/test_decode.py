@@ -71,6 +71,14 @@ ACCEPTED = [
     (_with(customerId=True), "customerId", "true"),
     (_with(customerId="øle"), "customerId", "øle"),
     (_with(productCategory="home "), "productCategory", "home "),
+    (_with(customerId="{braces}"), "customerId", "{braces}"),
+    (_with(customerId="007.50"), "customerId", "007.50"),
+    (_with(customerId="two\n12\nlines"), "customerId", "two\n12\nlines"),
+    # Text after the object is ignored.
+    *[(_with() + text, "transactionId", "t-100") for text in (" trailing", _with(), ",24", "}", " junk}", "]")],
+    # Of a repeated name the last value counts.
+    (_with()[:-1] + ', "productQuantity": 7}', "productQuantity", 7),
+    (_with()[:-1] + ', "customerId": "a", "customerId": 2.50}', "customerId", "2.50"),
 ]
 
 
@@ -106,12 +114,9 @@ REJECTED = [
     "",
     "null",
     "[" + _with() + "]",
-    _with() + " trailing",
-    _with() + _with(),
-    _with() + "," + _with(),
-    _with() + "}",
-    _with() + " junk}",
-    _with() + "]",
+    _with()[:-1] + ', "productPrice": "cheap", "productPrice": 1.0}',
+    _with()[:-1] + ', "productBrand": {"name": "x"}, "productBrand": "x"}',
+    _with()[:-1] + ', "transactionId": null}',
     None,
 ]
 
@@ -143,4 +148,18 @@ def test_fail_fast_names_the_record(spark):
 def test_filter_stays_above_the_parse(spark):
     plan = accepted_rows(_decode(spark, [_with()])).where(F.col("productCategory").isNotNull())
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert text.count("parseJson") == 1
+    assert text.count("from_json") == 2  # once for all records, once more for odd ones
+
+
+def test_other_names_can_be_forgiven(spark):
+    lower = _with().lower().replace("2024-06-27t", "2024-06-27T")
+    values = [
+        _with(couponCode={"x": [1]}), lower, _with(), _with(PRODUCTID="twice"), _with(ProductQuantity="many", productQuantity=_MISSING),
+        _with()[:-1] + ', "currency": "GBP", "Ünknown": 1}', _with(productİd=1), _with(transactionId=None), "{bad",
+    ]
+    rows = [_message(v, i) for i, v in enumerate(values)]
+    decoded = decode_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA), any_names=True)
+    got = {r["offset"]: r for r in decoded.collect()}
+    assert [i for i in got if got[i]["reason"] is None] == [0, 1, 2, 5, 6]
+    assert got[0]["transactionId"] == "t-100" and got[1]["productQuantity"] == 2 and got[5]["currency"] == "GBP"
+    assert got[3]["reason"] == "two names for one field"

@@ -21,7 +21,7 @@ from ledgerline.operators.latest import latest_transactions
 from ledgerline.plans import documents, ingest, sales
 from ledgerline.plans.common import accepted, messages, stored_transactions
 from ledgerline.schemas import RELATIONAL_COLUMNS
-from ledgerline.sources.tables import BatchLog, KeyedTable
+from ledgerline.sources.tables import BatchTable
 from ledgerline.sources.topic import TopicStream
 from ledgerline.streaming import jobs
 
@@ -63,7 +63,7 @@ def _rows(df):
 
 
 def test_category_totals_stream_equals_batch(spark, small, topic, scratch):
-    table = KeyedTable(spark, scratch + "/t", jobs.CATEGORY_TOTALS_SCHEMA, ["category"])
+    table = BatchTable(spark, scratch + "/t", jobs.CATEGORY_TOTALS_SCHEMA, ["category"])
     q = jobs.totals_job(spark, topic, table, totals.category_totals, scratch + "/cp")
     q.awaitTermination()
     assert len(q.recentProgress) > 2
@@ -71,16 +71,20 @@ def test_category_totals_stream_equals_batch(spark, small, topic, scratch):
 
 
 def test_running_sales_stream_equals_batch(spark, small, topic, scratch):
-    rows = BatchLog(spark, scratch + "/rows", jobs.RUNNING_ROWS_SCHEMA)
+    rows = BatchTable(spark, scratch + "/rows", jobs.RUNNING_ROWS_SCHEMA)
+    closings = BatchTable(spark, scratch + "/closings", jobs.CLOSINGS_SCHEMA)
+    rows.create()
+    closings.create()
     q = jobs.running_rows_job(spark, topic, rows, scratch + "/cp")
     q.awaitTermination()
     assert len(q.recentProgress) > 2
-    assert not rows.write(rows.read().limit(10), 1)  # batch 1 delivered again
-    expected = _rows(running.running_sales(accepted(spark, small)))
-    assert not diff(_rows(jobs.running_totals(rows)), expected)
-    closed = jobs.running_totals(rows, closed_before="2024-06-01 00:00:00")
-    assert 0 < closed.count() < len(expected)
-    assert set(_rows(closed.select("partition", "offset"))) < {r[:2] for r in expected}
+    expected = running.running_sales(accepted(spark, small))
+    # Period after period, the middle one closed twice, gives what one run gives.
+    found = []
+    for until in ("2024-06-01 00:00:00", "2024-10-01 00:00:00", "2024-10-01 00:00:00", jobs.END_OF_TOPIC):
+        found.append(_rows(jobs.running_totals(rows, closings, until)))
+    assert all(found) and not diff(found[1], found[2])
+    assert not diff(found[0] + found[1] + found[3], _rows(expected))
 
 
 def test_relational_job_equals_batch(spark, small, topic, scratch):

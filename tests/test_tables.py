@@ -1,16 +1,15 @@
-"""Keyed tables, batch logs and the database upsert writer."""
+"""Tables written by batches, and the database upsert writer."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources import fs
 from ledgerline.sources.tables import (
-    BatchLog,
-    KeyedTable,
+    BatchTable,
     create_table_statement,
     upsert_statement,
     write_partition_in_flushes,
@@ -40,68 +39,51 @@ def _as_dict(df):
 
 
 def test_last_arrival_wins_across_out_of_order_batches(spark, scratch):
-    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"], ["ts", "p", "o"], fold_at=2)
+    table = BatchTable(spark, scratch + "/t", SCHEMA, ["id"], ["ts", "p", "o"])
     table.create(_rows(spark, [("a", 1.0, None, None, None), ("b", 2.0, None, None, None)]))
-    table.upsert(_rows(spark, [("a", 10.0, _t(5), 0, 5), ("a", 11.0, _t(6), 0, 6)]))
+    table.write(_rows(spark, [("a", 10.0, _t(5), 0, 5), ("a", 11.0, _t(6), 0, 6)]), 0)
     # An older version of "a" arrives in a later batch: it must not win.
-    table.upsert(_rows(spark, [("a", 9.0, _t(4), 0, 4), ("c", 3.0, _t(1), 1, 1)]))
-    assert _as_dict(table.read()) == {"a": 11.0, "b": 2.0, "c": 3.0}
-    # Replaying a batch changes nothing, nor does merging its parts.
-    table.upsert(_rows(spark, [("a", 9.0, _t(4), 0, 4), ("c", 3.0, _t(1), 1, 1)]))
+    late = _rows(spark, [("a", 9.0, _t(4), 0, 4), ("c", 3.0, _t(1), 1, 1)])
+    table.write(late, 1)
     assert _as_dict(table.read()) == {"a": 11.0, "b": 2.0, "c": 3.0}
+    # Delivering a batch again changes nothing.
+    table.write(late, 1)
+    assert _as_dict(table.read(["id", "v"])) == {"a": 11.0, "b": 2.0, "c": 3.0}
     assert table.read().count() == 3
+    assert sorted(map(tuple, table.copy_to(scratch + "/copy").read().collect())) == sorted(map(tuple, table.read().collect()))
+    with pytest.raises(FileExistsError):
+        table.copy_to(scratch + "/copy")
 
 
-def test_unordered_upsert_replaces_by_key(spark, scratch):
-    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"])
+def test_unordered_rows_of_later_batches_win(spark, scratch):
+    table = BatchTable(spark, scratch + "/t", SCHEMA, ["id"])
     table.create()
-    table.upsert(_rows(spark, [("a", 1.0, None, None, None)]))
-    table.upsert(_rows(spark, [("a", 5.0, None, None, None)]))
+    assert table.read().count() == 0
+    table.write(_rows(spark, [("a", 1.0, None, None, None)]), 0)
+    table.write(_rows(spark, [("a", 5.0, None, None, None)]), 10)
+    table.write(_rows(spark, [("a", 4.0, None, None, None)]), 9)
     assert _as_dict(table.read()) == {"a": 5.0}
 
 
-def test_upsert_leaves_other_buckets_alone(spark, scratch):
-    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"], buckets=8, fold_at=3)
-    table.create(_rows(spark, [(f"k{i}", 0.0, None, None, None) for i in range(100)]))
-    before = table._state()["parts"]
-    for n in range(1, 11):
-        table.upsert(_rows(spark, [("k1", float(n), None, None, None)]), batch_id=n)
-    after = table._state()["parts"]
-    changed = [b for b in before if before[b] != after[b]]
-    assert len(before) == 8 and len(changed) == 1
-    # Ten upserts: one part of nine, one of one, and the first rows, never rewritten.
-    assert [level for level, _ in after[changed[0]]] == [99, 2, 0]
-    assert after[changed[0]][0] == before[changed[0]][0]
-    assert table.has_batch(10) and not table.has_batch(11)
-    expected = {f"k{i}": 10.0 if i == 1 else 0.0 for i in range(100)}
-    assert _as_dict(KeyedTable(spark, scratch + "/t", SCHEMA, ["id"]).read(["id", "v"])) == expected
-
-
-def test_readers_open_one_commit_file(spark, scratch, monkeypatch):
-    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"], buckets=1)
-    for n in range(12):
-        table.upsert(_rows(spark, [("a", float(n), None, None, None)]))
-    opened = []
-    read_text = fs.read_text
-    monkeypatch.setattr(fs, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
-    assert _as_dict(KeyedTable(spark, scratch + "/t", SCHEMA, ["id"]).read()) == {"a": 11.0}
-    assert len(opened) == 1
-
-
 def test_create_runs_once(spark, scratch):
-    table = KeyedTable(spark, scratch + "/t", SCHEMA, ["id"])
+    table = BatchTable(spark, scratch + "/t", SCHEMA, ["id"])
     assert table.create(_rows(spark, [("a", 1.0, None, None, None)]))
     assert not table.create(_rows(spark, [("z", 1.0, None, None, None)]))
     assert _as_dict(table.read()) == {"a": 1.0}
 
 
-def test_batch_log_writes_each_batch_once(spark, scratch):
-    log = BatchLog(spark, scratch + "/log", SCHEMA)
-    batch = _rows(spark, [("a", 1.0, None, None, None)])
-    assert log.write(batch, 0)
-    assert not log.write(batch, 0)
-    assert log.write(batch, 1)
-    assert log.read().count() == 2
+def test_half_written_batch_is_replaced(spark, scratch):
+    """A write that fails in a task leaves the table as it was, and the batch can come again."""
+    table = BatchTable(spark, scratch + "/t", SCHEMA)
+    table.create()
+    batch = _rows(spark, [(str(i), 1.0, None, None, None) for i in range(100)])
+    fails = F.when(F.col("id") == "77", F.raise_error(F.lit("made-up loss of a disk"))).otherwise(F.col("v"))
+    with pytest.raises(Exception, match="made-up loss"):
+        table.write(batch.withColumn("v", fails), 0)
+    assert table.read().count() == 0
+    table.write(batch, 0)
+    table.write(batch, 0)
+    assert table.read().count() == 100
 
 
 def test_statements():

@@ -1,6 +1,7 @@
 -- Every record of txn_messages with its twelve decoded fields and a
 -- "rejected" flag, by the strict decoding rules, in DuckDB SQL.
--- An independent statement of the rules used to test the Spark decoder.
+-- An independent statement of the rules used to test the Spark decoder, for
+-- messages without repeated names or text after the object.
 -- Times are UTC wall-clock TIMESTAMPs.
 WITH raw AS (
     SELECT "partition", "offset", timezone('UTC', "timestamp") AS arrival_ts, "key", "value",

@@ -9,9 +9,9 @@ before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import ARRIVAL_ORDER
@@ -28,18 +28,27 @@ def keep_last(
     first, so a row without an order (for example a stored row) loses to any
     arriving row. Keys are compared exactly; rows with a null key form one group.
     """
+    return _keep(df, keys, order, F.max_by)
+
+
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """One row per distinct ``keys``: the whole row that is first by ``order``."""
+    return _keep(df, keys, order, F.min_by)
+
+
+def _keep(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]) -> DataFrame:
     keys = list(keys)
     cols = df.columns
     others = [c for c in cols if c not in keys]
     picked = (
         df.groupBy(*keys)
         .agg(
-            F.max_by(
+            pick(
                 F.struct(*[F.col(c) for c in others]),
                 F.struct(*[F.col(c) for c in order]),
-            ).alias("_last")
+            ).alias("_kept")
         )
-        .select(*keys, *[F.col("_last")[c].alias(c) for c in others])
+        .select(*keys, *[F.col("_kept")[c].alias(c) for c in others])
     )
     return picked.select(*cols)
 

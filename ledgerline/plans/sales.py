@@ -28,7 +28,9 @@ CATEGORY_TOTALS_SQL = (
 )
 CATEGORY_TOTALS_DEDUPED_SQL = (
     "SELECT \"productCategory\" AS category, sum(\"totalCost\") AS total_sales "
-    f"FROM {_DEDUPED} GROUP BY 1"
+    "FROM (SELECT *, row_number() OVER (PARTITION BY \"transactionId\" ORDER BY arrival_ts DESC, "
+    f"\"partition\" DESC, \"offset\" DESC) AS rn FROM ({ACCEPTED_TRANSACTIONS_SQL})) "
+    "WHERE rn = 1 AND \"productCategory\" IS NOT NULL GROUP BY 1"
 )
 
 
@@ -98,9 +100,12 @@ RUNNING_SALES_BY_CUSTOMER_SQL = (
 )
 
 
-def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records with a category, each transaction at its last-arrived version."""
-    rows = accepted(spark, data_dir).where(F.col("productCategory").isNotNull())
+def _with_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted(spark, data_dir).where(F.col("productCategory").isNotNull())
+
+
+def _deduped(rows: DataFrame) -> DataFrame:
+    """Each transaction at its last-arrived version among the records given."""
     return keep_last(
         rows.select(*ARRIVAL_ORDER, "transactionId", "productCategory", "totalCost", "transactionDate"),
         ["transactionId"],
@@ -158,18 +163,19 @@ def sales_per_month_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_totals_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per category, each transaction once at its latest version."""
-    return totals.category_totals(_deduped(spark, data_dir))
+    """Sales per category, each transaction once at its latest version; one whose
+    latest version has no category counts nowhere."""
+    return totals.category_totals(_deduped(accepted(spark, data_dir)))
 
 
 def sales_per_day_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per event date, each transaction once at its latest version."""
-    return totals.sales_per_day(_deduped(spark, data_dir), totals.EVENT_TIME)
+    return totals.sales_per_day(_deduped(_with_category(spark, data_dir)), totals.EVENT_TIME)
 
 
 def sales_per_month_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per event year and month, each transaction once at its latest version."""
-    return totals.sales_per_month(_deduped(spark, data_dir), totals.EVENT_TIME)
+    return totals.sales_per_month(_deduped(_with_category(spark, data_dir)), totals.EVENT_TIME)
 
 
 def running_sales(spark: SparkSession, data_dir: str) -> DataFrame:

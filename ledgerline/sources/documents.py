@@ -17,21 +17,21 @@ from ledgerline.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 def parse_documents(rows: DataFrame, json_col: str, keep: list[str]) -> DataFrame:
     """Typed document fields of ``json_col`` plus the ``keep`` columns.
 
-    Each text is parsed in an array before its own length, so text after the
+    Each text is parsed in an array before a hash of itself, so text after the
     document shows. The typed row leaves through a generator, which keeps filters
     on it from repeating the parse.
     """
     parsed = rows.select(
         *keep,
-        F.length(json_col).alias("_length"),
-        F.expr(f"try_parse_json(concat('[', `{json_col}`, ',', length(`{json_col}`), ']'))").alias("_v"),
+        F.xxhash64(json_col).alias("_hash"),
+        F.expr(f"try_parse_json(concat('[', `{json_col}`, ',', xxhash64(`{json_col}`), ']'))").alias("_v"),
     )
     typed = []
     for field in DOCUMENT_SCHEMA.fields:
         sql_type = field.dataType.simpleString()
         get = "variant_get" if sql_type == "string" else "try_variant_get"
         typed.append(F.expr(f"{get}(_v, '$[0].{field.name}', '{sql_type}')").alias(field.name))
-    whole = F.expr("try_variant_get(_v, '$[1]', 'int') <=> _length")
+    whole = F.expr("try_variant_get(_v, '$[1]', 'long') <=> _hash")
     is_object = F.expr("try_variant_get(_v, '$[0]', 'map<string,variant>') is not null")
     row = F.struct(*keep, *typed, (whole & is_object).alias("_whole"))
     return parsed.select(F.inline(F.array(row))).where("_whole").drop("_whole")

@@ -24,6 +24,7 @@ import sys
 import time
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -326,3 +327,41 @@ class DatabaseTable:
             rows.withColumns(text) if text else rows, self.connect, self.name, self.keys, self.dialect,
             partitions=self.writers, version="version" if self.order else None,
         )
+
+    def read(self, spark: SparkSession, parts: int | None = None) -> DataFrame:
+        """The whole table, without the version column, read over as many connections as
+        there are ``writers`` (or ``parts``), each taking a range of the first key column."""
+        columns = [f.name for f in self.schema.fields if f.name not in self.order]
+        key, parts = self.keys[0], parts or self.writers
+        conn = self.connect()
+        try:
+            cur = conn.cursor()
+            cur.execute(f"SELECT COUNT(*) FROM {self.name}")
+            rows = cur.fetchone()[0]
+            limits = []
+            for place in sorted({i * rows // parts for i in range(1, parts)} - {0}):
+                cur.execute(f"SELECT {key} FROM {self.name} ORDER BY {key} LIMIT 1 OFFSET {place}")
+                limits.append(str(cur.fetchone()[0]))
+        finally:
+            conn.close()
+        limits = list(dict.fromkeys(limits))
+        ranges = spark.createDataFrame(list(zip([None, *limits], [*limits, None])), "low string, high string")
+        connect, name = self.connect, self.name
+
+        def fetch(batches):
+            for low, high in ((r["low"], r["high"]) for batch in batches for r in batch.to_pylist()):
+                limits = [(f"{key} >= %s", low), (f"{key} < %s", high)]
+                where = " AND ".join(test for test, value in limits if value is not None)
+                conn = connect()
+                try:
+                    cur = conn.cursor()
+                    statement = f"SELECT {', '.join(columns)} FROM {name}" + (f" WHERE {where}" if where else "")
+                    cur.execute(statement, [value for _, value in limits if value is not None])
+                    while rows := cur.fetchmany(10_000):
+                        texts = [pa.array([None if v is None else str(v) for v in c], pa.string()) for c in zip(*rows)]
+                        yield pa.RecordBatch.from_arrays(texts, columns)
+                finally:
+                    conn.close()
+
+        texts = ranges.repartition(len(limits) + 1).mapInArrow(fetch, ", ".join(f"{c} string" for c in columns))
+        return texts.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in columns])

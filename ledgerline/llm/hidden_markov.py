@@ -8,9 +8,9 @@ classes of their own; the others are classed by their last bytes. That keeps the
 states' tables small while every word of the corpus keeps its own probability.
 
 Training is Baum-Welch. Tasks run the forward and backward recursions over their
-texts and return expected counts, which Spark adds up. The first updates each
-follow one part of the corpus, the last one all of it. Scores are exact: the
-forward recursion runs over the whole text, rescaled at every word.
+texts and return expected counts, which Spark adds up; every pass reads the whole
+corpus. Scores are exact: the forward recursion runs over the whole text, rescaled at
+every word.
 
 An end mark after the last word counts as a word. A word that training never met
 has the probability of a word met zero times, where one count is added to each.
@@ -36,9 +36,10 @@ TOP_WORDS = ENDINGS = 2048
 CLASSES = TOP_WORDS + ENDINGS
 #: Words whose counts every task gets; the others' counts are joined.
 SHARED_WORDS = 1 << 20
-#: Training cuts texts into pieces of this many words.
+#: Training cuts texts into pieces of this many words, so that short and long texts run
+#: side by side. Of the moves between states only those across a cut go uncounted.
 PIECE_WORDS = 256
-PARTS = 6
+PASSES = 5
 BLOCK_BYTES = 2 << 20
 END = np.uint64(1)  # the hash that stands for the end mark
 _COUNTS = ", ".join(["place long", *[f"s{i} double" for i in range(STATES)]])
@@ -162,7 +163,7 @@ def _expected_counts(vocabulary: Broadcast, parameters: Parameters):
                     shares[seq.begin[: len(values)] + step] = share
                     later = steps[step][2] * after / steps[step][1][:, None]
                     if step == 0:
-                        totals[-1] += share.sum(axis=0)
+                        totals[-1] += share[(nth == 0)[seq.order]].sum(axis=0)
                 for state in range(STATES):
                     totals[:CLASSES, state] += np.bincount(classes, shares[:, state], CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals))), *map(pa.array, totals.T)], ["place", *[f"s{i}" for i in range(STATES)]])
@@ -178,13 +179,13 @@ def _update(counts: np.ndarray, class_shares: np.ndarray) -> Parameters:
 
 
 def train(documents: DataFrame) -> Model:
-    """Learn from the ``text`` of all rows (``doc_id`` only deals them into parts).
+    """Learn from the ``text`` of all rows.
 
     A null text is empty and teaches only the end mark. Without rows the model
     gives every token the same probability.
     """
     spark = documents.sparkSession
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("text")
     words = stored(
         documents.mapInArrow(_count_words, "word long, ending long, n long").groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")),
         "word-counts",
@@ -221,10 +222,8 @@ def train(documents: DataFrame) -> Model:
     draws = shares[:, None] * rng.lognormal(0, 0.5, (CLASSES, STATES))
     moves = np.full((STATES, STATES), 0.1 / STATES) + np.eye(STATES) * 0.9
     parameters = Parameters(np.full(STATES, 1 / STATES), moves, draws / draws.sum(axis=0))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
-    for step in range(PARTS + 1):
-        rows = documents.where(part == step) if step < PARTS else documents
-        sums = rows.mapInArrow(_expected_counts(vocabulary, parameters), _COUNTS).groupBy("place").agg(
+    for _ in range(PASSES):
+        sums = documents.mapInArrow(_expected_counts(vocabulary, parameters), _COUNTS).groupBy("place").agg(
             *[F.sum(f"s{i}").alias(f"s{i}") for i in range(STATES)]
         ).toArrow()
         counted = np.zeros((CLASSES + STATES + 1, STATES))
@@ -237,7 +236,7 @@ def score(documents: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Dat
     """Log probability (base 10) of every whole text.
 
     ``documents`` needs ``doc_id`` and ``text`` and may have columns to ``keep``; a
-    null text is empty. Rows that repeat a doc_id must repeat its text.
+    null text is empty. Rows are scored one by one, whatever their doc_id.
 
     Returns ``doc_id``, the kept columns, ``n_tokens``, ``n_known`` (tokens that
     training met), ``train_tokens``, ``base_score`` (under single-word shares with
@@ -273,16 +272,17 @@ def score(documents: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> Dat
             ["n_tokens", "n_known", "base", "score", "rare"],
         )
 
-    scored = stored(documents.select("doc_id", *keep, describe("text").alias("x")).select("doc_id", *keep, "x.*"), "scored-documents")
+    described = documents.select("doc_id", *keep, F.monotonically_increasing_id().alias("row"), describe("text").alias("x"))
+    scored = stored(described.select("doc_id", *keep, "row", "x.*"), "scored-documents")
     # Words outside the shared table bring their counts by a join.
     rare = (
-        scored.select("doc_id", F.inline("rare")).dropDuplicates(["doc_id", "word"])
+        scored.select("row", F.inline("rare"))
         .join(model.words.select("word", F.col("n").alias("count")), "word")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.sum("n").alias("known"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("own"))
     )
     own = F.coalesce("own", F.lit(0.0))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", *keep, "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),

@@ -19,22 +19,21 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import may_contain, membership_bits, stored
 
-# Lines below this length are headings, list marks and closing words that texts
-# share by nature; they are never removed.
-MIN_CHARS = 20
+# One edit turns a short line into another word or number as easily as into a copy.
+EDITED_CHARS = 20
 # Halves are compared among lines whose lengths share a multiple of this.
 LENGTH_STEP = 8
 # Longs in the bitmap of lines whose text is fetched for the variants: 512 KiB.
 BITMAP_WORDS = 1 << 16
 
 
-def _lines(documents: DataFrame) -> DataFrame:
+def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """Every line that may be removed, with its place."""
     return (
         documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
         .withColumn("line", F.rtrim("line"))
         .withColumn("length", F.char_length("line"))
-        .where(F.col("length") >= MIN_CHARS)
+        .where(F.col("length") >= min_chars)
     )
 
 
@@ -100,7 +99,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     return whole.union(cut.select("place", F.inline(keys)))
 
 
-def _near_repeats(documents: DataFrame, lines: DataFrame) -> DataFrame:
+def _near_repeats(documents: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
     """First occurrences (``place``) with an earlier line one edit away."""
     halves = lines.select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
@@ -110,7 +109,7 @@ def _near_repeats(documents: DataFrame, lines: DataFrame) -> DataFrame:
     )
     # The bitmap keeps the text of all other lines out of the shuffle.
     texts = (
-        _lines(documents)
+        _lines(documents, min_chars)
         .where(may_contain(bits.scalar(), F.xxhash64("doc_id", "line_no"), BITMAP_WORDS))
         .select(F.struct("doc_id", "line_no").alias("place"), "line", "length")
     )
@@ -133,22 +132,24 @@ def _near_repeats(documents: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_chars: int = 1, edited_chars: int = EDITED_CHARS) -> DataFrame:
     """The documents without lines that repeat an earlier line.
 
     ``documents`` needs ``doc_id`` and ``text``; all columns come back, with the
     new text, and two are added: ``lines`` (of the original text) and
     ``removed_lines``, which replace columns of those names. White space at a
-    line's end does not count in comparisons, and lines under 20 characters
-    always stay. A null text stays null with 0 lines; an empty text has one
+    line's end does not count in comparisons. Lines under ``min_chars`` characters always
+    stay: by default only blank ones, which part paragraphs. Lines that differ by an edit
+    are told from exact repeats, and stay, if they have fewer than ``edited_chars``
+    characters. A null text stays null with 0 lines; an empty text has one
     line. Rows that repeat a doc_id count as one document and are treated alike.
     """
     places = stored(
-        _lines(documents).select(
+        _lines(documents, max(min_chars, 1)).select(
             F.struct("doc_id", "line_no").alias("place"),
             F.xxhash64("line").alias("hash"),
             F.xxhash64("length", F.lit(1), "line").alias("check"),
-            _half_keys(F.col("line"), F.col("length")).alias("halves"),
+            F.when(F.col("length") >= edited_chars, _half_keys(F.col("line"), F.col("length"))).alias("halves"),
         ),
         "line-places",
     )
@@ -159,7 +160,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         ),
         "distinct-lines",
     )
-    near = _near_repeats(documents, lines).select("place", F.lit(True).alias("near"))
+    near = _near_repeats(documents, lines, max(min_chars, edited_chars)).select("place", F.lit(True).alias("near"))
     gone = (
         lines.join(near, "place", "left")
         .where("n > 1 or near")

@@ -163,7 +163,9 @@ def mix(
     # of all earlier ones. So no task holds a whole source.
     part = ["source_key", "band", "slice"]
     within = Window.partitionBy(*part).orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    line = stored(rated.withColumn("sum", F.sum("rate").over(within)), "document-rates")
+    # Rows may repeat a doc_id; their part and their place in it tell them apart.
+    place = F.struct("band", "slice", F.row_number().over(within).alias("row")).alias("place")
+    line = stored(rated.select("*", F.sum("rate").over(within).alias("sum"), place), "document-rates")
     earlier = Window.partitionBy("source_key").orderBy("band", "slice").rowsBetween(Window.unboundedPreceding, -1)
     before = line.groupBy(*part).agg(F.sum("rate").alias("all")).select(
         *part, F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("before")
@@ -191,10 +193,10 @@ def mix(
     open_to_change = F.when(gap > 0, F.col("copies") < most_copies).otherwise(F.col("copies") > 0)
     left = F.abs(size - F.abs(gap))
     closing = rounded.where(open_to_change & (left < F.abs(gap))).groupBy("source_key").agg(
-        F.min_by("doc_id", F.struct(left, "doc_id")).alias("closing")
+        F.min_by("place", F.struct(left, "doc_id", "place")).alias("closing")
     )
     closing = stored(closing.coalesce(1), "closing-documents")
-    final = F.col("copies") + F.when(F.col("doc_id") == F.col("closing"), F.signum(gap).cast("long")).otherwise(0)
+    final = F.col("copies") + F.when(F.col("place") == F.col("closing"), F.signum(gap).cast("long")).otherwise(0)
     return rounded.join(closing, "source_key", "left").withColumn("copies", final).select(
         "doc_id", "size", "source_size", "target", (size * F.col("copies")).alias("taken"), "copies"
     )

@@ -8,9 +8,9 @@ under the two, divided by its length, against a threshold calibrated on
 examples that were kept out of the training.
 
 Every distinct character sequence has a count of its own, under its 64-bit hash,
-so the estimates mean the same however many URLs there are. The table of counts
-grows with the number of distinct sequences, by 24 bytes for each, and goes to
-every task that judges URLs.
+so the estimates mean the same however many URLs there are. The model learns from a
+bounded number of different URLs, chosen by their hashes, because its counts (24 bytes
+for each sequence) go to every task that judges URLs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ ORDER = 5
 SMOOTHING = 4.0
 BLOCK_BYTES = 1 << 20
 CALIBRATION_BINS = 4000
+#: About as many different URLs as the model learns from at most.
+MOST_EXAMPLES = 200_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -120,15 +122,20 @@ def _score(model: UrlModel, spark) -> Column:
     return score
 
 
-def learn_urls(examples: DataFrame) -> UrlModel | None:
+def learn_urls(examples: DataFrame, most_examples: int = MOST_EXAMPLES) -> UrlModel | None:
     """Learn from ``url`` and ``accepted``; None unless both kinds occur.
 
+    Of more than ``most_examples`` different URLs, about that many are used.
+
     One example in five, by the URL's hash, is kept for the calibration: the
     threshold is where the shares of wrongly judged accepted and rejected URLs
     add up to the least, and of several such points the one nearest to 0.
     """
     spark = examples.sparkSession
     examples = examples.select("url", "accepted").where("url is not null and accepted is not null")
+    distinct = examples.agg(F.approx_count_distinct("url", 0.01)).first()[0]
+    if distinct > most_examples:
+        examples = examples.where(F.pmod(F.xxhash64(F.lit("example"), "url"), F.lit(1 << 30)) < (most_examples << 30) // distinct)
     kept_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     sums = (
         examples.where(~kept_out).mapInArrow(_count, "hash long, accepted long, rejected long")

@@ -109,8 +109,9 @@ def test_repeated_lines(spark):
         kept = []
         for line in (t or "").split("\n"):
             bare = line.rstrip(" ")
-            if len(bare) >= line_dedup.MIN_CHARS:
-                repeated = any(near(bare, s) for s in seen)
+            if bare:
+                both_long = lambda s: min(len(bare), len(s)) >= line_dedup.EDITED_CHARS
+                repeated = any(bare == s or both_long(s) and near(bare, s) for s in seen)
                 seen.append(bare)
                 if repeated:
                     continue
@@ -118,6 +119,18 @@ def test_repeated_lines(spark):
         expected.append(None if t is None else "\n".join(kept))
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == expected
+    some = documents(spark, ["menu\n\nmenu\n\na line of text", "menu\na line of text"])
+    longer = line_dedup.remove_repeated_lines(some, min_chars=5)
+    assert sorted(r["text"] for r in longer.collect()) == ["menu", "menu\n\nmenu\n\na line of text"]
+
+
+def test_mixture_of_repeated_rows(spark):
+    rng = random.Random(10)
+    rows = [(i % 40, prose(rng, rng.randrange(1, 90)), "abc"[i % 3]) for i in range(1600)]
+    got = mixture.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), rows_per_slice=100).collect()
+    assert len(got) == len(rows) and {r["copies"] for r in got} <= {0, 1, 2}
+    for target in {r["target"] for r in got}:
+        assert abs(sum(r["taken"] for r in got if r["target"] == target) - target) < 0.01 * target
 
 
 def test_mixture_meets_targets(spark):
@@ -149,6 +162,11 @@ def test_chat_round_trip(spark):
         {"unheard": "of"},
     ]
     rows = [(i, json.dumps(r)) for i, r in enumerate(records)] + [(5, "{broken"), (6, None)]
+    more = [
+        {"id": 7, "messages": [{"role": "user", "content": "Hi.", "name": "Ann"}, {"role": "assistant", "content": "Hello."}]},
+        {"messages": []}, {"messages": [{"speech": "?"}]}, {"turns": [{"role": "a\n50%0A", "text": "x", "at": {"day": 1}}], "meta": [1]},
+    ]
+    rows += [(7 + i, json.dumps(r)) for i, r in enumerate(more)]
     chats = chat_format.format_chats(spark.createDataFrame(rows, "id int, record string"))
     got = {r["id"]: r for r in chats.withColumn("back", chat_format.read_turns(F.col("formatted"))).collect()}
     back = lambda i: [(t["role"], t["text"]) for t in got[i]["back"]]
@@ -157,6 +175,8 @@ def test_chat_round_trip(spark):
     assert back(3) == [("user", "do\n\nthis"), ("assistant", "")]
     assert [got[i]["formatted"] for i in (4, 5, 6)] == [None] * 3 and got[4]["fingerprint"] is not None
     assert sum(m["chars"] for m in got[0]["loss_mask"]) == len(got[0]["formatted"])
+    assert back(7) == [("user", "Hi."), ("assistant", "Hello.")] and back(10) == [("a\n50%0A", "x")]
+    assert (got[8]["formatted"], got[9]["formatted"]) == ("", None)
 
 
 def test_languages(spark):
@@ -290,3 +310,28 @@ def test_empty_tables(spark, ranks_path):
         url_filter.filter_urls(none.selectExpr("doc_id page_id", "text url"), {"org/": "allow"}),
     ):
         assert result.collect() == []
+
+
+def test_markov_score_is_the_sum_over_all_state_paths(spark):
+    rng = random.Random(12)
+    rows = documents(spark, [prose(rng, 30, 50) for _ in range(60)])
+    model = hidden_markov.train(rows)
+    p, words = model.parameters, model.vocabulary.value
+    texts = ["w1", "w3 w0 unheard", "", "W2 w2 w7"]
+    for r in hidden_markov.score(documents(spark, texts), model).collect():
+        hashes, ending, _ = hidden_markov._token_table(pa.array([texts[r["doc_id"]]]))
+        classes, counts = words.look_up(hashes, ending)
+        chance = 0.0
+        for path in itertools.product(range(hidden_markov.STATES), repeat=len(classes)):
+            one = p.start[path[0]] * p.draws[classes[0], path[0]]
+            for before, state, c in zip(path, path[1:], classes[1:]):
+                one *= p.moves[before, state] * p.draws[c, state]
+            chance += one
+        shares = sum(math.log10(max(n, 0) + 1) - words.log_class_total[c] for n, c in zip(counts, classes))
+        assert math.isclose(r["score"], math.log10(chance) + shares, rel_tol=1e-9)
+
+
+def test_url_model_learns_from_a_bounded_number_of_urls(spark):
+    urls = spark.range(4000).selectExpr("concat('https://', if(id % 2 = 0, 'good', 'bad'), id, '.example/') url", "id % 2 = 0 accepted")
+    sizes = [len(url_filter.learn_urls(urls.where(f"url rlike '[0-{n}].ex'"), most_examples=400).hashes) for n in (4, 9)]
+    assert max(sizes) < 1.3 * min(sizes) < 0.5 * len(url_filter.learn_urls(urls).hashes)

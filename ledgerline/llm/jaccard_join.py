@@ -7,7 +7,10 @@ of answering every set anew:
 
 * Equal sets are one set.
 * Sets meet in index lists: in a fixed order of shingles, rare ones first, linked
-  sets share a shingle among their first n/5 + 1. The later a shingle stands in a
+  sets share a shingle among their first n/5 + 1. How often a shingle occurs is read
+  from a table of counters that all tasks add to, so the order does not depend on
+  how the texts are dealt. Shingles that share a counter look more frequent than they are,
+  which changes the order but no link. The later a shingle stands in a
   set's order, the smaller a partner must be that could first be met there, so
   blocks of a list are skipped by position and size.
 * A set takes over the answer of a very similar one: it is first compared with the
@@ -26,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +39,8 @@ from ledgerline.llm.words import hash_words, mix, text_blocks
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 4 << 20
-#: Most frequent shingles that get a place of their own at the end of the order.
-FREQUENT = 1 << 18
-#: Shingles that a task gathers before it counts them.
-COUNTED_AT_ONCE = 6_000_000
+#: Counters of shingles, and how many of them travel in one row.
+COUNTERS, COUNTERS_A_ROW = 1 << 23, 1 << 16
 BITMAP_WORDS = 1 << 16
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -77,38 +79,44 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
             yield ids.slice(at, to - at).to_pylist(), shingle_sets(texts.slice(at, to - at))
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set, and in how many different sets this task's most frequent
-    shingles occur."""
-    names = ["doc_id", "token", "n", "is_count"]
-    often, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    seen: set[int] = set()
-    gathered: list[np.ndarray] = []
-
-    def count() -> None:
-        nonlocal often, counts
-        tokens, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *gathered]), return_counts=True)
-        gathered.clear()
-        known = np.isin(tokens, often, assume_unique=True) | (n > 1)
-        merged, place = np.unique(np.concatenate([often, tokens[known]]), return_inverse=True)
-        total = np.bincount(place, np.concatenate([counts, n[known]]), len(merged)).astype(np.int64)
-        top = np.argsort(-total, kind="stable")[:FREQUENT]
-        often, counts = merged[top], total[top]
+def _counter_of(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
 
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set, then this task's counters: in how many different sets the
+    shingles of each counter occur."""
+    names = ["doc_id", "name", "n", "part", "counts"]
+    counts, seen = np.zeros(COUNTERS, np.int32), set()
     for ids, sets in _blocks(batches):
         hashes = [_set_hash(s) for s in sets]
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([False] * len(ids))], names)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+             pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], names,
+        )
         for name, s in zip(hashes, sets):
             if name not in seen:
                 seen.add(name)
-                gathered.append(s)
-        if sum(map(len, gathered)) > COUNTED_AT_ONCE:
-            count()
-    count()
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(often), pa.int64()), pa.array(often.view(np.int64)), pa.array(counts), pa.array([True] * len(often), pa.bool_())], names)
+                np.add.at(counts, _counter_of(s), 1)
+    if seen:
+        for part, at in enumerate(range(0, COUNTERS, COUNTERS_A_ROW)):
+            none = pa.nulls(1, pa.int64())
+            own = counts[at : at + COUNTERS_A_ROW].tobytes()
+            yield pa.RecordBatch.from_arrays([none, none, none, pa.array([part], pa.int32()), pa.array([own], pa.binary())], names)
 
 
-def _list_entries(frequent: np.ndarray, places: np.ndarray):
+def _add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of all tasks' counters, up to 65,535."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            totals.setdefault(part, np.zeros(COUNTERS_A_ROW, np.int64))
+            totals[part] += np.frombuffer(counts, np.int32)
+    sums = [np.minimum(t, 65_535).astype(np.uint16).tobytes() for t in totals.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(sums, pa.binary())], ["part", "counts"])
+
+
+def _list_entries(counters: Broadcast):
     """Entries of the index lists: the first n/5 + 1 shingles of each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,18 +127,9 @@ def _list_entries(frequent: np.ndarray, places: np.ndarray):
                 if not len(s) or (name := _set_hash(s)) in seen:
                     continue
                 seen.add(name)
-                wanted = len(s) // 5 + 1
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
-                    common = frequent[at] == s
-                    rare = s[~common]
-                    if len(rare) < wanted:
-                        late = s[common][np.argsort(places[at[common]], kind="stable")]
-                        rare = np.concatenate([rare, late])
-                    s, size = rare[:wanted], len(s)
-                else:
-                    s, size = s[:wanted], len(s)
-                tokens.append(s), owners.append((name, len(s))), sizes.append(size)
+                # The set is sorted, so among equal counts the order is that of the hashes.
+                first = np.argsort(counters.value[_counter_of(s)], kind="stable")[: len(s) // 5 + 1]
+                tokens.append(s[first]), owners.append((name, len(first))), sizes.append(len(s))
             many = [n for _, n in owners]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -203,18 +202,20 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     that can be reached over links.
     """
     documents = documents.select("doc_id", "text")
-    described = stored(documents.mapInArrow(_describe, "doc_id long, token long, n long, is_count boolean"), "described-sets")
-    every_set = described.where("not is_count").select("doc_id", F.col("token").alias("name"), "n")
-    documents, sets = (rows.where("doc_id is not null") for rows in (documents, every_set))
-    often = (
-        described.where("is_count").groupBy("token").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
+    spark = documents.sparkSession
+    described = stored(
+        documents.mapInArrow(_describe, "doc_id long, name long, n long, part int, counts binary"), "described-sets"
     )
-    frequent, counts = often.column("token").to_numpy().view(np.uint64), often.column("n").to_numpy()
-    order = np.argsort(frequent)
+    every_set = described.where("part is null").select("doc_id", "name", "n")
+    documents, sets = (rows.where("doc_id is not null") for rows in (documents, every_set))
+    parts = described.where("part is not null").select("part", "counts").repartition("part")
+    counters = np.zeros(COUNTERS, np.uint16)
+    sums = stored(parts.mapInArrow(_add_counters, "part int, counts binary"), "shingle-counters")
+    for part, counts in sums.toLocalIterator():
+        counters[part * COUNTERS_A_ROW :][:COUNTERS_A_ROW] = np.frombuffer(counts, np.uint16)
     # ``reach``: the largest partner that can first be met at this position.
     listed = documents.mapInArrow(
-        _list_entries(frequent[order], counts[order]), "token long, name long, n int, position int"
+        _list_entries(spark.sparkContext.broadcast(counters)), "token long, name long, n int, position int"
     ).withColumn("reach", (F.floor((F.col("n") - F.col("position")) * 9 / 4) - F.col("n")).cast("int"))
 
     in_list = Window.partitionBy("token").orderBy("position", "name")

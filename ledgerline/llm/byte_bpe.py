@@ -31,9 +31,11 @@ from pyspark.sql import functions as F
 # runs of letters, of digits and of other signs, each with a space before, then
 # white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# States and pieces that a Python worker keeps before it starts afresh.
-MOST_STATES, MOST_PIECES = 200_000, 400_000
+# States that a Python worker keeps before it starts afresh, and encoded pieces that it
+# keeps twice over: those met since the last change of generations, and those before.
+MOST_STATES, MOST_PIECES = 200_000, 200_000
 LONGEST_KEPT_PIECE = 64
+NO_MERGE = 1 << 60
 DECODE_TOKENS = 1 << 16
 
 
@@ -59,45 +61,66 @@ class Transducer:
     def _prepare(self) -> None:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         # A tree of the tokens' bytes: the node below a node by a byte, the token
-        # that ends at each node (or -1), and the nodes that go on.
+        # that ends at each node (or -1), and whether the node goes on.
         self._below: dict[int, int] = {}
-        self._token_at, self._goes_on = [-1], {0}
+        self._token_at, self._goes_on = [-1], bytearray(1 + sum(map(len, self.ranks)))
         for token, rank in self.ranks.items():
             node = 0
             for byte in token:
-                self._goes_on.add(node)
+                self._goes_on[node] = 1
                 to = self._below.setdefault(node << 8 | byte, len(self._token_at))
                 if to == len(self._token_at):
                     self._token_at.append(-1)
                 node = to
             self._token_at[node] = rank
         self._size_of = {rank: len(token) for token, rank in self.ranks.items()}
-        self._follows: dict[int, bool] = {}
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._outer: dict[int, tuple[list, list]] = {}
+        self.pieces = EncodedPieces(self)
         self._restart()
 
     def _restart(self) -> None:
-        start = ((-1, 0),)
+        # A branch is the token before it (0 for none, else one more than its rank),
+        # times 2**32, and a node.
+        start = (0,)
         self._states, self._ids = [start], {start: 0}
-        self._moves: dict[int, tuple[int, int, bool]] = {}
+        # By state and byte: the next state times 2**32, the token that ends here (0 for
+        # none) times 2, and 1 if it certainly ends.
+        self._moves: dict[int, int] = {}
+        self._follows: dict[int, bool] = {}
+
+    def _outer_parts(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
+        """The parts that are first, and those that are last, while merges (lowest
+        rank first) build a token, each with the rank of the merge that ends it."""
+        found = self._outer.get(token)
+        if found is None:
+            data, rank_of = self.tokens[token], self.ranks.get
+            parts = [data[i : i + 1] for i in range(len(data))]
+            firsts, lasts = [], []
+            while len(parts) > 1:
+                ranks = [rank_of(a + b, NO_MERGE) for a, b in zip(parts, parts[1:])]
+                lowest = min(ranks)
+                at = ranks.index(lowest)
+                if at == 0:
+                    firsts.append((parts[0], lowest))
+                if at == len(ranks) - 1:
+                    lasts.append((parts[-1], lowest))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            found = self._outer[token] = ([*firsts, (data, NO_MERGE)], [*lasts, (data, NO_MERGE)])
+        return found
 
     def _may_follow(self, left: int, right: int) -> bool:
-        """Whether the merges, applied by definition (lowest rank first) to the
-        bytes of both tokens, leave these two side by side."""
-        data, border = self.tokens[left] + self.tokens[right], len(self.tokens[left])
-        parts, rank_of = [data[i : i + 1] for i in range(len(data))], self.ranks.get
-        ranks = [rank_of(a + b, 1 << 60) for a, b in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < 1 << 60:
-            at = ranks.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], 1 << 60)
-            if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], 1 << 60)
-        return len(parts) == 2 and len(parts[0]) == border
-
-    def _move(self, state: int, byte: int) -> tuple[int, int, bool]:
+        """Whether the merges leave these two tokens side by side: none may join a last
+        part of the left one with a first part of the right one before both are built.
+        Of merges with equal ranks the leftmost comes first."""
+        firsts, rank_of = self._outer_parts(right)[0], self.ranks.get
+        for last, left_ends in self._outer_parts(left)[1]:
+            for first, right_ends in firsts:
+                rank = rank_of(last + first, NO_MERGE)
+                if rank < left_ends and rank <= right_ends and rank < NO_MERGE:
+                    return False
+        return True
+
+    def _move(self, state: int, byte: int) -> int:
         """Read one byte: the next state, the token that ends here if this byte is
         the last of one, and whether it certainly is.
 
@@ -105,107 +128,160 @@ class Transducer:
         have begun: the token that ends at that point, and the node that the bytes
         since then lead to.
         """
-        grown, ended = [], -1
-        for left, node in self._states[state]:
-            node = self._below.get(node << 8 | byte)
+        grown, ended = [], 0
+        below, token_at, goes_on, follows = self._below.get, self._token_at, self._goes_on, self._follows
+        for branch in self._states[state]:
+            node = below((branch & 0xFFFFFFFF) << 8 | byte)
             if node is None:
                 continue
-            token = self._token_at[node]
-            if token >= 0 and ended < 0:
+            left = branch >> 32
+            if not ended and (token := token_at[node]) >= 0:
                 pair = left << 32 | token
-                fits = left < 0 or self._follows.get(pair)
+                fits = not left or follows.get(pair)
                 if fits is None:
-                    fits = self._follows[pair] = self._may_follow(left, token)
+                    fits = follows[pair] = self._may_follow(left - 1, token)
                 if fits:
-                    ended = token
-            if node in self._goes_on:
-                grown.append((left, node))
-        new = (*grown, (ended, 0))
+                    ended = token + 1
+            if goes_on[node]:
+                grown.append(left << 32 | node)
+        settled = not grown
+        grown.append(ended << 32)
+        new = tuple(grown)
         to = self._ids.setdefault(new, len(self._states))
         if to == len(self._states):
             self._states.append(new)
-        move = self._moves[state << 8 | byte] = (to, ended, not grown)
+        move = self._moves[state << 8 | byte] = to << 32 | ended << 1 | settled
         return move
 
     def encode_bytes(self, data: bytes) -> tuple[int, ...]:
         if len(self._states) > MOST_STATES:
             self._restart()
-        state, moves = 0, self._moves
+        state, known = 0, self._moves.get
         out: list[int] = []
         ends: list[int] = []
         for byte in data:
-            state, token, settled = moves.get(state << 8 | byte) or self._move(state, byte)
-            ends.append(token)
-            if settled:
+            move = known(state << 8 | byte) or self._move(state, byte)
+            state = move >> 32
+            ends.append(move)
+            if move & 1:
                 out += self._settle(ends)
                 ends.clear()
-        return (*out, *self._settle(ends))
+        return (*out, *self._settle(ends)) if ends else tuple(out)
 
     def _settle(self, ends: list[int]) -> list[int]:
         """The tokens up to a point where one certainly ends, read from there back."""
         out, at = [], len(ends)
         while at:
-            out.append(ends[at - 1])
-            at -= self._size_of[out[-1]]
+            token = ((ends[at - 1] & 0xFFFFFFFF) >> 1) - 1
+            out.append(token)
+            at -= self._size_of[token]
         return out[::-1]
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        found = self._pieces.get(piece)
+
+class EncodedPieces(dict):
+    """The tokens of each piece, encoded when first asked for. Frequent pieces stay:
+    when the newer ones are too many, only those not met since the last time go."""
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.transducer, self.older = transducer, {}
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        found = self.older.get(piece)
         if found is None:
-            found = self.encode_bytes(piece.encode())
-            if len(piece) <= LONGEST_KEPT_PIECE:
-                if len(self._pieces) >= MOST_PIECES:
-                    self._pieces.clear()
-                self._pieces[piece] = found
+            found = self.transducer.encode_bytes(piece.encode())
+        if len(piece) <= LONGEST_KEPT_PIECE:
+            if len(self) >= MOST_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = found
         return found
 
 
+class TokenTexts:
+    """The bytes of all tokens in one buffer, to turn token ids back into text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = np.array([len(tokens.get(i, b"")) for i in range(max(tokens, default=-1) + 1)], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> Iterator[str]:
+        """Text as it becomes complete: a character whose bytes are spread over
+        tokens waits for its last one. Bytes that are no UTF-8 become U+FFFD."""
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        for at in range(0, len(ids), DECODE_TOKENS):
+            part = ids[at : at + DECODE_TOKENS]
+            sizes = self.sizes[part]
+            ends = np.cumsum(sizes)
+            places = np.repeat(self.begins[part] - ends + sizes, sizes) + np.arange(ends[-1])
+            yield decoder.decode(self.data[places].tobytes())
+        yield decoder.decode(b"", final=True)
+
+
 class Tokenizer:
     """Encoding and decoding of whole texts."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer, self.pattern = Transducer(ranks), regex.compile(pattern)
+        self.texts = TokenTexts(ranks)
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.transducer.encode_piece, self.pattern.findall(text))))
+    def encode(self, text: str) -> Iterator[int]:
+        return chain.from_iterable(map(self.transducer.pieces.__getitem__, self.pattern.findall(text)))
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text as it becomes complete: a character whose bytes are spread over
-        tokens waits for its last one. Bytes that are no UTF-8 become U+FFFD."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        token = self.transducer.tokens.__getitem__
-        ids = iter(ids)
-        while part := b"".join(token(i) for _, i in zip(range(DECODE_TOKENS), ids)):
-            yield decoder.decode(part)
-        yield decoder.decode(b"", final=True)
+        return self.texts.decode(np.fromiter(ids, np.int64))
 
 
-def _shared_tokenizer(spark: SparkSession, ranks_path: str):
-    return spark.sparkContext.broadcast(Tokenizer(read_ranks(ranks_path)))
+class _TokenLists:
+    """Token ids of several texts, four bytes a token, however long the texts are."""
+
+    def __init__(self, tokenizer: Tokenizer, texts: pa.Array):
+        ids, self.ends = array("i"), [0]
+        for text in texts:
+            ids.extend(tokenizer.encode(text.as_py() or ""))
+            self.ends.append(len(ids))
+        self.ids = np.frombuffer(ids, np.int32)
+
+    def to_arrow(self) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(self.ends, pa.int32()), pa.array(self.ids))
+
+    def texts(self, tokens: TokenTexts) -> pa.Array:
+        return pa.array(["".join(tokens.decode(self.ids[a:b])) for a, b in zip(self.ends, self.ends[1:])], pa.string())
 
 
 def encoded(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     """Token ids of each whole text; a null text has none."""
-    shared = _shared_tokenizer(spark, ranks_path)
+    shared = spark.sparkContext.broadcast(Tokenizer(read_ranks(ranks_path)))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = array("i"), [0]  # four bytes a token, however long the texts are
-        for text in texts:
-            ids.extend(shared.value.encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return _TokenLists(shared.value, texts).to_arrow()
 
     # Spark would repeat a deterministic function for every column that uses the ids.
     return encode.asNondeterministic()(text)
 
 
+def round_trip(spark: SparkSession, text: Column, ranks_path: str) -> Column:
+    """``ids``, the tokens of each whole text, and ``decoded``, the text that these ids
+    give again, by one Python worker where two functions would hold one each."""
+    shared = spark.sparkContext.broadcast(Tokenizer(read_ranks(ranks_path)))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def run(texts: pa.Array) -> pa.Array:
+        lists = _TokenLists(shared.value, texts)
+        return pa.StructArray.from_arrays([lists.to_arrow(), lists.texts(shared.value.texts)], ["ids", "decoded"])
+
+    return run.asNondeterministic()(text)
+
+
 def decoded(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     """The text of each list of token ids; null for null."""
-    shared = _shared_tokenizer(spark, ranks_path)
+    shared = spark.sparkContext.broadcast(TokenTexts(read_ranks(ranks_path)))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if not x.is_valid else "".join(shared.value.decode(x.values.to_numpy().tolist())) for x in lists], pa.string())
+        return pa.array([None if not x.is_valid else "".join(shared.value.decode(x.values.to_numpy())) for x in lists], pa.string())
 
     return decode(ids)

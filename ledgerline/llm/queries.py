@@ -71,12 +71,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to tokens and decoded again: the number of tokens, and
     SHA-256 digests of the ids (decimal, joined by spaces) and of the decoded text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = load(spark, data_dir, "documents").select("doc_id", byte_bpe.encoded(spark, F.col("text"), ranks).alias("ids"))
-    return rows.select(
+    documents = load(spark, data_dir, "documents")
+    rows = documents.select("doc_id", byte_bpe.round_trip(spark, F.col("text"), ranks).alias("tokens"))
+    return rows.select("doc_id", "tokens.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.decode import accepted_rows, decode_messages
 from ledgerline.functions.encode import to_relational
 from ledgerline.operators import totals
+from ledgerline.operators.currency import in_dollars
 from ledgerline.operators.history import versions
 from ledgerline.operators.latest import keep_last, latest_transactions
 from ledgerline.operators.reconcile import store_states
@@ -27,7 +28,7 @@ from ledgerline.schemas import (
 )
 from ledgerline.session import work_folder
 from ledgerline.sources.documents import read_collection_documents
-from ledgerline.sources.tables import BatchTable, DatabaseTable, write_once
+from ledgerline.sources.tables import BatchTable, DatabaseTable, read_table, write_once
 
 MIGRATED_TRANSACTIONS_SQL = f"""
 SELECT "transactionId" AS transaction_id, "productId" AS product_id, "productName" AS product_name,
@@ -149,6 +150,54 @@ def database_tables(connect: Callable[[], object], dialect: str = "postgres") ->
     return {name: DatabaseTable(connect, name, schema, TABLE_KEYS[name], dialect) for name, schema in TABLE_SCHEMAS.items()}
 
 
+# How each totals table follows from the sales.
+_TOTALS = {
+    "sales_per_category": totals.sales_per_category,
+    "sales_per_day": totals.sales_per_day,
+    "sales_per_month": totals.sales_per_month,
+}
+
+
+def sales_totals(rows: DataFrame) -> dict[str, DataFrame]:
+    """The content of each totals table over rows of the transactions table."""
+    sales = totals.stored_as_transactions(rows)
+    return {name: total(sales) for name, total in _TOTALS.items()}
+
+
+def repair_totals(
+    spark: SparkSession, tables: dict[str, BatchTable] | dict[str, DatabaseTable], batch_id: int, tolerance: float = 0.005
+) -> DataFrame:
+    """Put right every stored total that the transactions table contradicts.
+
+    Totals go wrong when a job restarts from zero and overwrites them. Returns the rows
+    that differed by more than ``tolerance``, were missing or should not exist:
+    ``table_name``, the key columns of all totals tables (null where a table lacks them),
+    ``stored_total`` and ``right_total``. Only these rows are written, as batch
+    ``batch_id``, which has to be later than the batches in the tables. Run again, it
+    finds nothing.
+    """
+    keys = {"transaction_date": "date", "year": "int", "month": "int", "category": "string"}
+    found = None
+    for name, right in sales_totals(read_table(spark, tables["transactions"])).items():
+        own = TABLE_KEYS[name]
+        due = right.select(*own, F.col("total_sales").alias("right_total"), F.lit(True).alias("_due"))
+        held = read_table(spark, tables[name]).select(*own, F.col("total_sales").alias("stored_total"), F.lit(True).alias("_held"))
+        stored, right = F.col("stored_total"), F.col("right_total")
+        same = stored.eqNullSafe(right) | F.coalesce(F.abs(stored - right) <= tolerance, F.lit(False))
+        wrong = due.join(held, own, "full").where(F.col("_due").isNull() | F.col("_held").isNull() | ~same).select(
+            F.lit(name).alias("table_name"),
+            *[(F.col(k) if k in own else F.lit(None)).cast(kind).alias(k) for k, kind in keys.items()],
+            "stored_total", "right_total", "_due",
+        )
+        found = wrong if found is None else found.unionByName(wrong)
+    found = write_once(found, work_folder(spark, "wrong-totals"))
+    for name in _TOTALS:
+        wrong = found.where(F.col("table_name") == name)
+        right = wrong.where("_due").withColumnRenamed("right_total", "total_sales")
+        tables[name].write(right, batch_id, removed=wrong.where("_due is null"))
+    return found.drop("_due")
+
+
 def migrate_collection(
     collection: DataFrame, tables: dict[str, BatchTable] | dict[str, DatabaseTable], set_aside: str
 ) -> DataFrame:
@@ -163,26 +212,33 @@ def migrate_collection(
     for table in tables.values():
         table.create()
 
-    def read(name: str) -> DataFrame:
-        table = tables[name]
-        return table.read(spark) if isinstance(table, DatabaseTable) else table.read()
-
     parsed = read_collection_documents(collection).where(F.col("transactionId").isNotNull())
     collection.join(parsed.select("_id"), "_id", "left_anti").write.parquet(set_aside)
     zero = {f: F.coalesce(f, F.lit(0)).cast(parsed.schema[f].dataType) for f in ("productPrice", "productQuantity", "totalCost")}
     typed = parsed.withColumns({**zero, "transactionDate": F.timestamp_millis("transactionDate")})
     tables["transactions"].write(to_relational(keep_last(typed, ["transactionId"], ["_id"])), 0)
-    sales = totals.stored_as_transactions(read("transactions"))
-    for name, total in (
-        ("sales_per_category", totals.sales_per_category),
-        ("sales_per_day", totals.sales_per_day),
-        ("sales_per_month", totals.sales_per_month),
-    ):
-        tables[name].write(total(sales), 0)
-    return read("transactions")
+    for name, total in sales_totals(read_table(spark, tables["transactions"])).items():
+        tables[name].write(total, 0)
+    return read_table(spark, tables["transactions"])
 
 
 def migrate_collection_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the document collection into new relational tables, each sale once."""
     root = work_folder(spark, "migrated-collection")
     return migrate_collection(load(spark, data_dir, "collection_docs"), parquet_tables(spark, root), f"{root}/set-aside")
+
+
+def sales_in_dollars(sales: DataFrame, rates: DataFrame, tables: dict[str, BatchTable] | dict[str, DatabaseTable]) -> DataFrame:
+    """Rows of the transactions table with their value in US dollars, and the three totals
+    tables in dollars written to ``tables``.
+
+    ``rates`` has a ``date`` and ``usd_per_gbp``. Sales without a value in dollars (see
+    ``in_dollars``) are in no total.
+    """
+    spark = sales.sparkSession
+    needed = sales.select("transaction_id", "product_category", "transaction_date", "currency", "total_amount")
+    valued = write_once(in_dollars(needed, rates), work_folder(spark, "in-dollars"))
+    for name, total in sales_totals(valued.where("total_usd is not null").withColumn("total_amount", F.col("total_usd"))).items():
+        tables[name].create()
+        tables[name].write(total, 0)
+    return valued.select("transaction_id", "currency", "total_amount", "rate", "total_usd")

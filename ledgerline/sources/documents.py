@@ -8,12 +8,50 @@ parse as a JSON object are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 
 
+# The rows of a document store: the document's id and its twelve typed fields.
+STORE_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), *DOCUMENT_SCHEMA.fields])
+
+
+class ConnectorStore:
+    """A document collection or search index that a Spark connector reaches.
+
+    ``connector`` is the name of an installed Spark data source and ``address`` its
+    options: server, database, collection or index, and the options that make ``_id``
+    the document's key where writes should replace documents. Rows have an ``_id`` and
+    typed fields.
+    """
+
+    def __init__(self, spark: SparkSession, connector: str, address: dict[str, str], schema: T.StructType = STORE_SCHEMA):
+        self.spark = spark
+        self.connector = connector
+        self.address = address
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.connector).schema(self.schema).options(**self.address).load()
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Send ``rows``; documents that they don't replace stay."""
+        rows.write.format(self.connector).options(**self.address).mode("append").save()
+
+
+def json_fields(json_col: str) -> Column:
+    """The fields of a JSON object by name; null if the text is not one whole object.
+
+    The text is parsed in an array before a hash of itself, so text after the object shows.
+    """
+    parsed = f"try_parse_json(concat('[', `{json_col}`, ',', xxhash64(`{json_col}`), ']'))"
+    whole = F.expr(f"try_variant_get({parsed}, '$[1]', 'long') <=> xxhash64(`{json_col}`)")
+    return F.when(whole, F.expr(f"try_variant_get({parsed}, '$[0]', 'map<string,variant>')"))
+
+
 def parse_documents(rows: DataFrame, json_col: str, keep: list[str]) -> DataFrame:
     """Typed document fields of ``json_col`` plus the ``keep`` columns.
 

@@ -36,6 +36,8 @@ from ledgerline.sources import fs
 _BATCH = "_batch"
 # The partition of the rows a table starts with, before any batch.
 _FIRST_ROWS = -1
+# Marks a row whose key has left a keyed table.
+_REMOVED = "_removed"
 
 # The partition writer runs in Python workers; ship it by value so executors
 # need not have the package installed.
@@ -64,23 +66,40 @@ class BatchTable:
             self.write(initial, _FIRST_ROWS)
         return True
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the content of batch ``batch_id``."""
-        rows = _conform(rows, self.schema).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+    def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """Make ``rows`` the content of batch ``batch_id``. Keys in ``removed`` leave the
+        table until a later batch brings them back; only a keyed table without order
+        columns takes them."""
+        rows = _conform(rows, self.schema)
+        if removed is not None:
+            if not self.keys or self.order:
+                raise ValueError("rows can only be removed by key, from a table without order columns")
+            others = {f: F.lit(None) for f in self.schema.fieldNames() if f not in self.keys}
+            gone = _conform(removed.select(*self.keys).withColumns(others), self.schema)
+            rows = rows.withColumn(_REMOVED, F.lit(False)).unionByName(gone.withColumn(_REMOVED, F.lit(True)))
+        rows = rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(_BATCH).parquet(self.root)
 
-    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The table after all batches. With ``columns``, only these, the keys and
-        the order columns are scanned."""
+    def read(
+        self, columns: Sequence[str] | None = None, before: int | None = None, since: int | None = None
+    ) -> DataFrame:
+        """The table after all batches, or as it stood ``before`` one, or only what came
+        ``since`` one. With ``columns``, only these, the keys and the order columns are
+        scanned."""
         columns = list(columns or self.schema.fieldNames())
-        schema = T.StructType([*self.schema.fields, T.StructField(_BATCH, T.LongType())])
-        rows = self.spark.read.schema(schema).parquet(self.root)
+        marks = [T.StructField(_REMOVED, T.BooleanType()), T.StructField(_BATCH, T.LongType())]
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, *marks])).parquet(self.root)
+        if before is not None:
+            rows = rows.where(F.col(_BATCH) < before)
+        if since is not None:
+            rows = rows.where(F.col(_BATCH) >= since)
         if not self.keys:
             return rows.select(*columns)
         order = [*self.order, _BATCH]
-        needed = dict.fromkeys([*self.keys, *columns, *order])
-        return keep_last(rows.select(*needed), self.keys, order).select(*columns)
+        needed = dict.fromkeys([*self.keys, *columns, _REMOVED, *order])
+        last = keep_last(rows.select(*needed), self.keys, order)
+        return last.where(~F.coalesce(_REMOVED, F.lit(False))).select(*columns)
 
     def copy_to(self, root: str) -> BatchTable:
         """A new table in the folder ``root`` that starts from this one's rows."""
@@ -100,6 +119,16 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _times_as_text(rows: DataFrame) -> DataFrame:
+    """Dates and times as text in the session's time zone, not in that of each worker."""
+    text = {
+        f.name: F.date_format(f.name, "yyyy-MM-dd HH:mm:ss.SSS") if f.dataType == T.TimestampType() else F.col(f.name).cast("string")
+        for f in rows.schema.fields
+        if f.dataType in (T.TimestampType(), T.DateType())
+    }
+    return rows.withColumns(text) if text else rows
+
+
 # -- JDBC ------------------------------------------------------------------
 
 def read_jdbc_table(
@@ -308,8 +337,9 @@ class DatabaseTable:
         if initial is not None:
             self.write(initial)
 
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Upsert the last row per key of ``rows``; repeating a batch is harmless."""
+    def write(self, rows: DataFrame, batch_id: int | None = None, removed: DataFrame | None = None) -> None:
+        """Upsert the last row per key of ``rows``, then delete the keys in ``removed``;
+        repeating a batch is harmless."""
         rows = keep_last(_conform(rows, self.schema), self.keys, self.order or self.keys)
         if self.order:
             # Fixed width, so that text sorts as the arrival order does.
@@ -317,16 +347,16 @@ class DatabaseTable:
             parts = [F.unix_micros(time), *[F.col(c).cast("long") for c in places]]
             version = F.format_string("-".join(["%020d"] * len(parts)), *parts)
             rows = rows.withColumn("version", F.when(F.col(time).isNotNull(), version)).drop(*self.order)
-        # Times go as text in the session's time zone, not in that of each worker.
-        text = {
-            f.name: F.date_format(f.name, "yyyy-MM-dd HH:mm:ss.SSS") if f.dataType == T.TimestampType() else F.col(f.name).cast("string")
-            for f in rows.schema.fields
-            if f.dataType in (T.TimestampType(), T.DateType())
-        }
         upsert_jdbc(
-            rows.withColumns(text) if text else rows, self.connect, self.name, self.keys, self.dialect,
+            _times_as_text(rows), self.connect, self.name, self.keys, self.dialect,
             partitions=self.writers, version="version" if self.order else None,
         )
+        if removed is not None:
+            connect, keys = self.connect, self.keys
+            statement = f"DELETE FROM {self.name} WHERE {' AND '.join(f'{k} = %s' for k in keys)}"
+            _times_as_text(removed.select(*keys)).repartition(self.writers, *keys).foreachPartition(
+                lambda rows: write_partition_in_flushes(rows, connect, statement, keys)
+            )
 
     def read(self, spark: SparkSession, parts: int | None = None) -> DataFrame:
         """The whole table, without the version column, read over as many connections as
@@ -365,3 +395,8 @@ class DatabaseTable:
 
         texts = ranges.repartition(len(limits) + 1).mapInArrow(fetch, ", ".join(f"{c} string" for c in columns))
         return texts.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in columns])
+
+
+def read_table(spark: SparkSession, table: BatchTable | DatabaseTable) -> DataFrame:
+    """All rows of a table, wherever it is."""
+    return table.read(spark) if isinstance(table, DatabaseTable) else table.read()

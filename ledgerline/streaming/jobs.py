@@ -39,7 +39,7 @@ from ledgerline.operators.latest import keep_last
 from ledgerline.operators.running import running_total
 from ledgerline.plans.common import stored_transactions, table_path
 from ledgerline.sources.console import print_records
-from ledgerline.plans.documents import INDEX_SCHEMA, index_documents
+from ledgerline.plans.documents import index_documents
 from ledgerline.schemas import (
     ARRIVAL_ORDER,
     DECODED_OUTPUT,
@@ -55,6 +55,7 @@ from ledgerline.schemas import (
     TRANSACTION_SCHEMA,
 )
 from ledgerline.session import prepare_session, work_folder
+from ledgerline.sources.documents import STORE_SCHEMA
 from ledgerline.sources.tables import (
     BatchTable,
     DatabaseTable,
@@ -359,7 +360,7 @@ def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*DECODED_OUTPUT)
 
 
-INDEX_TABLE_SCHEMA = T.StructType([*INDEX_SCHEMA.fields, *ORDER_FIELDS])
+INDEX_TABLE_SCHEMA = T.StructType([*STORE_SCHEMA.fields, *ORDER_FIELDS])
 TRANSACTIONS_TABLE_SCHEMA = T.StructType([*RELATIONAL_SCHEMA.fields, *ORDER_FIELDS])
 
 
@@ -379,7 +380,7 @@ def index_batch(table: BatchTable, accepted: DataFrame, batch_id: int) -> None:
 
 
 def read_index(table: BatchTable) -> DataFrame:
-    return table.read(INDEX_SCHEMA.fieldNames())
+    return table.read(STORE_SCHEMA.fieldNames())
 
 
 def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:

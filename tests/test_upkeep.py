@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from ledgerline.operators import totals
+from ledgerline.operators.currency import in_dollars
 from ledgerline.operators.history import as_of, versions
 from ledgerline.operators.latest import latest_transactions
 from ledgerline.operators.reconcile import store_states
 from ledgerline.plans import documents, store, upkeep
 from ledgerline.plans.common import accepted
 from ledgerline.schemas import RELATIONAL_COLUMNS, RELATIONAL_SCHEMA
-from ledgerline.sources.tables import BatchTable
+from ledgerline.sources.tables import BatchTable, read_table
 
 # The connection classes below run in Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -140,3 +141,45 @@ def test_migrated_twice_gives_the_same_tables(spark, small, scratch, kind):
         assert not diff(rows, _rows(total(sales)))
     expected = upkeep.migrate_collection_to_tables(spark, small)
     assert not diff([r for r in runs[0][0] if r[0] != "x"], _rows(expected))
+
+
+@pytest.mark.parametrize("kind", ["parquet", "database"])
+def test_only_wrong_totals_are_repaired(spark, small, scratch, kind):
+    file = scratch + "/sales.db"
+
+    def connect():
+        return sqlite3.connect(file, timeout=120, factory=FormatConnection)
+
+    tables = upkeep.parquet_tables(spark, scratch) if kind == "parquet" else upkeep.database_tables(connect)
+    rows = store.stored_transactions(spark, small)
+    tables["transactions"].create(rows)
+    right = {name: _rows(total) for name, total in upkeep.sales_totals(rows).items()}
+    for name, total in right.items():
+        kept = sorted(total)[1:]
+        # One row is missing, one is wrong, one is off by less than a cent, and one should not exist.
+        kept[0] = (*kept[0][:-1], kept[0][-1] + 7)
+        kept[1] = (*kept[1][:-1], kept[1][-1] + 0.001)
+        extra = (2031, 1, 5.0) if name == "sales_per_month" else (dt.date(2031, 1, 1), *kept[0][1:-1], 5.0)
+        tables[name].create(spark.createDataFrame([*kept, extra], tables[name].schema))
+    wrong = _rows(upkeep.repair_totals(spark, tables, 0))
+    for name, total in right.items():
+        found = [r[-2:] for r in wrong if r[0] == name]
+        assert len(found) == 3 and (5.0, None) in found and sum(stored is None for stored, _ in found) == 1
+        assert not diff(_rows(read_table(spark, tables[name])), total, rel=1e-3)
+    assert upkeep.repair_totals(spark, tables, 1).count() == 0
+
+
+def test_rates_hold_until_the_next(spark):
+    rates = spark.createDataFrame(
+        [("2024-01-05", 1.25), ("2024-01-08", 1.5), ("2024-01-08", 1.4), (None, 9.0), ("2024-01-07", None)], "date string, usd_per_gbp double"
+    ).withColumn("date", F.to_date("date"))
+    sales = [
+        ("GBP", "2024-01-04 23:59:59", None), ("GBP", "2024-01-05 00:00:00", 1.25), ("GBP", "2024-01-07 12:00:00", 1.25),
+        ("GBP", "2024-01-08 00:00:00", 1.5), ("GBP", "2031-01-01 00:00:00", 1.5), ("GBP", None, None),
+        ("USD", None, 1.0), ("usd", "2024-01-05 00:00:00", None), (None, "2024-01-05 00:00:00", None),
+    ]
+    rows = spark.createDataFrame([(i, c, t, 10.0) for i, (c, t, _) in enumerate(sales)], "id int, currency string, at string, total_amount double")
+    rows = rows.withColumn("transaction_date", F.to_timestamp("at"))
+    got = {r["id"]: (r["rate"], r["total_usd"]) for r in in_dollars(rows, rates).collect()}
+    assert got == {i: (rate, rate and 10.0 * rate) for i, (_, _, rate) in enumerate(sales)}
+    assert {r["rate"] for r in in_dollars(rows, rates.limit(0)).collect()} == {None, 1.0}

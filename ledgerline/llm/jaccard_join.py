@@ -36,9 +36,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm.graph import components
 from ledgerline.llm.storage import may_contain, membership_bits, stored
 from ledgerline.llm.words import hash_words, mix, text_blocks
+from ledgerline.session import prepare_session
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Counters of shingles, and how many of them travel in one row.
 COUNTERS, COUNTERS_A_ROW = 1 << 23, 1 << 16
 BITMAP_WORDS = 1 << 16
@@ -202,7 +203,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     that can be reached over links.
     """
     documents = documents.select("doc_id", "text")
-    spark = documents.sparkSession
+    spark = prepare_session(documents.sparkSession)
     described = stored(
         documents.mapInArrow(_describe, "doc_id long, name long, n long, part int, counts binary"), "described-sets"
     )

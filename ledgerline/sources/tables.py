@@ -10,6 +10,9 @@ Rows may carry order columns (for example arrival time, partition, offset), so
 batches that arrive out of order still leave each key at its last version. Rows
 without order values, such as those a table starts with, lose to any ordered row.
 
+A keyed table also takes a batch in many small flushes from the executors
+(``write_in_flushes``), each visible as soon as it is written.
+
 Readers do more work the more batches there are. Between runs, ``copy_to`` writes
 the table as it stands to a new folder, where it starts again from one partition.
 
@@ -22,10 +25,13 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +50,25 @@ _REMOVED = "_removed"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class FlushFailed(RuntimeError):
+    """A flush failed after all its retries."""
+
+
+def _in_flushes(batches: Iterator[pa.RecordBatch], max_rows: int, interval: float) -> Iterator[pa.Table]:
+    """The rows in tables of at most ``max_rows``, or what ``interval`` seconds of gathering gave."""
+    waiting, n, started = [], 0, time.monotonic()
+    for batch in batches:
+        while batch.num_rows:
+            waiting.append(batch.slice(0, max_rows - n))
+            n += waiting[-1].num_rows
+            batch = batch.slice(waiting[-1].num_rows)
+            if n == max_rows or time.monotonic() - started >= interval:
+                yield pa.Table.from_batches(waiting)
+                waiting, n, started = [], 0, time.monotonic()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 class BatchTable:
     """A Parquet table partitioned by batch; one row per key if it has ``keys``."""
 
@@ -81,6 +106,56 @@ class BatchTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(_BATCH).parquet(self.root)
 
+    def write_in_flushes(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        max_rows: int = 1000,
+        interval: float = 0.2,
+        retries: int = 3,
+        before_write: Callable[[int, int, int], None] | None = None,
+    ) -> None:
+        """Add ``rows`` to batch ``batch_id`` in flushes of at most ``max_rows`` rows or
+        ``interval`` seconds of gathering, each one Parquet file. All partitions flush at
+        the same time. A flush that fails is retried up to ``retries`` times; after that
+        ``FlushFailed`` is raised.
+
+        Flushes may repeat after a crash, so the table needs keys: a row that is there
+        twice counts once. ``before_write`` is called on the executor with the partition,
+        the number of the flush in it and the attempt.
+        """
+        if not self.keys:
+            raise ValueError("only a table with keys can take flushes, as they may repeat")
+        folder = f"{self.root}/{_BATCH}={batch_id}"
+
+        def flush_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part, error = TaskContext.get().partitionId(), None
+            files, place = FileSystem.from_uri(folder)
+            for number, flush in enumerate(_in_flushes(batches, max_rows, interval)):
+                for attempt in range(retries + 1):
+                    try:
+                        if before_write is not None:
+                            before_write(part, number, attempt)
+                        files.create_dir(place)
+                        name = f"flush-{part:05d}-{number:06d}-{uuid.uuid4().hex}.parquet"
+                        # Readers pass over names that begin with a dot.
+                        pq.write_table(flush, f"{place}/.{name}", filesystem=files)
+                        files.move(f"{place}/.{name}", f"{place}/{name}")
+                        break
+                    except Exception as exc:
+                        if attempt == retries:
+                            error = f"{type(exc).__name__}: {exc}"
+                        else:
+                            time.sleep(min(0.05 * 2**attempt, 1.0))
+                if error:
+                    break
+            # A row, not an exception: Spark would run the task, and all its retries, again.
+            yield pa.RecordBatch.from_arrays([pa.array([error], pa.string())], ["error"])
+
+        error = _conform(rows, self.schema).mapInArrow(flush_all, "error string").agg(F.max("error")).first()[0]
+        if error is not None:
+            raise FlushFailed(f"batch {batch_id} failed after {retries} retries: {error}")
+
     def read(
         self, columns: Sequence[str] | None = None, before: int | None = None, since: int | None = None
     ) -> DataFrame:

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +58,7 @@ from ledgerline.sources.documents import STORE_SCHEMA
 from ledgerline.sources.tables import (
     BatchTable,
     DatabaseTable,
+    FlushFailed,
     create_table_statement,
     upsert_statement,
     write_once,
@@ -637,18 +637,17 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str, every: str = DASH
 
 # -- buffered writes with retries -------------------------------------------------------
 
-class FlushFailed(RuntimeError):
-    """A flush failed after all its retries."""
-
-
 def retrying(write: Callable[[DataFrame, int], None], retries: int = 3) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch writer so a failed flush is retried up to ``retries``
-    times; the last failure propagates and fails the query."""
+    """Wrap a batch writer so a failed batch is retried up to ``retries``
+    times; the last failure propagates and fails the query, and so does a flush
+    that has used up its own retries."""
     def run(batch: DataFrame, batch_id: int) -> None:
         for attempt in range(retries + 1):
             try:
                 write(batch, batch_id)
                 return
+            except FlushFailed:
+                raise
             except Exception as exc:
                 log.warning("flush of batch %s failed (attempt %d): %s", batch_id, attempt + 1, exc)
                 if attempt == retries:
@@ -662,26 +661,30 @@ def buffered_upsert_job(
     table: BatchTable,
     checkpoint: str,
     max_rows: int = 1000,
-    interval: str = "200 milliseconds",
+    interval: float = 0.2,
     retries: int = 3,
     before_flush: Callable[[int], None] | None = None,
     available_now: bool = False,
+    before_write: Callable[[int, int, int], None] | None = None,
 ) -> StreamingQuery:
     """Upsert accepted records into ``table`` in flushes of at most
-    ``max_rows`` rows (one per micro-batch: ``maxOffsetsPerTrigger`` on Kafka,
-    one file of at most that many rows per trigger on the file stand-in) or
-    every ``interval``, each flush retried up to ``retries`` times."""
-    stream = accepted_rows(decoded_stream(spark, replace(source, files_per_batch=1, records_per_batch=max_rows)))
+    ``max_rows`` rows or every ``interval`` seconds, each flush retried up to
+    ``retries`` times. The partitions of a micro-batch flush side by side, so the
+    number of micro-batches does not grow with the number of flushes.
+    ``before_flush`` is called with each micro-batch's id before its flushes,
+    ``before_write`` before every one of them (see ``BatchTable.write_in_flushes``)."""
+    stream = accepted_rows(decoded_stream(spark, source))
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         if before_flush is not None:
             before_flush(batch_id)
-        table.write(to_relational(_with_order(batch), keep=ORDER_COLUMNS), batch_id)
+        rows = to_relational(_with_order(batch), keep=ORDER_COLUMNS)
+        table.write_in_flushes(rows, batch_id, max_rows, interval, retries, before_write)
 
     writer = stream.writeStream.foreachBatch(retrying(flush, retries)).option(
         "checkpointLocation", checkpoint
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
     return writer.start()
 
 
@@ -694,14 +697,15 @@ def transactions_table(spark: SparkSession, root: str, initial: DataFrame | None
 
 
 def retrying_table_writes(spark: SparkSession, data_dir: str, source: TopicStream | None = None,
-                          before_flush: Callable[[int], None] | None = None) -> DataFrame:
+                          before_flush: Callable[[int], None] | None = None,
+                          before_write: Callable[[int, int, int], None] | None = None) -> DataFrame:
     """Buffered, retried upserts of the stream into a copy of the stored
     table; returns the table once the topic is drained."""
     root = work_folder(spark, "retrying-writes")
     table = transactions_table(spark, f"{root}/table", stored_transactions(spark, data_dir))
     query = buffered_upsert_job(
         spark, source or _topic_source(data_dir), table, f"{root}/checkpoint",
-        before_flush=before_flush,
+        before_flush=before_flush, before_write=before_write,
     )
     try:
         query.processAllAvailable()

@@ -3,10 +3,12 @@ jobs end, however the input is cut into micro-batches."""
 
 from __future__ import annotations
 
+import glob
 import os
 import sqlite3
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
@@ -18,7 +20,7 @@ from ledgerline.operators import running, totals
 from ledgerline.functions.encode import document_fields, to_relational
 from ledgerline.operators.breakdowns import terms_breakdown
 from ledgerline.operators.latest import latest_transactions
-from ledgerline.plans import documents, ingest, sales
+from ledgerline.plans import documents, ingest, sales, store
 from ledgerline.plans.common import accepted, messages, stored_transactions
 from ledgerline.schemas import RELATIONAL_COLUMNS
 from ledgerline.sources.tables import BatchTable
@@ -150,6 +152,37 @@ def test_flush_that_keeps_failing_ends_the_query(spark, topic, scratch):
     assert attempts == [0] * 4
 
 
+def test_one_batch_is_written_in_many_flushes(spark, small, scratch):
+    def fail_at_first(partition, flush, attempt):
+        if flush == 1 and attempt < 3:
+            raise OSError("made-up outage of the table")
+
+    table = jobs.transactions_table(spark, scratch + "/table", stored_transactions(spark, small))
+    query = jobs.buffered_upsert_job(
+        spark, jobs._topic_source(small), table, scratch + "/cp", max_rows=50, available_now=True, before_write=fail_at_first
+    )
+    query.awaitTermination()
+    assert len(query.recentProgress) == 1
+    flushes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(scratch + "/table/_batch=0/*.parquet")]
+    assert len(flushes) > 2 and max(flushes) <= 50 and sum(flushes) == accepted(spark, small).count()
+    assert not diff(_rows(table.read(RELATIONAL_COLUMNS)), _rows(store.merge_transactions_table(spark, small)))
+
+
+def test_flush_without_retries_left_ends_the_query(spark, small, scratch):
+    def fail(partition, flush, attempt):
+        with open(scratch + "/attempts", "a") as file:
+            file.write(f"{attempt}\n")
+        raise OSError("made-up outage of the table")
+
+    table = jobs.transactions_table(spark, scratch + "/table")
+    query = jobs.buffered_upsert_job(
+        spark, jobs._topic_source(small), table, scratch + "/cp", available_now=True, before_write=fail
+    )
+    with pytest.raises(StreamingQueryException, match="failed after 3 retries"):
+        query.awaitTermination()
+    assert open(scratch + "/attempts").read().split() == ["0", "1", "2", "3"]
+
+
 def test_daily_sums_add_each_batch_once(spark, small, scratch):
     tables = jobs.SalesTables(spark, scratch + "/totals")
     tables.create()

@@ -18,7 +18,9 @@ of answering every set anew:
   and if they are linked it joins that group.
 * After that only pairs of sets from different groups are left to compare. The
   number of list entries that they share bounds their similarity and settles most
-  pairs without reading the sets.
+  pairs without reading the sets. Lists of the same sets would give the same pairs
+  again and again (texts that quote one passage share all of its shingles), so only
+  the first of them in the order of shingles is read.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -84,6 +86,16 @@ def _counter_of(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counters as compressed bytes. All their lowest bytes come first: most of the others are zero."""
+    return pa.compress(np.ascontiguousarray(counts.view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * COUNTERS_A_ROW, codec="zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's set, then this task's counters: in how many different sets the
     shingles of each counter occur."""
@@ -102,7 +114,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if seen:
         for part, at in enumerate(range(0, COUNTERS, COUNTERS_A_ROW)):
             none = pa.nulls(1, pa.int64())
-            own = counts[at : at + COUNTERS_A_ROW].tobytes()
+            own = _packed(counts[at : at + COUNTERS_A_ROW])
             yield pa.RecordBatch.from_arrays([none, none, none, pa.array([part], pa.int32()), pa.array([own], pa.binary())], names)
 
 
@@ -112,7 +124,7 @@ def _add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for part, counts in zip(*(column.to_pylist() for column in batch.columns)):
             totals.setdefault(part, np.zeros(COUNTERS_A_ROW, np.int64))
-            totals[part] += np.frombuffer(counts, np.int32)
+            totals[part] += _unpacked(counts)
     sums = [np.minimum(t, 65_535).astype(np.uint16).tobytes() for t in totals.values()]
     yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(sums, pa.binary())], ["part", "counts"])
 
@@ -190,6 +202,17 @@ def _linked(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
     )
 
 
+def _different_lists(entries: DataFrame) -> DataFrame:
+    """The entries of lists that hold sets of several groups, one list for each choice of
+    sets: the first in the order of shingles, which reaches furthest for all of its sets."""
+    members = F.struct(F.count("*"), F.bit_xor("name"), F.bit_xor(F.xxhash64("name")))
+    lists = entries.groupBy("token").agg(
+        members.alias("members"), F.max("reach").alias("reach"), (F.min("component") != F.max("component")).alias("mixed")
+    )
+    first = lists.where("mixed").groupBy("members").agg(F.max_by("token", F.struct("reach", "token")).alias("token"))
+    return entries.join(first.select("token"), "token")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -214,22 +237,22 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sums = stored(parts.mapInArrow(_add_counters, "part int, counts binary"), "shingle-counters")
     for part, counts in sums.toLocalIterator():
         counters[part * COUNTERS_A_ROW :][:COUNTERS_A_ROW] = np.frombuffer(counts, np.uint16)
-    # ``reach``: the largest partner that can first be met at this position.
     listed = documents.mapInArrow(
         _list_entries(spark.sparkContext.broadcast(counters)), "token long, name long, n int, position int"
-    ).withColumn("reach", (F.floor((F.col("n") - F.col("position")) * 9 / 4) - F.col("n")).cast("int"))
+    )
 
     in_list = Window.partitionBy("token").orderBy("position", "name")
     whole = in_list.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    entry = F.struct("name", "n", "reach")
+    # ``reach``: the largest partner that can first be met at this position.
+    reach = (F.floor((F.col("n") - F.col("position")) * 9 / 4) - F.col("n")).cast("int")
     lists = stored(
         listed.select(
-            "token", "name", "n", "reach",
+            "token", "name", "n", "position",
             F.lag("name").over(in_list).alias("before"),
-            F.first(entry).over(in_list).alias("leader"),
+            F.first(F.struct("name", "n")).over(in_list).alias("leader"),
             (F.min("name").over(whole) != F.max("name").over(whole)).alias("shared"),
         )
-        .where("shared and (before is null or before <> name)").drop("shared", "before"),
+        .where("shared and (before is null or before <> name)").select("token", "name", "n", reach.alias("reach"), "leader"),
         "index-lists",
     )
     entries = stored(lists.groupBy("name").agg(F.collect_list("token").alias("entries")), "shared-entries")
@@ -246,10 +269,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     grouped = lists.select("token", "name", "n", "reach").join(groups.withColumnRenamed("node", "name"), "name", "left").select(
         "token", "name", "n", "reach", F.coalesce("component", "name").alias("component")
     )
-    spans = grouped.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("reach").alias("reach"))
-    mixed = spans.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
-    spans = stored(spans.join(mixed, "token"), "mixed-lists")
-    grouped = stored(grouped.join(mixed, "token"), "mixed-entries")
+    grouped = stored(_different_lists(grouped), "mixed-entries")
+    spans = stored(grouped.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("reach").alias("reach")), "mixed-lists")
     left, right = (spans.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("component", "least", "reach")]) for s in "ab")
     meetings = left.join(right, "token").where(
         "component_a < component_b and least_a <= reach_b and least_b <= reach_a"

@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -84,6 +85,31 @@ def test_near_duplicate_groups(spark, texts):
     }
 
 
+def test_texts_that_quote_the_same_passages_meet_once(spark, monkeypatch):
+    rng = random.Random(5)
+    passages = [prose(rng, 100, vocabulary=100_000) for _ in range(12)]
+    quoting = [f"{a} {b}" for a, b in zip(passages, passages[1:] + passages[:1])]
+    rows, stored = {}, jaccard_join.stored
+
+    def counted(df, name):
+        written = stored(df, name)
+        rows[name] = written.count()
+        return written
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    got = jaccard_join.near_duplicate_groups(documents(spark, quoting)).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in got)
+    assert 12 < rows["mixed-entries"] <= 24  # each two neighbours in one list, not in one for every shingle they share
+
+
+def test_counters_of_shingles_travel_small():
+    texts = pa.RecordBatch.from_pydict({"doc_id": pa.array([1], pa.int64()), "text": ["a few words that make up some shingles"]})
+    found = pa.Table.from_batches(jaccard_join._describe(iter([texts]))).column("counts").drop_null()
+    assert sum(map(len, found.to_pylist())) < 1 << 20
+    counts = np.arange(jaccard_join.COUNTERS_A_ROW, dtype=np.int32) * 1000
+    assert (jaccard_join._unpacked(jaccard_join._packed(counts)) == counts).all()
+
+
 def test_repeated_lines(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcdefg ") for _ in range(n)).strip() + "." for n in (19, 25, 40, 64, 65, 130, 400)]

@@ -19,7 +19,6 @@ import codecs
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,12 +79,14 @@ class Transducer:
 
     def _restart(self) -> None:
         # A branch is the token before it (0 for none, else one more than its rank),
-        # times 2**32, and a node.
-        start = (0,)
+        # times 2**32, and a node. A state packs its branches, eight bytes each, as a
+        # worker keeps very many of them.
+        start = bytes(8)
         self._states, self._ids = [start], {start: 0}
-        # By state and byte: the next state times 2**32, the token that ends here (0 for
-        # none) times 2, and 1 if it certainly ends.
-        self._moves: dict[int, int] = {}
+        # By state: the token that ends there (0 for none) times 2, and 1 if it certainly ends.
+        self._ends = array("q", [1])
+        # By byte and state: the next state. All tables share one number object a state.
+        self._moves: list[dict[int, int]] = [{} for _ in range(256)]
         self._follows: dict[int, bool] = {}
 
     def _outer_parts(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
@@ -121,8 +122,7 @@ class Transducer:
         return True
 
     def _move(self, state: int, byte: int) -> int:
-        """Read one byte: the next state, the token that ends here if this byte is
-        the last of one, and whether it certainly is.
+        """The next state after one byte.
 
         A state is a set of branches, one for each point where an open token may
         have begun: the token that ends at that point, and the node that the bytes
@@ -130,7 +130,7 @@ class Transducer:
         """
         grown, ended = [], 0
         below, token_at, goes_on, follows = self._below.get, self._token_at, self._goes_on, self._follows
-        for branch in self._states[state]:
+        for branch in memoryview(self._states[state]).cast("Q"):
             node = below((branch & 0xFFFFFFFF) << 8 | byte)
             if node is None:
                 continue
@@ -144,49 +144,53 @@ class Transducer:
                     ended = token + 1
             if goes_on[node]:
                 grown.append(left << 32 | node)
-        settled = not grown
+        end = ended << 1 | (not grown)
         grown.append(ended << 32)
-        new = tuple(grown)
+        new = array("Q", grown).tobytes()
         to = self._ids.setdefault(new, len(self._states))
         if to == len(self._states):
             self._states.append(new)
-        move = self._moves[state << 8 | byte] = to << 32 | ended << 1 | settled
-        return move
+            self._ends.append(end)
+        self._moves[byte][state] = to
+        return to
 
-    def encode_bytes(self, data: bytes) -> tuple[int, ...]:
+    def encode_bytes(self, data: bytes) -> bytes:
+        """The tokens of one piece, four bytes each."""
         if len(self._states) > MOST_STATES:
             self._restart()
-        state, known = 0, self._moves.get
+        state, moves, end_at = 0, self._moves, self._ends
         out: list[int] = []
         ends: list[int] = []
         for byte in data:
-            move = known(state << 8 | byte) or self._move(state, byte)
-            state = move >> 32
-            ends.append(move)
-            if move & 1:
+            state = moves[byte].get(state) or self._move(state, byte)
+            end = end_at[state]
+            ends.append(end)
+            if end & 1:
                 out += self._settle(ends)
                 ends.clear()
-        return (*out, *self._settle(ends)) if ends else tuple(out)
+        if ends:
+            out += self._settle(ends)
+        return array("i", out).tobytes()
 
     def _settle(self, ends: list[int]) -> list[int]:
         """The tokens up to a point where one certainly ends, read from there back."""
         out, at = [], len(ends)
         while at:
-            token = ((ends[at - 1] & 0xFFFFFFFF) >> 1) - 1
+            token = (ends[at - 1] >> 1) - 1
             out.append(token)
             at -= self._size_of[token]
         return out[::-1]
 
 
 class EncodedPieces(dict):
-    """The tokens of each piece, encoded when first asked for. Frequent pieces stay:
+    """The packed tokens of each piece, encoded when first asked for. Frequent pieces stay:
     when the newer ones are too many, only those not met since the last time go."""
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer, self.older = transducer, {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         found = self.older.get(piece)
         if found is None:
             found = self.transducer.encode_bytes(piece.encode())
@@ -228,7 +232,11 @@ class Tokenizer:
         self.texts = TokenTexts(ranks)
 
     def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.transducer.pieces.__getitem__, self.pattern.findall(text)))
+        return iter(memoryview(self.encode_packed(text)).cast("i"))
+
+    def encode_packed(self, text: str) -> bytes:
+        """The tokens of a text, four bytes each."""
+        return b"".join(map(self.transducer.pieces.__getitem__, self.pattern.findall(text)))
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         return self.texts.decode(np.fromiter(ids, np.int64))
@@ -238,10 +246,10 @@ class _TokenLists:
     """Token ids of several texts, four bytes a token, however long the texts are."""
 
     def __init__(self, tokenizer: Tokenizer, texts: pa.Array):
-        ids, self.ends = array("i"), [0]
+        ids, self.ends = bytearray(), [0]
         for text in texts:
-            ids.extend(tokenizer.encode(text.as_py() or ""))
-            self.ends.append(len(ids))
+            ids += tokenizer.encode_packed(text.as_py() or "")
+            self.ends.append(len(ids) // 4)
         self.ids = np.frombuffer(ids, np.int32)
 
     def to_arrow(self) -> pa.Array:

@@ -242,12 +242,11 @@ class SalesTables:
         affected category's cumulative rows from its earliest changed date on, and the
         affected dates and months. A batch delivered again replaces its own sums."""
         self.batch_sums.write(totals.daily_category_sales(kept), batch_id)
-        changed = kept.where(F.col("transactionDate").isNotNull()).select(
-            F.to_date("transactionDate").alias("transaction_date"), F.col("productCategory").alias("category")
-        ).distinct().persist()
+        changed = self.batch_sums.read(["transaction_date", "category"], before=batch_id + 1, since=batch_id)
+        # The sums are few, and a cached table keeps the partitions of its shuffle.
         daily = self.batch_sums.read().groupBy("transaction_date", "category").agg(
             F.sum("total_sales").alias("total_sales")
-        ).persist()
+        ).coalesce(self.batch_sums.spark.sparkContext.defaultParallelism).persist()
         try:
             first = changed.groupBy("category").agg(F.min("transaction_date").alias("_from"))
             history = totals.cumulate_by_category(daily.join(first.select("category"), "category"))
@@ -266,7 +265,6 @@ class SalesTables:
                     batch_id,
                 )
         finally:
-            changed.unpersist()
             daily.unpersist()
 
 

@@ -195,6 +195,24 @@ def test_daily_sums_add_each_batch_once(spark, small, scratch):
     assert not diff(_rows(tables.per_category.read()), _rows(totals.sales_per_category(kept)))
 
 
+def test_totals_of_a_batch_take_few_tasks(spark, small, scratch):
+    tables = jobs.SalesTables(spark, scratch + "/totals")
+    tables.create()
+    kept = accepted(spark, small).where(F.col("productCategory").isNotNull())
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.sparkContext.setJobGroup(scratch, "totals of one batch")
+    try:
+        tables.add_batch(kept, 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
+    assert 0 < tasks < 200
+
+
 def _collection(spark, data_dir):
     return document_fields(accepted(spark, data_dir)).select(*jobs.DOCUMENT_COLUMNS)
 

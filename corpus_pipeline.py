@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import byte_bpe, jaccard_join, language_id, line_dedup, mixture
-from ledgerline.llm.storage import stored
+from ledgerline.llm.storage import part_by_key, stored
 from ledgerline.plans.common import load
 from ledgerline.session import prepare_session
 
@@ -42,7 +42,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_
     """Of each group of near duplicates, keep the document with the smallest id, and
     of rows that repeat a doc_id the one that sorts first."""
     groups = stored(jaccard_join.near_duplicate_groups(documents), "document-groups")
-    kept = documents.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    copies = groups.where("component_id <> doc_id").select("doc_id")
+    perhaps, others = part_by_key(documents, copies, "doc_id")
+    kept = perhaps.join(copies, "doc_id", "left_anti").select(*documents.columns).union(others)
     counts = groups.where("doc_id is not null").groupBy("doc_id").count()
     repeated = stored(counts.where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import may_contain, membership_bits, stored
+from ledgerline.llm.storage import may_contain, membership_bits, part_by_key, stored
 
 # One edit turns a short line into another word or number as easily as into a copy.
 EDITED_CHARS = 20
@@ -166,11 +166,12 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 1, edited_chars
         .where("n > 1 or near")
         .select("hash", "check", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
     )
-    removed = (
+    removed = stored(
         places.select("hash", "check", "place").join(gone, ["hash", "check"])
         .where("near or place <> first")
         .groupBy(F.col("place.doc_id").alias("doc_id"))
-        .agg(F.array_sort(F.collect_set("place.line_no")).alias("_removed"))
+        .agg(F.array_sort(F.collect_set("place.line_no")).alias("_removed")),
+        "removed-lines",
     )
     columns = [c for c in documents.columns if c not in ("lines", "removed_lines")]
     all_lines, out = F.split("text", "\n", -1), F.col("_removed")
@@ -179,8 +180,10 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 1, edited_chars
     ends = F.concat(out, F.array(F.size("_lines")))
     kept = F.flatten(F.zip_with(begins, ends, lambda b, e: F.slice(F.col("_lines"), b + 1, e - b)))
     text = F.when(out.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    changed, whole = part_by_key(documents.select(*columns), removed, "doc_id")
     return (
-        documents.select(*columns).join(removed, "doc_id", "left")
+        changed.join(removed, "doc_id", "left")
+        .unionByName(whole.withColumn("_removed", F.lit(None).cast(removed.schema["_removed"].dataType)))
         .withColumn("_lines", all_lines)
         .select(
             *[text.alias("text") if c == "text" else F.col(c) for c in columns],

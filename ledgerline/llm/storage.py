@@ -10,6 +10,8 @@ from ledgerline.session import work_folder
 # A word is a run of characters other than space and tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
+# Longs in the bitmap that parts rows by key: 2 MiB.
+PARTING_WORDS = 1 << 18
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -39,3 +41,13 @@ def may_contain(bits, key, words: int):
     slot = F.pmod(key, F.lit(words * 64))
     word = F.get(bits, F.floor(slot / 64).cast("int"))
     return F.getbit(word, F.pmod(slot, F.lit(64)).cast("int")) == 1
+
+
+def part_by_key(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``key`` may occur in ``keys``, and those whose
+    key does not. Only the first part has to meet ``keys`` in a join, so the texts of
+    the others need no shuffle. From some ten million keys on, ever fewer rows are spared."""
+    hashes = keys.select(F.xxhash64(key).alias("key"))
+    bits = stored(membership_bits(hashes, PARTING_WORDS), "key-bitmap")
+    found = may_contain(bits.scalar(), F.xxhash64(key), PARTING_WORDS)
+    return rows.where(found), rows.where(~found)

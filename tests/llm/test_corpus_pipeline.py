@@ -3,7 +3,11 @@ the tests."""
 
 from __future__ import annotations
 
+import glob
 import os
+import random
+
+import pytest
 
 import corpus_pipeline
 from ledgerline.llm import byte_bpe, jaccard_join, mixture
@@ -51,3 +55,22 @@ def test_documents_without_an_id_stay(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, rows, "")
     assert sorted(r["text"] for r in kept.collect()) == sorted([texts[0], texts[0], texts[1], texts[4]])
     assert mixture.mixed_documents(rows, weights=(1,), share=1.0, most_copies=1).count() == 5
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_repeated_lines, corpus_pipeline.keep_one_of_near_duplicates])
+def test_texts_without_a_copy_are_not_shuffled(spark, scratch, stage):
+    def shuffled() -> int:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return sum(os.path.getsize(f) for d in folders for f in glob.glob(f"{d.getPath()}/*/shuffle_*.data"))
+
+    texts = [random.Random(i).randbytes(20_000).hex() for i in range(200)]
+    rows = documents(spark, [*texts, texts[0]])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        before = shuffled()
+        stage(spark, rows, "").write.parquet(f"{scratch}/out")
+        assert shuffled() - before < 2_000_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r["text"] for r in spark.read.parquet(f"{scratch}/out").collect()) == sorted(texts)
